@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import enrich, legs, reports
+from tickwise.operators import documents, enrich, legs, load, reports
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.sources import tables
@@ -129,3 +129,180 @@ def market_cap_top(spark: SparkSession, root: str) -> DataFrame:
 def stale_companies(spark: SparkSession, root: str) -> DataFrame:
     """Companies with no mark or a mark more than a week behind the newest."""
     return reports.stale_companies(tables.firms(spark, root))
+
+
+# -- landed documents and the incremental load ------------------------------------
+
+class Landing:
+    """The inputs of one load and the frames derived from them, built lazily once."""
+
+    def __init__(self, spark: SparkSession, root: str, firms: DataFrame | None = None):
+        self.spark = spark
+        self.root = root
+        self.firms = firms if firms is not None else tables.firms(spark, root)
+        self.entries = tables.feed_entries(spark, root)
+        self.caps = tables.cap_files(spark, root)
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, key, build):
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    @property
+    def history(self) -> DataFrame:
+        return self._get("history", lambda: tables.bar_history(self.spark, self.root))
+
+    @property
+    def winners(self) -> DataFrame:
+        return self._get("winners", lambda: documents.landed_directory(self.entries, self.caps))
+
+    @property
+    def parsed_all(self) -> DataFrame:
+        return self._get("parsed_all", lambda: documents.parse_entries(self.entries))
+
+    @property
+    def caps_parsed(self) -> DataFrame:
+        return self._get("caps_parsed", lambda: documents.market_caps(self.caps))
+
+    @property
+    def matches(self) -> DataFrame:
+        return self._get("matches", lambda: load.file_symbol_match(self.firms, self.winners))
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Parsed entries of the winning price files the firms read."""
+        return self._get("parsed", lambda: load.winning_entries(self.entries, self.matches))
+
+    @property
+    def stats(self) -> DataFrame:
+        return self._get("stats", lambda: documents.file_stats(self.parsed))
+
+    @property
+    def firm_caps(self) -> DataFrame:
+        return self._get("firm_caps", lambda: load.firm_caps(self.matches, self.caps_parsed))
+
+    @property
+    def new_bars(self) -> DataFrame:
+        return self._get("new_bars", lambda: load.new_bars(self.matches, self.parsed))
+
+    @property
+    def latest(self) -> DataFrame:
+        return self._get("latest", lambda: load.latest_bar(self.new_bars))
+
+    @property
+    def violations(self) -> DataFrame:
+        return self._get("violations", lambda: load.firm_violations(
+            self.matches, self.stats, self.firm_caps, self.new_bars))
+
+    @property
+    def snapshot(self) -> DataFrame:
+        return self._get("snapshot", lambda: load.company_snapshot(self.firms, self.latest, self.firm_caps))
+
+    @property
+    def unknown(self) -> DataFrame:
+        return self._get("unknown", lambda: load.unknown_symbol_files(self.firms, self.winners))
+
+
+def landed_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The landing folder as a reader sees it: the latest version of every file name."""
+    return Landing(spark, root).winners
+
+
+def price_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed price entry parsed by position, with entry and file validity."""
+    return documents.price_documents(Landing(spark, root).parsed_all)
+
+
+def market_caps(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed market-cap file parsed into a state and a value."""
+    return Landing(spark, root).caps_parsed.drop("file_name")
+
+
+def delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed price file: entries, day range, unusable entries and validity."""
+    return documents.delivery_profile(Landing(spark, root).parsed_all)
+
+
+def field_layout_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Price files whose entries disagree on member names or order."""
+    return documents.layouts(Landing(spark, root).parsed_all)
+
+
+def document_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every reason a landed price or cap file would fail the load."""
+    ld = Landing(spark, root)
+    return documents.document_violations(ld.parsed_all, ld.caps_parsed)
+
+
+def file_symbol_match(spark: SparkSession, root: str) -> DataFrame:
+    """Every company with its winning price and cap files."""
+    return Landing(spark, root).matches
+
+
+def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed price entries of the companies' own symbols only."""
+    ld = Landing(spark, root)
+    return load.symbol_universe(ld.firms, documents.price_documents(ld.parsed_all))
+
+
+def new_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Bars dated after each company's high-water mark in its latest valid price file."""
+    return Landing(spark, root).new_bars
+
+
+def history_append(spark: SparkSession, root: str) -> DataFrame:
+    """The history rows a load appends, with fresh surrogate ids."""
+    ld = Landing(spark, root)
+    return load.history_append(ld.new_bars, ld.history)
+
+
+def latest_bar(spark: SparkSession, root: str) -> DataFrame:
+    """The new mark and quote of every company with new bars."""
+    return Landing(spark, root).latest
+
+
+def company_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The company table after a load's upsert."""
+    return Landing(spark, root).snapshot.drop("updated")
+
+
+def changed_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies a load touches, with old and new marks."""
+    ld = Landing(spark, root)
+    return load.changed_companies(ld.firms, ld.new_bars)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One-row audit: bars inserted, companies scanned, with new bars and updated, files."""
+    ld = Landing(spark, root)
+    return load.load_audit(ld.new_bars, ld.firms, ld.snapshot, ld.winners, ld.unknown)
+
+
+def missing_price_files(spark: SparkSession, root: str) -> DataFrame:
+    """Companies for which no price file has landed."""
+    ld = Landing(spark, root)
+    return load.missing_price_files(ld.firms, ld.entries)
+
+
+def missing_cap_files(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with new bars but no usable market-cap file."""
+    ld = Landing(spark, root)
+    return load.missing_cap_files(ld.new_bars, ld.firm_caps)
+
+
+def unknown_symbol_files(spark: SparkSession, root: str) -> DataFrame:
+    """Winning files whose symbol matches no company."""
+    return Landing(spark, root).unknown
+
+
+def dropped_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Entries at or before the mark that history lacks: gap fills the load drops."""
+    ld = Landing(spark, root)
+    return load.dropped_late_rows(ld.matches, ld.parsed, ld.history)
+
+
+def corrections_report(spark: SparkSession, root: str) -> DataFrame:
+    """Re-sent entries whose values differ from the stored bar of that day."""
+    ld = Landing(spark, root)
+    return load.corrections_report(ld.firms, ld.parsed_all, counted_bars(ld.history))
