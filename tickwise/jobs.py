@@ -12,8 +12,9 @@ Default window lengths are 30 (fast) and 60 (slow) bars.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.operators import documents, enrich, legs, load, reports
+from tickwise.operators import documents, enrich, legs, load, quality, reports, splits
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.sources import tables
@@ -306,3 +307,97 @@ def corrections_report(spark: SparkSession, root: str) -> DataFrame:
     """Re-sent entries whose values differ from the stored bar of that day."""
     ld = Landing(spark, root)
     return load.corrections_report(ld.firms, ld.parsed_all, counted_bars(ld.history))
+
+
+# -- stock splits -------------------------------------------------------------------
+
+# The single split applied by ``split_single``: company 1, 2012-06-01, ratio 3.
+SINGLE_SPLIT = (1, "2012-06-01", 3)
+
+
+def split_single(spark: SparkSession, root: str) -> DataFrame:
+    """Back-adjust one company's prices for one split (see ``SINGLE_SPLIT``)."""
+    company_id, day, ratio = SINGLE_SPLIT
+    return splits.split_single(tables.bar_history(spark, root), company_id, day, ratio)
+
+
+def split_compound(spark: SparkSession, root: str) -> DataFrame:
+    """Back-adjust every stored price for all later recorded splits, rounding each step."""
+    return splits.split_compound(tables.bar_history(spark, root), tables.split_events(spark, root))
+
+
+def _adjusted_signals(spark: SparkSession, root: str) -> DataFrame:
+    return with_signals(counted_bars(split_compound(spark, root)), FAST, SLOW)
+
+
+def adjusted_signals(spark: SparkSession, root: str) -> DataFrame:
+    """The indicator view on split-adjusted closes."""
+    return reports.crossover_signals(_adjusted_signals(spark, root))
+
+
+def adjusted_golden_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Golden legs measured on split-adjusted prices."""
+    return legs.golden_legs(legs.with_next_crosses(_adjusted_signals(spark, root)))
+
+
+def adjusted_death_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Death legs measured on split-adjusted prices."""
+    return legs.death_legs(legs.with_next_crosses(_adjusted_signals(spark, root)))
+
+
+def split_moved_crosses(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose signal changes once prices are split-adjusted."""
+    history = tables.bar_history(spark, root)
+    adjusted = splits.split_compound(history, tables.split_events(spark, root)).select(
+        "history_id", F.col("price_close").alias("adjusted_close"))
+    # Same rows, same keys: the adjusted close is carried beside the raw one.
+    bars = counted_bars(history.join(adjusted, "history_id"))
+    return splits.moved_crosses(bars, "adjusted_close", FAST, SLOW)
+
+
+def split_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Each recorded split against the raw closes around its day."""
+    return splits.split_fit(counted_bars(tables.bar_history(spark, root)), tables.split_events(spark, root))
+
+
+def split_event_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded splits that cannot be right."""
+    return splits.split_event_checks(tables.split_events(spark, root), tables.firms(spark, root),
+                                      tables.bar_history(spark, root))
+
+
+# -- data quality ----------------------------------------------------------------------
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null and text-length violations in the company and history tables."""
+    return quality.constraint_violations(tables.firms(spark, root), tables.bar_history(spark, root))
+
+
+def orphan_bars(spark: SparkSession, root: str) -> DataFrame:
+    """History rows whose company does not exist."""
+    return quality.orphan_bars(tables.bar_history(spark, root), tables.firms(spark, root))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated history ids, company ids and (company, day) pairs."""
+    return quality.duplicate_keys(tables.bar_history(spark, root), tables.firms(spark, root))
+
+
+def duplicate_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Companies sharing a cleaned symbol."""
+    return quality.duplicate_symbols(tables.firms(spark, root))
+
+
+def ohlc_inconsistencies(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose open, high, low, close or volume contradict each other."""
+    return quality.ohlc_inconsistencies(tables.bar_history(spark, root))
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing weekdays inside each company's stored history."""
+    return quality.history_gaps(counted_bars(tables.bar_history(spark, root)))
+
+
+def mark_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose mark disagrees with their newest stored bar."""
+    return quality.mark_history_mismatch(tables.firms(spark, root), tables.bar_history(spark, root))
