@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import documents, enrich, legs, load, quality, reports, splits
+from tickwise import session
+from tickwise.operators import documents, enrich, legs, load, quality, replay, reports, splits
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.sources import tables
+from tickwise.streaming.ingest import DeliveryStream
 
 FAST, SLOW = 30, 60
 
@@ -401,3 +403,61 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
 def mark_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Companies whose mark disagrees with their newest stored bar."""
     return quality.mark_history_mismatch(tables.firms(spark, root), tables.bar_history(spark, root))
+
+
+# -- replaying deliveries and the ingest stream ----------------------------------------
+
+def _replay(spark: SparkSession, root: str):
+    ld = Landing(spark, root)
+    stats = documents.file_stats(ld.parsed_all)
+    seqs = replay.delivery_sequence(stats, ld.caps)
+    state = replay.initial_state(ld.firms)
+    steps = replay.steps(state, stats, ld.caps_parsed, seqs)
+    needed = steps.where("appended").select(F.col("w.file_id").alias("file_id")).distinct()
+    parsed = documents.parse_entries(ld.entries.join(needed, "file_id", "left_semi"))
+    bars = replay.number_appended(replay.appended_bars(steps, parsed), load.last_history_id(ld.history))
+    return ld, seqs, steps, bars
+
+
+def delivery_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivery applied in landing order; the bars each one appends."""
+    _, _, _, bars = _replay(spark, root)
+    return bars.select("delivery_id", "company_id", "price_date", *documents.ENTRY_FIELDS, "history_id")
+
+
+def _stream(spark: SparkSession, root: str) -> DeliveryStream:
+    stream = DeliveryStream(spark, tables.firms(spark, root), tables.bar_history(spark, root),
+                            session.job_dir(spark, "ingest-stream", root))
+    stream.run(root, root, price_glob="feed_entries.parquet", cap_glob="cap_files.parquet")
+    return stream
+
+
+def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files ingested as a stream: every bar appended, per-company marks kept."""
+    return _stream(spark, root).appended().select(
+        "company_id", "price_date", *documents.ENTRY_FIELDS, "history_id")
+
+
+def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Derived columns over stored plus streamed bars, refreshed for changed companies only."""
+    return _stream(spark, root).refreshed()
+
+
+def stream_signal_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Cross signals carried by newly streamed bars, emitted once per batch."""
+    return _stream(spark, root).alerts()
+
+
+def stream_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The company table after every streamed batch has been applied."""
+    return _stream(spark, root).snapshot()
+
+
+def stream_late_drop(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and company: re-sent entries dropped for being at or before the mark."""
+    return _stream(spark, root).late()
+
+
+def stream_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per streamed delivery: rows inserted, companies updated and quarantined."""
+    return _stream(spark, root).audit()

@@ -20,9 +20,13 @@ BY_COMPANY = Window.partitionBy("company_id")
 BY_DATE = BY_COMPANY.orderBy("price_date")
 
 
-def flag_counted(history: DataFrame) -> DataFrame:
-    """Add ``is_counted``: true on the row with the largest history_id of its day."""
-    w = BY_COMPANY.orderBy(F.col("price_date"), F.col("history_id").desc())
+def flag_counted(history: DataFrame, priority: list | None = None) -> DataFrame:
+    """Add ``is_counted``: true on the row with the largest history_id of its day.
+
+    ``priority`` replaces the tie order within a day (default: history_id descending).
+    """
+    order = priority if priority is not None else [F.col("history_id").desc()]
+    w = BY_COMPANY.orderBy(F.col("price_date"), *order)
     prev_date = F.lag("price_date").over(w)
     return history.withColumn("is_counted", prev_date.isNull() | (prev_date != F.col("price_date")))
 
