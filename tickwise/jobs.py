@@ -14,11 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise import session
+from tickwise import schemas, session
 from tickwise.operators import documents, enrich, legs, load, quality, replay, reports, splits
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
-from tickwise.sources import tables
+from tickwise.plans import daily_load as daily_load_plan
+from tickwise.plans import refresh
+from tickwise.plans.warehouse import BatchTables
+from tickwise.sources import jdbc, tables
 from tickwise.streaming.ingest import DeliveryStream
 
 FAST, SLOW = 30, 60
@@ -461,3 +464,90 @@ def stream_late_drop(spark: SparkSession, root: str) -> DataFrame:
 def stream_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per streamed delivery: rows inserted, companies updated and quarantined."""
     return _stream(spark, root).audit()
+
+
+# -- loads, refreshes and jobs that maintain tables -----------------------------------
+# Each run writes under a fresh folder of the session's shared checkpoint dir and
+# returns what it wrote.
+
+def _tables(spark: SparkSession, job: str) -> BatchTables:
+    return BatchTables(spark, session.run_dir(spark, job))
+
+
+def daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """The all-or-nothing daily load; the appended rows, or none when the load is rejected."""
+    wh = _tables(spark, "daily-load")
+    ld = Landing(spark, root)
+    try:
+        return daily_load_plan.run_daily_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
+    except daily_load_plan.LoadRejected:
+        return daily_load_plan.empty_appended(spark).select(*load.APPENDED_COLUMNS)
+
+
+def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
+    """The per-company load: good companies' bars appended, bad ones quarantined."""
+    wh = _tables(spark, "quarantine-load")
+    ld = Landing(spark, root)
+    return daily_load_plan.run_quarantine_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run: load, indicators, golden and death legs, as one enriched history."""
+    wh = _tables(spark, "full-refresh")
+    ld = Landing(spark, root)
+    out = refresh.full_refresh(ld, ld.history, wh, tables.split_events(spark, root), adjust_splits=False,
+                               fast=FAST, slow=SLOW)
+    return out.select(*[f.name for f in schemas.ENRICHED_HISTORY.fields])
+
+
+def _refreshed_history(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return refresh.refresh_history(tables.bar_history(spark, root), _tables(spark, job), FAST, SLOW)
+
+
+def indicator_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Averages and signal rewritten onto every stored history row."""
+    return _refreshed_history(spark, root, "indicator-refresh").select(
+        "history_id", "company_id", "price_date", "sma30", "sma60", "crossover_signal")
+
+
+def golden_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Golden-leg columns rewritten onto every history row (NULL off golden-cross legs)."""
+    return _refreshed_history(spark, root, "golden-leg-refresh").select(
+        "history_id", *[c for c in enrich.DERIVED if c.startswith("golden_cross_")])
+
+
+def death_leg_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Death-leg columns rewritten onto every history row (NULL off death-cross legs)."""
+    return _refreshed_history(spark, root, "death-leg-refresh").select(
+        "history_id", *[c for c in enrich.DERIVED if c.startswith("death_cross_")])
+
+
+def split_adjust_history(spark: SparkSession, root: str) -> DataFrame:
+    """The split job: adjusted prices and refreshed signals, written beside the raw history."""
+    return refresh.split_adjust_history(tables.bar_history(spark, root), tables.split_events(spark, root),
+                                        _tables(spark, "split-adjust"), FAST, SLOW)
+
+
+def table_bootstrap(spark: SparkSession, root: str) -> DataFrame:
+    """Typed tables created; companies seeded from the company table's names and symbols."""
+    seed = tables.firms(spark, root).select("company_name", "symbol", F.col("company_id").alias("ordinal"))
+    return refresh.table_bootstrap(seed, _tables(spark, "bootstrap"))
+
+
+def raw_payload_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The latest whole document per file name, archived as text by kind."""
+    ld = Landing(spark, root)
+    payloads = documents.raw_payloads(ld.entries, ld.caps, ld.winners)
+    out = refresh.archive_payloads(payloads, _tables(spark, "raw-archive"))
+    return out.select("symbol", "kind", "file_id", "landed_at", "entries", "payload")
+
+
+def jdbc_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Company and history tables through a relational database, plus a load's appended bars.
+
+    Uses an in-memory embedded Derby database private to this Spark process.
+    """
+    ld = Landing(spark, root)
+    url = f"jdbc:derby:memory:tickwise_{abs(hash(session.run_dir(spark, 'jdbc')))};create=true"
+    appended = load.history_append(ld.new_bars, ld.history)
+    return jdbc.round_trip(spark, url, ld.firms, ld.history, appended)
