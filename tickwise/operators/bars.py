@@ -16,8 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BY_COMPANY = Window.partitionBy("company_id")
-BY_DATE = BY_COMPANY.orderBy("price_date")
+def by_company():
+    return Window.partitionBy("company_id")
+
+
+def by_date():
+    """Each company's bars in date order."""
+    return by_company().orderBy("price_date")
 
 
 def flag_counted(history: DataFrame, priority: list | None = None) -> DataFrame:
@@ -26,7 +31,7 @@ def flag_counted(history: DataFrame, priority: list | None = None) -> DataFrame:
     ``priority`` replaces the tie order within a day (default: history_id descending).
     """
     order = priority if priority is not None else [F.col("history_id").desc()]
-    w = BY_COMPANY.orderBy(F.col("price_date"), *order)
+    w = by_company().orderBy(F.col("price_date"), *order)
     prev_date = F.lag("price_date").over(w)
     return history.withColumn("is_counted", prev_date.isNull() | (prev_date != F.col("price_date")))
 

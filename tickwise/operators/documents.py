@@ -29,8 +29,12 @@ ENTRY_FIELDS = ["price_open", "price_high", "price_low", "price_close", "volume"
 ENTRY_WIDTH = len(ENTRY_FIELDS)
 SERIES_KEY = "Time Series (Daily)"
 
-BY_FILE = Window.partitionBy("file_id")
-BY_FILE_DAY = BY_FILE.orderBy(F.col("price_date"), F.col("entry_seq"))
+def by_file():
+    return Window.partitionBy("file_id")
+
+
+def by_file_day():
+    return by_file().orderBy(F.col("price_date"), F.col("entry_seq"))
 
 
 # -- the landing folder ---------------------------------------------------------
@@ -109,17 +113,17 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     df = df.withColumn("entry_ok", F.coalesce(entry_ok, F.lit(False)))
     # Repeated valid day inside one file: compare neighbours in day order.
     d = F.col("price_date")
-    repeated = d.isNotNull() & ((F.lag(d).over(BY_FILE_DAY) == d) | (F.lead(d).over(BY_FILE_DAY) == d))
-    last_of_day = F.coalesce(F.lead(d).over(BY_FILE_DAY) != d, F.lit(True))
+    repeated = d.isNotNull() & ((F.lag(d).over(by_file_day()) == d) | (F.lead(d).over(by_file_day()) == d))
+    last_of_day = F.coalesce(F.lead(d).over(by_file_day()) != d, F.lit(True))
     df = df.withColumns({"repeated_day": F.coalesce(repeated, F.lit(False)), "last_of_day": last_of_day})
     has_key = F.col("day_key").isNotNull()
     file_ok = (
-        (F.count(F.when(~has_key, 1)).over(BY_FILE) == 0)
-        & (F.count(F.when(has_key, 1)).over(BY_FILE) > 0)
-        & F.coalesce(F.min(F.when(has_key, F.col("entry_ok"))).over(BY_FILE), F.lit(False))
-        & ~F.coalesce(F.max(F.when(has_key, F.col("repeated_day"))).over(BY_FILE), F.lit(False))
-        & F.coalesce(F.min(F.when(has_key, F.col("layout"))).over(BY_FILE)
-                     == F.max(F.when(has_key, F.col("layout"))).over(BY_FILE), F.lit(False))
+        (F.count(F.when(~has_key, 1)).over(by_file()) == 0)
+        & (F.count(F.when(has_key, 1)).over(by_file()) > 0)
+        & F.coalesce(F.min(F.when(has_key, F.col("entry_ok"))).over(by_file()), F.lit(False))
+        & ~F.coalesce(F.max(F.when(has_key, F.col("repeated_day"))).over(by_file()), F.lit(False))
+        & F.coalesce(F.min(F.when(has_key, F.col("layout"))).over(by_file())
+                     == F.max(F.when(has_key, F.col("layout"))).over(by_file()), F.lit(False))
     )
     return df.withColumn("file_ok", file_ok)
 

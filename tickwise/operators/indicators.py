@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.decimals import mean_difference_sign, round_price
-from tickwise.operators.bars import BY_DATE
+from tickwise.operators.bars import by_date
 from tickwise.schemas import DEATH, GOLDEN
 
 
 def _frame(length: int):
     if length < 1:
         raise ValueError(f"window length must be positive, got {length}")
-    return BY_DATE.rowsBetween(-(length - 1), Window.currentRow)
+    return by_date().rowsBetween(-(length - 1), Window.currentRow)
 
 
 def average_columns(fast: int, slow: int, close: str = "price_close") -> dict[str, Column]:
@@ -65,7 +65,7 @@ def with_signals(bars: DataFrame, fast: int = 30, slow: int = 60, close: str = "
     """
     cols = average_columns(fast, slow, close)
     out = bars.withColumns({
-        "bar_no": F.row_number().over(BY_DATE),
+        "bar_no": F.row_number().over(by_date()),
         **cols,
     })
     out = out.withColumns({
@@ -74,8 +74,8 @@ def with_signals(bars: DataFrame, fast: int = 30, slow: int = 60, close: str = "
         "trend": mean_difference_sign(F.col("sum_fast"), F.col("n_fast"), F.col("sum_slow"), F.col("n_slow")),
     }).drop("sum_fast", "n_fast", "sum_slow", "n_slow")
     out = out.withColumns({
-        "prev_sma_fast": F.lag("sma_fast").over(BY_DATE),
-        "prev_sma_slow": F.lag("sma_slow").over(BY_DATE),
-        "prev_trend": F.lag("trend").over(BY_DATE),
+        "prev_sma_fast": F.lag("sma_fast").over(by_date()),
+        "prev_sma_slow": F.lag("sma_slow").over(by_date()),
+        "prev_trend": F.lag("trend").over(by_date()),
     })
     return out.withColumn("crossover_signal", signal_from_trend(F.col("trend"), F.col("prev_trend"))).drop("prev_trend")

@@ -23,9 +23,18 @@ from pyspark.sql import functions as F
 from tickwise.functions.decimals import round_change
 from tickwise.schemas import DEATH, GOLDEN
 
-NEWEST_FIRST = Window.partitionBy("company_id").orderBy(F.col("price_date").desc())
-LATER = NEWEST_FIRST.rowsBetween(Window.unboundedPreceding, -1)
-UP_TO_NOW = NEWEST_FIRST.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def newest_first():
+    return Window.partitionBy("company_id").orderBy(F.col("price_date").desc())
+
+
+def later():
+    """All strictly later bars of the company, newest first."""
+    return newest_first().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def up_to_now():
+    return newest_first().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _bar_struct() -> Column:
@@ -35,7 +44,7 @@ def _bar_struct() -> Column:
 
 def next_cross(kind: str, signal: str = "crossover_signal") -> Column:
     """The nearest strictly later bar carrying ``kind``, as struct(date, price, bar_no)."""
-    return F.last(F.when(F.col(signal) == kind, _bar_struct()), ignorenulls=True).over(LATER)
+    return F.last(F.when(F.col(signal) == kind, _bar_struct()), ignorenulls=True).over(later())
 
 
 def with_next_crosses(signals: DataFrame) -> DataFrame:
@@ -43,8 +52,8 @@ def with_next_crosses(signals: DataFrame) -> DataFrame:
     return signals.withColumns({
         "next_death": next_cross(DEATH),
         "next_golden": next_cross(GOLDEN),
-        "last_bar": F.first(_bar_struct()).over(UP_TO_NOW),
-        "bars_after": (F.row_number().over(NEWEST_FIRST) - 1).cast("long"),
+        "last_bar": F.first(_bar_struct()).over(up_to_now()),
+        "bars_after": (F.row_number().over(newest_first()) - 1).cast("long"),
     })
 
 

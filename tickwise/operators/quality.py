@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import next_weekday_after, previous_weekday_before, weekdays_between
-from tickwise.operators.bars import BY_DATE
+from tickwise.operators.bars import by_date
 from tickwise.operators.load import firm_symbols
 
 # Column limits of the stored company table.
@@ -87,7 +87,7 @@ def ohlc_inconsistencies(history: DataFrame) -> DataFrame:
 
 def history_gaps(bars: DataFrame) -> DataFrame:
     """Runs of missing weekdays strictly between consecutive bars of a company."""
-    prev = F.lag("price_date").over(BY_DATE)
+    prev = F.lag("price_date").over(by_date())
     gaps = bars.select("company_id", "price_date", prev.alias("prev")).where(F.col("prev").isNotNull())
     start = next_weekday_after(F.col("prev"))
     end = previous_weekday_before(F.col("price_date"))

@@ -34,9 +34,16 @@ from tickwise.operators.load import firm_symbols
 PRICE_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,file_ok:boolean,last_day:date,last_close:decimal(18,8)>"
 CAP_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,cap_state:string,market_cap:decimal(32,2)>"
 
-RUN = Window.partitionBy("company_id").orderBy("seq")
-SO_FAR = RUN.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-BEFORE = RUN.rowsBetween(Window.unboundedPreceding, -1)
+def _run():
+    return Window.partitionBy("company_id").orderBy("seq")
+
+
+def so_far():
+    return _run().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def before():
+    return _run().rowsBetween(Window.unboundedPreceding, -1)
 
 
 def delivery_sequence(price_stats: DataFrame, caps: DataFrame, base_seq=0) -> DataFrame:
@@ -91,8 +98,8 @@ def steps(state: DataFrame, price_stats: DataFrame, caps_parsed: DataFrame, seqs
               .groupBy("company_id", "seq").agg(F.max("p").alias("p"), F.max("c").alias("c")))
     attrs = state.select("company_id", "symbol_firms", F.col("mark").alias("mark0"))
     s = events.join(attrs, "company_id").withColumns({
-        "w": F.max("p").over(SO_FAR),
-        "c": F.max("c").over(SO_FAR),
+        "w": F.max("p").over(so_far()),
+        "c": F.max("c").over(so_far()),
     })
     w, c = F.col("w"), F.col("c")
     unique = F.col("symbol_firms") == 1
@@ -100,8 +107,8 @@ def steps(state: DataFrame, price_stats: DataFrame, caps_parsed: DataFrame, seqs
     eligible = unique & valid_file & c["cap_state"].isin(*CAP_USABLE)
     s = s.withColumn("candidate", F.when(eligible, w["last_day"]))
     s = s.withColumns({
-        "prev_mark": F.greatest(F.col("mark0"), F.max("candidate").over(BEFORE)),
-        "new_mark": F.greatest(F.col("mark0"), F.max("candidate").over(SO_FAR)),
+        "prev_mark": F.greatest(F.col("mark0"), F.max("candidate").over(before())),
+        "new_mark": F.greatest(F.col("mark0"), F.max("candidate").over(so_far())),
     })
     has_new = valid_file & (F.col("prev_mark").isNull() | (w["last_day"] > F.col("prev_mark")))
     good = unique & valid_file & (~has_new | F.coalesce(c["cap_state"].isin(*CAP_USABLE), F.lit(False)))

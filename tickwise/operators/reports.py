@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions.decimals import mean_difference_sign
-from tickwise.operators.bars import BY_DATE
+from tickwise.operators.bars import by_date
 from tickwise.operators.indicators import average_columns, signal_from_trend
-from tickwise.operators.legs import LATER, percent_change, price_change
+from tickwise.operators.legs import later, percent_change, price_change
 from tickwise.schemas import DEATH, GOLDEN
 
 SIGNAL_COLUMNS = ["company_id", "price_date", "price_close", "sma_fast", "sma_slow",
@@ -175,16 +175,16 @@ def position_round_trips(signals: DataFrame) -> DataFrame:
     sig = signals.where(F.col("crossover_signal").isNotNull()).select(
         "company_id", "price_date", "price_close", "crossover_signal")
     prev = F.col("prev_signal")
-    starts = (sig.withColumn("prev_signal", F.lag("crossover_signal").over(BY_DATE))
+    starts = (sig.withColumn("prev_signal", F.lag("crossover_signal").over(by_date()))
               .where(prev.isNull() | (prev != F.col("crossover_signal"))))
-    nxt = F.lead(F.struct(F.col("price_date").alias("date"), F.col("price_close").alias("close"))).over(BY_DATE)
+    nxt = F.lead(F.struct(F.col("price_date").alias("date"), F.col("price_close").alias("close"))).over(by_date())
     trips = starts.withColumn("sell", nxt).where(
         (F.col("crossover_signal") == GOLDEN) & F.col("sell").isNotNull())
     buy, sell = F.col("price_close"), F.col("sell.close")
     ratio = F.when(buy != 0, F.try_divide(sell, buy)).cast("double")
     return trips.select(
         "company_id",
-        F.row_number().over(BY_DATE).cast("int").alias("trip_no"),
+        F.row_number().over(by_date()).cast("int").alias("trip_no"),
         F.col("price_date").alias("buy_date"),
         F.col("sell.date").alias("sell_date"),
         buy.alias("buy_price"),
@@ -219,12 +219,12 @@ def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
         c = average_columns(fast, slow)
         trend_cols[f"t{i}"] = mean_difference_sign(c["sum_fast"], c["n_fast"], c["sum_slow"], c["n_slow"])
     out = out.withColumns(trend_cols)
-    out = out.withColumns({f"s{i}": signal_from_trend(F.col(f"t{i}"), F.lag(f"t{i}").over(BY_DATE))
+    out = out.withColumns({f"s{i}": signal_from_trend(F.col(f"t{i}"), F.lag(f"t{i}").over(by_date()))
                            for i in range(len(pairs))})
     nxt = {}
     for i in range(len(pairs)):
         nxt[f"n{i}"] = F.last(F.when(F.col(f"s{i}") == DEATH, F.struct(F.col("price_close").alias("price"))),
-                              ignorenulls=True).over(LATER)
+                              ignorenulls=True).over(later())
     out = out.withColumns(nxt)
     aggs = []
     for i in range(len(pairs)):
@@ -248,7 +248,7 @@ def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
 
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Close-to-close return of each counted bar against the company's previous one."""
-    prev = F.lag(F.struct(F.col("price_date").alias("d"), F.col("price_close").alias("c"))).over(BY_DATE)
+    prev = F.lag(F.struct(F.col("price_date").alias("d"), F.col("price_close").alias("c"))).over(by_date())
     out = bars.select("company_id", "price_date", "price_close", prev.alias("p"))
     pc = F.col("p.c")
     ret = F.when(pc != 0, F.try_divide(F.col("price_close"), pc) - 1).cast("double")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.operators.bars import BY_DATE
+from tickwise.operators.bars import by_date
 from tickwise.operators.indicators import average_columns, signal_from_trend
 from tickwise.functions.decimals import mean_difference_sign
 
@@ -79,8 +79,8 @@ def moved_crosses(bars: DataFrame, adjusted_close: str = "adjusted_close", fast:
         "t_adj": mean_difference_sign(adj["sum_fast"], adj["n_fast"], adj["sum_slow"], adj["n_slow"]),
     })
     out = out.withColumns({
-        "raw_signal": signal_from_trend(F.col("t_raw"), F.lag("t_raw").over(BY_DATE)),
-        "adjusted_signal": signal_from_trend(F.col("t_adj"), F.lag("t_adj").over(BY_DATE)),
+        "raw_signal": signal_from_trend(F.col("t_raw"), F.lag("t_raw").over(by_date())),
+        "adjusted_signal": signal_from_trend(F.col("t_adj"), F.lag("t_adj").over(by_date())),
     })
     return (out.where(~F.col("raw_signal").eqNullSafe(F.col("adjusted_signal")))
             .select("company_id", "price_date", "raw_signal", "adjusted_signal"))
