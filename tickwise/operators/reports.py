@@ -18,6 +18,14 @@ from tickwise.operators.indicators import average_columns, signal_from_trend
 from tickwise.operators.legs import later, percent_change, price_change
 from tickwise.schemas import DEATH, GOLDEN
 
+def mean_as_double(c) -> "Column":
+    """Mean of the non-NULL values as a double: an exact decimal sum divided by the count.
+
+    Spark's decimal ``avg`` stops at 6 extra places, which is visible in a double.
+    """
+    return F.when(F.count(c) > 0, F.sum(c).cast("double") / F.count(c))
+
+
 SIGNAL_COLUMNS = ["company_id", "price_date", "price_close", "sma_fast", "sma_slow",
                   "prev_sma_fast", "prev_sma_slow", "crossover_signal"]
 
@@ -107,7 +115,7 @@ def leg_summary_by_company(legs: DataFrame) -> DataFrame:
                  F.count(p).alias("priced_legs"),
                  F.count(F.when(F.col("price_change") > 0, 1)).alias("wins"),
                  F.count(F.when(F.col("price_change") < 0, 1)).alias("losses"),
-                 F.avg(p).cast("double").alias("avg_percent"),
+                 mean_as_double(p).alias("avg_percent"),
                  F.max(p).alias("best_percent"),
                  F.min(p).alias("worst_percent"),
                  F.min("golden_date").alias("first_golden"),
@@ -125,7 +133,7 @@ def leg_return_quantiles(legs: DataFrame, accuracy: int = 10000) -> DataFrame:
     q = F.percentile_approx(p, [0.1, 0.5, 0.9], accuracy)
     return (legs.where(p.isNotNull())
             .groupBy(F.year("golden_date").alias("year"))
-            .agg(F.count(F.lit(1)).alias("legs"), q.alias("q"), F.avg(p).cast("double").alias("mean_percent"))
+            .agg(F.count(F.lit(1)).alias("legs"), q.alias("q"), mean_as_double(p).alias("mean_percent"))
             .select("year", "legs",
                     F.col("q")[0].cast(schemas.CHANGE).alias("p10"),
                     F.col("q")[1].cast(schemas.CHANGE).alias("p50"),
@@ -153,7 +161,7 @@ def leg_duration_buckets(legs_with_bars: DataFrame) -> DataFrame:
     """
     legs = legs_with_bars.withColumn("bucket", _duration_bucket(F.col("bars_held")))
     stats = legs.groupBy("bucket").agg(F.count(F.lit(1)).alias("legs"),
-                                       F.avg("percent_change").cast("double").alias("avg_percent"))
+                                       mean_as_double(F.col("percent_change")).alias("avg_percent"))
     hist = legs.groupBy("bucket", "bars_held").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("bucket").orderBy("bars_held")
     hist = hist.withColumns({
@@ -236,7 +244,7 @@ def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
                  F.count(F.when(s == DEATH, 1)).alias(f"x{i}"),
                  F.count(F.when(is_leg, 1)).alias(f"l{i}"),
                  F.count(F.when(is_leg & (chg > 0), 1)).alias(f"w{i}"),
-                 F.avg(F.when(is_leg, pct)).cast("double").alias(f"a{i}")]
+                 mean_as_double(F.when(is_leg, pct)).alias(f"a{i}")]
     totals = out.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(fast).cast("int").alias("fast"), F.lit(slow).cast("int").alias("slow"),

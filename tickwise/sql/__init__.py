@@ -2,8 +2,10 @@
 
 Each ``<name>.sql`` file holds the statement for the job of the same name,
 written over views named after the tables (``bar_history``, ``firms``, ...).
-A ``{other}`` placeholder inlines another statement as a subquery. They are used
-by the test suite to check the Spark jobs row for row.
+A ``{other}`` placeholder inlines another statement as a subquery; files whose
+name starts with ``_`` are shared fragments, not jobs. Fragments over bars read a
+``bars_in`` relation that the including statement defines. They are used by the
+test suite to check the Spark jobs row for row.
 """
 
 from __future__ import annotations
@@ -12,11 +14,11 @@ import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+_PLACEHOLDER = re.compile(r"\{(_?[a-z][a-z_]*)\}")
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql"))
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def statement(name: str) -> str:
