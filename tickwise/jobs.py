@@ -142,13 +142,15 @@ def stale_companies(spark: SparkSession, root: str) -> DataFrame:
 class Landing:
     """The inputs of one load and the frames derived from them, built lazily once."""
 
-    def __init__(self, spark: SparkSession, root: str, firms: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, firms: DataFrame | None = None,
+                 entries: DataFrame | None = None, caps: DataFrame | None = None,
+                 history: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.firms = firms if firms is not None else tables.firms(spark, root)
-        self.entries = tables.feed_entries(spark, root)
-        self.caps = tables.cap_files(spark, root)
-        self._cache: dict[str, DataFrame] = {}
+        self.entries = entries if entries is not None else tables.feed_entries(spark, root)
+        self.caps = caps if caps is not None else tables.cap_files(spark, root)
+        self._cache: dict[str, DataFrame] = {} if history is None else {"history": history}
 
     def _get(self, key, build):
         if key not in self._cache:

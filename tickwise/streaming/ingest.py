@@ -30,7 +30,7 @@ from tickwise.operators.bars import flag_counted
 from tickwise.operators.documents import ENTRY_FIELDS
 from tickwise.operators.enrich import enrich_counted
 from tickwise.operators.load import last_history_id
-from tickwise.sources.landing import landed_stream, split_landed
+from tickwise.sources.landing import LANDED, landed_stream, split_landed
 
 BAR_COLUMNS = ["history_id", "company_id", "price_date", *ENTRY_FIELDS]
 
@@ -158,6 +158,22 @@ class DeliveryStream:
                  .start())
         query.awaitTermination()
 
+    def run_landed(self, folder: str, max_files: int | None = 1) -> None:
+        """Process a folder where each delivery lands as its own file of landed rows.
+
+        Rows have the ``LANDED`` shape (both kinds in one file), so a delivery is
+        never split across micro-batches; by default each file is one micro-batch.
+        """
+        reader = self.spark.readStream.schema(LANDED)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        query = (reader.parquet(folder).writeStream
+                 .foreachBatch(lambda df, batch_id: self.process(df, batch_id))
+                 .option("checkpointLocation", self._path("checkpoint"))
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
+
     # -- results -----------------------------------------------------------------
 
     def appended(self) -> DataFrame:
