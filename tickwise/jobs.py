@@ -163,7 +163,7 @@ class Landing:
 
     @property
     def winners(self) -> DataFrame:
-        return self._get("winners", lambda: documents.landed_directory(self.entries, self.caps))
+        return self._get("winners", lambda: session.materialize(documents.landed_directory(self.entries, self.caps)))
 
     @property
     def parsed_all(self) -> DataFrame:
@@ -175,24 +175,24 @@ class Landing:
 
     @property
     def matches(self) -> DataFrame:
-        return self._get("matches", lambda: load.file_symbol_match(self.firms, self.winners))
+        return self._get("matches", lambda: session.materialize(load.file_symbol_match(self.firms, self.winners)))
 
     @property
     def parsed(self) -> DataFrame:
         """Parsed entries of the winning price files the firms read."""
-        return self._get("parsed", lambda: load.winning_entries(self.entries, self.matches))
+        return self._get("parsed", lambda: session.materialize(load.winning_entries(self.entries, self.matches)))
 
     @property
     def stats(self) -> DataFrame:
-        return self._get("stats", lambda: documents.file_stats(self.parsed))
+        return self._get("stats", lambda: session.materialize(documents.file_stats(self.parsed)))
 
     @property
     def firm_caps(self) -> DataFrame:
-        return self._get("firm_caps", lambda: load.firm_caps(self.matches, self.caps_parsed))
+        return self._get("firm_caps", lambda: session.materialize(load.firm_caps(self.matches, self.caps_parsed)))
 
     @property
     def new_bars(self) -> DataFrame:
-        return self._get("new_bars", lambda: load.new_bars(self.matches, self.parsed))
+        return self._get("new_bars", lambda: session.materialize(load.new_bars(self.matches, self.parsed)))
 
     @property
     def latest(self) -> DataFrame:
@@ -240,7 +240,8 @@ def field_layout_violations(spark: SparkSession, root: str) -> DataFrame:
 def document_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every reason a landed price or cap file would fail the load."""
     ld = Landing(spark, root)
-    return documents.document_violations(ld.parsed_all, ld.caps_parsed)
+    # Parsed once, read by both the per-file counts and the layout check.
+    return documents.document_violations(session.materialize(ld.parsed_all), ld.caps_parsed)
 
 
 def file_symbol_match(spark: SparkSession, root: str) -> DataFrame:
@@ -414,13 +415,15 @@ def mark_history_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def _replay(spark: SparkSession, root: str):
     ld = Landing(spark, root)
-    stats = documents.file_stats(ld.parsed_all)
-    seqs = replay.delivery_sequence(stats, ld.caps)
+    # Per-file facts and the per-company steps are small and read several times.
+    stats = session.materialize(documents.file_stats(ld.parsed_all))
+    seqs = session.materialize(replay.delivery_sequence(stats, ld.caps))
     state = replay.initial_state(ld.firms)
-    steps = replay.steps(state, stats, ld.caps_parsed, seqs)
+    steps = session.materialize(replay.steps(state, stats, ld.caps_parsed, seqs))
     needed = steps.where("appended").select(F.col("w.file_id").alias("file_id")).distinct()
     parsed = documents.parse_entries(ld.entries.join(needed, "file_id", "left_semi"))
-    bars = replay.number_appended(replay.appended_bars(steps, parsed), load.last_history_id(ld.history))
+    appended = session.materialize(replay.appended_bars(steps, parsed))
+    bars = replay.number_appended(appended, load.last_history_id(ld.history))
     return ld, seqs, steps, bars
 
 

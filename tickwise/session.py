@@ -33,3 +33,13 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back with a short lineage.
+
+    Used for intermediate results that several parts of one job read, so the
+    large inputs behind them are scanned and shuffled once; a lost executor
+    re-reads the written files instead of recomputing the whole lineage.
+    """
+    return df.checkpoint(eager=True)
