@@ -131,13 +131,18 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     assert [r for r in ea if r[1] == 1] == alone  # companies never affect each other
 
 
-def test_enrichment_plan_has_one_shuffle_and_no_python(spark):
+def test_enrichment_plan_collapses_copies_before_shuffling_and_runs_no_python(spark):
     closes = [100] * 30 + [110] * 30 + [90] * 60
     df = enrich.enrich_history(history(spark, closes))
     df.collect()
-    # The final adaptive plan: the repeats branch reuses the one company exchange.
     plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "ReusedExchange" not in line]
-    assert len(exchanges) == 1, plan
+    lines = plan.splitlines()
+    # Copies of a day are combined map-side: a partial max_by sits under the first shuffle.
+    day_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(company_id" in line
+                       and "price_date" in line)
+    assert any("partial_max_by" in line for line in lines[day_exchange:])
+    # The company windows run over one shuffle of the collapsed bars.
+    company = [line for line in lines if "Exchange hashpartitioning(company_id" in line and "price_date" not in line]
+    assert len(company) <= 1

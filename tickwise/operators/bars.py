@@ -2,13 +2,14 @@
 
 The stored history may repeat a (company_id, price_date) pair, either as a plain
 copy under a new history_id or with slightly different prices. Only the row with
-the largest history_id counts. The flag is computed with a window partitioned by
-company only, so the same hash partitioning (and sort) feeds the moving averages
-that follow: one shuffle for the whole indicator plan.
-
-A company's series is bounded by the trading calendar (one counted bar per day),
-so a per-company window task stays small however much the table grows; growth
-comes from more companies, which spread across partitions.
+the largest history_id counts.
+
+Copies are collapsed by a partial aggregate on (company_id, price_date) before
+anything is shuffled, so even a day copied millions of times leaves each map
+task as one row. After that a company's series is bounded by the trading
+calendar (one counted bar per day), so the per-company windows that follow stay
+small however much the table grows; growth comes from more companies, which
+spread across partitions.
 """
 
 from __future__ import annotations
@@ -25,17 +26,14 @@ def by_date():
     return by_company().orderBy("price_date")
 
 
-def flag_counted(history: DataFrame, priority: list | None = None) -> DataFrame:
-    """Add ``is_counted``: true on the row with the largest history_id of its day.
+def counted_bars(history: DataFrame, priority=None) -> DataFrame:
+    """The counted bars of a history, one per (company_id, price_date).
 
-    ``priority`` replaces the tie order within a day (default: history_id descending).
+    ``priority`` orders the candidates of one day (default: history_id); the
+    greatest wins. The pick is a map-side-combinable ``max_by``.
     """
-    order = priority if priority is not None else [F.col("history_id").desc()]
-    w = by_company().orderBy(F.col("price_date"), *order)
-    prev_date = F.lag("price_date").over(w)
-    return history.withColumn("is_counted", prev_date.isNull() | (prev_date != F.col("price_date")))
-
-
-def counted_bars(history: DataFrame) -> DataFrame:
-    """The counted bars of a history, one per (company_id, price_date)."""
-    return flag_counted(history).where("is_counted").drop("is_counted")
+    order = F.col("history_id") if priority is None else priority
+    rest = [c for c in history.columns if c not in ("company_id", "price_date")]
+    best = F.max_by(F.struct(*rest), order)
+    return (history.groupBy("company_id", "price_date").agg(best.alias("_bar"))
+            .select("company_id", "price_date", *[F.col("_bar")[c].alias(c) for c in rest]))

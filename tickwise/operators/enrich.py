@@ -5,9 +5,9 @@ split or a correction has moved never leaves a stale leg behind. A repeated
 (company_id, price_date) row that does not count keeps its stored columns and
 gets NULL in all derived ones.
 
-The plan has one exchange (hash on company_id): the counted flag, both moving
-averages, the lag and the newest-first leg window all reuse it; the non-counted
-rows are a filter over the same exchange, unioned back without a join.
+Derived values come from the counted bars (copies collapsed before the company
+shuffle) and are joined back to every stored row on its surrogate key, which is
+unique, so no hot company or copied day can skew the join.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import schemas
-from tickwise.operators.bars import flag_counted
+from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.operators.legs import percent_change, price_change, with_next_crosses
 from tickwise.schemas import DEATH, GOLDEN
@@ -62,8 +62,7 @@ def enrich_counted(bars: DataFrame, fast: int = 30, slow: int = 60) -> DataFrame
 
 def enrich_history(history: DataFrame, fast: int = 30, slow: int = 60) -> DataFrame:
     """One row per history row, stored columns unchanged, derived columns recomputed."""
-    flagged = flag_counted(history.select(*STORED))
-    counted = enrich_counted(flagged.where("is_counted").drop("is_counted"), fast, slow)
-    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DERIVED_FIELDS]
-    repeats = flagged.where(~F.col("is_counted")).select(*STORED, *nulls)
-    return counted.select(*STORED, *DERIVED).unionByName(repeats)
+    stored = history.select(*STORED)
+    keys = ["history_id", "company_id", "price_date"]
+    derived = enrich_counted(counted_bars(stored), fast, slow).select(*keys, *DERIVED)
+    return stored.join(derived, keys, "left").select(*STORED, *DERIVED)

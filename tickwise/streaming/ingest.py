@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tickwise import schemas
 from tickwise.operators import documents, replay
-from tickwise.operators.bars import flag_counted
+from tickwise.operators.bars import counted_bars
 from tickwise.operators.documents import ENTRY_FIELDS
 from tickwise.operators.enrich import enrich_counted
 from tickwise.operators.load import last_history_id
@@ -231,9 +231,7 @@ def counted_enrichment(combined: DataFrame, fast: int, slow: int) -> DataFrame:
     A streamed row counts over any stored row of the same company and day;
     otherwise the largest history_id counts.
     """
-    ranked = combined.withColumn("_rank", F.when(F.col("streamed"), F.lit(1)).otherwise(F.lit(0)))
-    counted = (flag_counted(ranked, priority=[F.col("_rank").desc(), F.col("history_id").desc()])
-               .where("is_counted").drop("is_counted", "_rank"))
+    counted = counted_bars(combined, priority=F.struct(F.col("streamed"), F.col("history_id")))
     e = enrich_counted(counted, fast, slow)
     keep = ["company_id", "price_date", "price_close", "delivery_id", "streamed",
             *[f.name for f in schemas.DERIVED_FIELDS]]
