@@ -556,3 +556,15 @@ def jdbc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     url = f"jdbc:derby:memory:tickwise_{abs(hash(session.run_dir(spark, 'jdbc')))};create=true"
     appended = load.history_append(ld.new_bars, ld.history)
     return jdbc.round_trip(spark, url, ld.firms, ld.history, appended)
+
+
+# -- added reports -----------------------------------------------------------------------
+
+def adjusted_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Close-to-close returns on split-adjusted closes, so split days stop showing as crashes."""
+    return reports.daily_returns(counted_bars(split_compound(spark, root)))
+
+
+def max_drawdown_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Deepest peak-to-trough fall of each company's split-adjusted close."""
+    return reports.max_drawdown(counted_bars(split_compound(spark, root)))

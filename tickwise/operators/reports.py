@@ -8,7 +8,7 @@ hot day or year never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise import schemas
@@ -18,7 +18,7 @@ from tickwise.operators.indicators import average_columns, signal_from_trend
 from tickwise.operators.legs import later, percent_change, price_change
 from tickwise.schemas import DEATH, GOLDEN
 
-def mean_as_double(c) -> "Column":
+def mean_as_double(c: Column) -> Column:
     """Mean of the non-NULL values as a double: an exact decimal sum divided by the count.
 
     Spark's decimal ``avg`` stops at 6 extra places, which is visible in a double.
@@ -294,3 +294,27 @@ def stale_companies(firms: DataFrame, max_lag_days: int = 7) -> DataFrame:
                          lag.cast("int").alias("lag_days"))
             .where(mark.isNull() | (F.col("lag_days") > max_lag_days)))
 
+
+
+def max_drawdown(bars: DataFrame) -> DataFrame:
+    """Per company: the deepest fall of the close from its running peak.
+
+    ``drawdown = close / peak - 1`` on every bar with a close, the peak being the
+    highest close so far (latest day on ties). One row per company with a
+    positive peak: the peak and trough bars of the deepest fall (earliest trough
+    on ties) and the fall itself as a double (0 when the close never fell).
+    One running window per company, then a grouping on the same partitioning.
+    """
+    priced = bars.where(F.col("price_close").isNotNull()).select("company_id", "price_date", "price_close")
+    running = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct(F.col("price_close").alias("close"), F.col("price_date").alias("date"))).over(running)
+    out = priced.withColumn("peak", peak).where(F.col("peak.close") > 0)
+    dd = (F.col("price_close") / F.col("peak.close") - 1).cast("double")
+    out = out.withColumn("drawdown", dd)
+    worst = F.min_by(F.struct("peak", F.col("price_date").alias("trough_date"),
+                              F.col("price_close").alias("trough_close"), "drawdown"),
+                     F.struct("drawdown", "price_date"))
+    return (out.groupBy("company_id").agg(worst.alias("w"))
+            .select("company_id", F.col("w.peak.date").alias("peak_date"), F.col("w.peak.close").alias("peak_close"),
+                    F.col("w.trough_date").alias("trough_date"), F.col("w.trough_close").alias("trough_close"),
+                    F.col("w.drawdown").alias("max_drawdown")))
