@@ -107,7 +107,7 @@ def read_price_documents(spark: SparkSession, folder: str, delivery_id: int = 0)
 
 def read_cap_documents(spark: SparkSession, folder: str, delivery_id: int = 0) -> DataFrame:
     """Read a folder's ``stock_data_MC_{SYMBOL}.json`` documents whole, as cap-file rows."""
-    raw = (spark.read.option("wholetext", True).option("pathGlobFilter", CAP_PREFIX + "*.json").text(folder)
+    raw = (spark.read.option("pathGlobFilter", CAP_PREFIX + "*.json").text(folder, wholetext=True)
            .withColumn("file_name", F.col("_metadata.file_name"))
            .withColumn("landed_at", F.col("_metadata.file_modification_time")))
     return raw.select(F.xxhash64("file_name", "landed_at").alias("file_id"),
