@@ -158,3 +158,16 @@ def test_sweep_row_for_the_default_windows_agrees_with_golden_legs(spark, data_d
     signals = jobs.crossover_signals(spark, root)
     assert row["golden_crosses"] == signals.where("crossover_signal = 'Golden Cross'").count()
     assert row["death_crosses"] == signals.where("crossover_signal = 'Death Cross'").count()
+
+
+def test_stream_refresh_equals_one_batch_over_stored_plus_replayed_bars(spark, data_dir):
+    from tickwise.streaming.ingest import counted_enrichment
+    root = str(data_dir / "odd")
+    replayed = jobs.delivery_replay(spark, root).drop("delivery_id")
+    stored = tables.bar_history(spark, root)
+    combined = (stored.withColumn("streamed", F.lit(False))
+                .unionByName(replayed.select(*stored.columns).withColumn("streamed", F.lit(True)))
+                .withColumn("delivery_id", F.lit(None).cast("long")))
+    want = rows(counted_enrichment(combined, 30, 60).drop("streamed", "delivery_id").collect())
+    got = rows(jobs.stream_refresh(spark, root).collect())
+    assert got == want, diff(got, want)
