@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-LAYOUT_VERSION = "v1"
+LAYOUT_VERSION = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -29,7 +29,6 @@ from tickwise.operators import documents, replay
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.documents import ENTRY_FIELDS
 from tickwise.operators.enrich import enrich_counted
-from tickwise.operators.load import last_history_id
 from tickwise.sources.landing import LANDED, landed_stream, split_landed
 
 BAR_COLUMNS = ["history_id", "company_id", "price_date", *ENTRY_FIELDS]
@@ -81,6 +80,14 @@ class DeliveryStream:
 
     # -- one micro-batch -------------------------------------------------------
 
+    def _last_commit(self, ids: list[int]):
+        """(last history id, last delivery number) recorded by the newest earlier commit."""
+        commits = self._committed_rows("commits", ids[-1:])
+        if commits is None:
+            return None, 0
+        row = commits.select("last_history_id", "last_seq").first()
+        return row["last_history_id"], row["last_seq"]
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
         spark = self.spark
         ids = self.committed(before=batch_id)
@@ -94,38 +101,49 @@ class DeliveryStream:
         snapshot = self._latest("snapshot", ids)
         if snapshot is None:
             snapshot = self.firms
-        audit_prev = self._committed_rows("audit", ids)
-        base_seq = 0 if audit_prev is None else (audit_prev.agg(F.max("batch_no")).first()[0] or 0)
+        last_id, base_seq = self._last_commit(ids)
+        if last_id is None:
+            last_id = self.history.agg(F.max("history_id")).first()[0] or 0
         bars_prev = self._committed_rows("bars", ids)
 
         parsed_now = documents.parse_entries(entries)
         stats = documents.file_stats(parsed_now)
+        # Which batch landed each price file: lets a later batch read one old file cheaply.
+        self._write(stats.select("file_id", F.lit(batch_id).alias("landed_batch")), "files", batch_id)
         caps_parsed = documents.market_caps(caps)
         seqs = replay.delivery_sequence(stats, caps, base_seq)
         steps = replay.steps(state, stats, caps_parsed, seqs, base_seq)
         self._write(steps, "steps", batch_id)
         steps = self._committed_rows("steps", [batch_id]).drop("batch_id")
 
-        # Entries of the files that append: landed now or in an earlier batch.
+        # Entries of the files that append: landed now or, read by partition, in an earlier batch.
         needed = steps.where("appended").select(F.col("w.file_id").alias("file_id")).distinct()
-        landed_before = self._committed_rows("landed", ids)
-        pool = entries if landed_before is None else entries.unionByName(split_landed(landed_before.drop("batch_id"))[0])
+        pool = entries
+        index = self._committed_rows("files", ids)
+        if index is not None:
+            old = [r[0] for r in index.join(needed, "file_id", "left_semi")
+                   .select("landed_batch").distinct().collect()]
+            if old:
+                pool = entries.unionByName(split_landed(self._committed_rows("landed", old).drop("batch_id"))[0])
         parsed = documents.parse_entries(pool.join(needed, "file_id", "left_semi"))
         new = replay.appended_bars(steps, parsed)
-        last_id = last_history_id(self.history if bars_prev is None
-                                  else self.history.select("history_id").unionByName(bars_prev.select("history_id")))
-        numbered = replay.number_appended(new, last_id)
+        numbered = replay.number_appended(new, F.lit(last_id).cast("long"))
         self._write(numbered, "bars", batch_id)
         numbered = self._committed_rows("bars", [batch_id]).drop("batch_id")
 
         final = replay.final_state(state, steps)
         self._write(final.drop("upd"), "state", batch_id)
         self._write(replay.upsert_snapshot(snapshot, final), "snapshot", batch_id)
-        self._write(replay.batch_audit(seqs, steps, numbered), "audit", batch_id)
+        audit = replay.batch_audit(seqs, steps, numbered)
+        self._write(audit, "audit", batch_id)
         self._write(replay.late_drops(steps, parsed_now, self.history), "late", batch_id)
         self._refresh(numbered, bars_prev, batch_id)
-        spark.range(1).select(F.lit(batch_id).alias("committed_batch")).write.mode("overwrite").parquet(
-            f"{self._path('commits')}/batch_id={batch_id}")
+        marks = numbered.agg(F.max("history_id")).first()[0]
+        seq_end = seqs.agg(F.max("seq")).first()[0]
+        spark.createDataFrame(
+            [(batch_id, int(marks if marks is not None else last_id), int(seq_end if seq_end is not None else base_seq))],
+            "committed_batch long, last_history_id long, last_seq long",
+        ).write.mode("overwrite").parquet(f"{self._path('commits')}/batch_id={batch_id}")
 
     def _refresh(self, new: DataFrame, bars_prev: DataFrame | None, batch_id: int) -> None:
         """Recompute derived columns of the companies this batch changed; emit their new signals."""
