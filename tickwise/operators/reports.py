@@ -189,7 +189,7 @@ def position_round_trips(signals: DataFrame) -> DataFrame:
     trips = starts.withColumn("sell", nxt).where(
         (F.col("crossover_signal") == GOLDEN) & F.col("sell").isNotNull())
     buy, sell = F.col("price_close"), F.col("sell.close")
-    ratio = F.when(buy != 0, F.try_divide(sell, buy)).cast("double")
+    ratio = F.when(buy != 0, sell.cast("double") / buy.cast("double"))
     return trips.select(
         "company_id",
         F.row_number().over(by_date()).cast("int").alias("trip_no"),
@@ -259,7 +259,7 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     prev = F.lag(F.struct(F.col("price_date").alias("d"), F.col("price_close").alias("c"))).over(by_date())
     out = bars.select("company_id", "price_date", "price_close", prev.alias("p"))
     pc = F.col("p.c")
-    ret = F.when(pc != 0, F.try_divide(F.col("price_close"), pc) - 1).cast("double")
+    ret = F.when(pc != 0, F.col("price_close").cast("double") / pc.cast("double") - 1)
     return out.select("company_id", "price_date", "price_close", F.col("p.d").alias("prev_date"),
                       pc.alias("prev_close"), ret.alias("day_return"))
 
@@ -309,7 +309,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     running = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     peak = F.max(F.struct(F.col("price_close").alias("close"), F.col("price_date").alias("date"))).over(running)
     out = priced.withColumn("peak", peak).where(F.col("peak.close") > 0)
-    dd = (F.col("price_close") / F.col("peak.close") - 1).cast("double")
+    dd = F.col("price_close").cast("double") / F.col("peak.close").cast("double") - 1
     out = out.withColumn("drawdown", dd)
     worst = F.min_by(F.struct("peak", F.col("price_date").alias("trough_date"),
                               F.col("price_close").alias("trough_close"), "drawdown"),

@@ -113,7 +113,7 @@ def split_fit(bars: DataFrame, splits: DataFrame) -> DataFrame:
         "after": F.last(only_bar, ignorenulls=True).over(down),
     }).where("is_split")
     bc, ac = F.col("before.close"), F.col("after.close")
-    implied = F.when(ac != 0, F.try_divide(bc, ac)).cast("double")
+    implied = F.when(ac != 0, bc.cast("double") / ac.cast("double"))
     return out.select("company_id", F.col("d").alias("split_date"), "ratio",
                       F.col("before.date").alias("before_date"), bc.alias("before_close"),
                       F.col("after.date").alias("after_date"), ac.alias("after_close"),
