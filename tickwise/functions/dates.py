@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickwise.functions.symbols import strip_space
+
 DAY_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # A Monday used as the origin for weekday counting.
@@ -13,7 +15,7 @@ MONDAY = "1970-01-05"
 
 def parse_day_key(day_key: Column) -> Column:
     """A real calendar date written YYYY-MM-DD (after trimming), else NULL."""
-    t = F.trim(day_key)
+    t = strip_space(day_key)
     return F.when(t.rlike(DAY_KEY), t.try_cast("date"))
 
 

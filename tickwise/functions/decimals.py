@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickwise import schemas
+from tickwise.functions.symbols import strip_space
 
 # A decimal number as text: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
@@ -28,11 +29,11 @@ def round_change(c: Column) -> Column:
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
-    """Parse trimmed text as a decimal, rounded half away from zero to ``scale``.
+    """Parse text without surrounding white space as a decimal, rounded half away from zero to ``scale``.
 
     NULL when the text is not a decimal number or does not fit the type.
     """
-    t = F.trim(text)
+    t = strip_space(text)
     dtype = f"decimal({precision},{scale})"
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
 

@@ -20,9 +20,14 @@ PRICE_NAME = r"^stock_data_(.+)\.json$"
 CAP_NAME = r"^stock_data_MC_(.+)\.json$"
 
 
+def strip_space(text: Column) -> Column:
+    """Remove leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def clean_symbol(symbol: Column) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, line breaks); keep case."""
-    return F.regexp_replace(symbol, r"^\s+|\s+$", "")
+    """The stored symbol without surrounding white space; inner text and case kept."""
+    return strip_space(symbol)
 
 
 def file_kind(file_name: Column) -> Column:

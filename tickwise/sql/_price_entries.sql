@@ -6,8 +6,8 @@ WITH j AS (
                      THEN regexp_extract(file_name, '^stock_data_MC_(.+)\.json$', 1) END
              WHEN regexp_matches(file_name, '^stock_data_(.+)\.json$')
                 THEN regexp_extract(file_name, '^stock_data_(.+)\.json$', 1) END AS symbol,
-        CASE WHEN regexp_matches(trim(day_key), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
-             THEN TRY_CAST(trim(day_key) AS DATE) END AS price_date,
+        CASE WHEN regexp_matches(regexp_replace(day_key, '^\s+|\s+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+             THEN TRY_CAST(regexp_replace(day_key, '^\s+|\s+$', '', 'g') AS DATE) END AS price_date,
         CASE WHEN json_valid(entry) AND json_type(entry::JSON) = 'OBJECT' THEN entry::JSON END AS obj
     FROM feed_entries f
 ), k AS (
@@ -22,11 +22,11 @@ WITH j AS (
     FROM k
 ), n AS (
     SELECT *,
-        CASE WHEN regexp_matches(trim(t1), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(t1) AS DECIMAL(18,8)) END AS price_open,
-        CASE WHEN regexp_matches(trim(t2), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(t2) AS DECIMAL(18,8)) END AS price_high,
-        CASE WHEN regexp_matches(trim(t3), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(t3) AS DECIMAL(18,8)) END AS price_low,
-        CASE WHEN regexp_matches(trim(t4), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(t4) AS DECIMAL(18,8)) END AS price_close,
-        CASE WHEN regexp_matches(trim(t5), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(trim(t5) AS DECIMAL(32,2)) END AS volume
+        CASE WHEN regexp_matches(regexp_replace(t1, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(t1, '^\s+|\s+$', '', 'g') AS DECIMAL(18,8)) END AS price_open,
+        CASE WHEN regexp_matches(regexp_replace(t2, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(t2, '^\s+|\s+$', '', 'g') AS DECIMAL(18,8)) END AS price_high,
+        CASE WHEN regexp_matches(regexp_replace(t3, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(t3, '^\s+|\s+$', '', 'g') AS DECIMAL(18,8)) END AS price_low,
+        CASE WHEN regexp_matches(regexp_replace(t4, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(t4, '^\s+|\s+$', '', 'g') AS DECIMAL(18,8)) END AS price_close,
+        CASE WHEN regexp_matches(regexp_replace(t5, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(regexp_replace(t5, '^\s+|\s+$', '', 'g') AS DECIMAL(32,2)) END AS volume
     FROM t
 ), e AS (
     SELECT *,

@@ -13,8 +13,8 @@ WITH c AS (
     SELECT *, CASE WHEN json_type(raw) = 'VARCHAR' THEN raw ->> '$' ELSE raw::VARCHAR END AS txt FROM v
 ), p AS (
     SELECT *, CASE WHEN json_type(raw) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
-                    AND regexp_matches(trim(txt), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
-                   THEN TRY_CAST(trim(txt) AS DECIMAL(32,2)) END AS value
+                    AND regexp_matches(regexp_replace(txt, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
+                   THEN TRY_CAST(regexp_replace(txt, '^\s+|\s+$', '', 'g') AS DECIMAL(32,2)) END AS value
     FROM t
 ), s AS (
     SELECT *, CASE WHEN obj IS NULL THEN 'invalid' WHEN NOT has_key THEN 'missing'
