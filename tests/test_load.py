@@ -154,3 +154,9 @@ def test_a_committed_load_is_not_applied_twice(spark, scratch):
     moved = jobs.Landing(spark, "unused", firms=tables.latest("company"), entries=ld.entries, caps=ld.caps,
                          history=ld.history)
     assert moved.new_bars.count() == 0
+
+
+def test_a_row_landed_twice_is_one_entry(spark):
+    copied = price_file(1, "AAA") + price_file(1, "AAA")[:1]
+    ld = landing(spark, [firm(1, "AAA")], copied, cap_file(2, "AAA"))
+    assert bars(ld) == [(1, dt.date(2024, 1, 2), D("11.0")), (1, dt.date(2024, 1, 3), D("11.5"))]

@@ -90,12 +90,17 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     text = F.col("entry")
     parsed = F.from_json(text, "map<string,string>")
     keys = F.json_object_keys(text)
+    # A row landed twice under the same (file_id, entry_seq) is one entry: copies sit
+    # next to each other in the file's day order, so the per-file window drops them.
+    day = parse_day_key(F.col("day_key"))
+    entries = (entries.withColumn("price_date", day)
+               .withColumn("_copy", F.lag("entry_seq").over(by_file_day()) == F.col("entry_seq"))
+               .where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy"))
     df = entries.withColumns({"_m": parsed, "_k": keys})
     m, k = F.col("_m"), F.col("_k")
     is_object = m.isNotNull() & k.isNotNull()
     cols = {
         "symbol": file_symbol(F.col("file_name")),
-        "price_date": parse_day_key(F.col("day_key")),
         "is_object": is_object,
         "layout": F.when(is_object, k),
         "width": F.when(is_object, F.size(k)),

@@ -9,7 +9,7 @@ WITH j AS (
         CASE WHEN regexp_matches(regexp_replace(day_key, '^\s+|\s+$', '', 'g'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
              THEN TRY_CAST(regexp_replace(day_key, '^\s+|\s+$', '', 'g') AS DATE) END AS price_date,
         CASE WHEN json_valid(entry) AND json_type(entry::JSON) = 'OBJECT' THEN entry::JSON END AS obj
-    FROM feed_entries f
+    FROM (SELECT DISTINCT * FROM feed_entries) f
 ), k AS (
     SELECT *, obj IS NOT NULL AS is_object, json_keys(obj) AS layout, json_extract(obj, '$.*') AS vals FROM j
 ), t AS (
