@@ -1,12 +1,14 @@
 """Where jobs keep what they write: a folder under the session's shared checkpoint dir.
 
 On a cluster ``spark.checkpoint.dir`` names a shared folder every executor and
-the driver can reach; jobs never fall back to a machine-local temporary folder.
+the driver can reach; jobs never fall back to a machine-local temporary folder
+there (only a local-mode session gets a scratch folder of its own).
 """
 
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,11 +16,29 @@ from pyspark.sql import SparkSession
 LAYOUT_VERSION = "v2"
 
 
-def shared_root(spark: SparkSession) -> str:
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). A local-mode
+    session without one, such as a notebook or a test, gets a fresh scratch
+    folder, since there the driver's disk is the only disk.
+    """
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    else:
         raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder shared by the cluster")
-    return base.rstrip("/") + "/tickwise-" + LAYOUT_VERSION
+    return sc.getCheckpointDir()
+
+
+def shared_root(spark: SparkSession) -> str:
+    return checkpoint_dir(spark).rstrip("/") + "/tickwise-" + LAYOUT_VERSION
 
 
 def _slug(text: str) -> str:
@@ -42,4 +62,5 @@ def materialize(df):
     large inputs behind them are scanned and shuffled once; a lost executor
     re-reads the written files instead of recomputing the whole lineage.
     """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
