@@ -568,3 +568,9 @@ def adjusted_daily_returns(spark: SparkSession, root: str) -> DataFrame:
 def max_drawdown_by_company(spark: SparkSession, root: str) -> DataFrame:
     """Deepest peak-to-trough fall of each company's split-adjusted close."""
     return reports.max_drawdown(counted_bars(split_compound(spark, root)))
+
+
+def cap_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every market cap a company has reported across deliveries, with the file that carried it."""
+    ld = Landing(spark, root)
+    return load.cap_history(ld.firms, ld.caps_parsed)

@@ -226,3 +226,11 @@ def corrections_report(firms: DataFrame, documents_all: DataFrame, stored_bars:
             .select("file_id", "company_id", "price_date", F.col("price_close").alias("stored_close"),
                     F.col("sent_price_close").alias("sent_close"), "fields_changed"))
 
+
+
+def cap_history(firms: DataFrame, caps_parsed: DataFrame) -> DataFrame:
+    """Every market-cap file ever landed for each company's cleaned symbol, with its parsed state."""
+    names = firm_symbols(firms).select("company_id", "symbol_clean", cap_file_name(F.col("symbol_clean")).alias("_n"))
+    c = caps_parsed.select("file_id", "delivery_id", "landed_at", "cap_state", "market_cap", F.col("file_name").alias("_n"))
+    return (names.join(c, "_n")
+            .select("company_id", "symbol_clean", "file_id", "delivery_id", "landed_at", "cap_state", "market_cap"))
