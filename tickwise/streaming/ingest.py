@@ -28,6 +28,7 @@ from tickwise import schemas
 from tickwise.operators import documents, replay
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.documents import ENTRY_FIELDS
+from tickwise.functions.dates import parse_day_key
 from tickwise.operators.enrich import enrich_counted
 from tickwise.sources.landing import LANDED, landed_stream, split_landed
 
@@ -106,10 +107,11 @@ class DeliveryStream:
             last_id = self.history.agg(F.max("history_id")).first()[0] or 0
         bars_prev = self._committed_rows("bars", ids)
 
-        parsed_now = documents.parse_entries(entries)
-        stats = documents.file_stats(parsed_now)
-        # Which batch landed each price file: lets a later batch read one old file cheaply.
-        self._write(stats.select("file_id", F.lit(batch_id).alias("landed_batch")), "files", batch_id)
+        # Per-file facts of this batch's price files, parsed once; ``landed_batch``
+        # lets a later batch read one old file from its own partition.
+        stats = documents.file_stats(documents.parse_entries(entries))
+        self._write(stats.withColumn("landed_batch", F.lit(batch_id)), "files", batch_id)
+        stats = self._committed_rows("files", [batch_id]).drop("batch_id")
         caps_parsed = documents.market_caps(caps)
         seqs = replay.delivery_sequence(stats, caps, base_seq)
         steps = replay.steps(state, stats, caps_parsed, seqs, base_seq)
@@ -136,7 +138,8 @@ class DeliveryStream:
         self._write(replay.upsert_snapshot(snapshot, final), "snapshot", batch_id)
         audit = replay.batch_audit(seqs, steps, numbered)
         self._write(audit, "audit", batch_id)
-        self._write(replay.late_drops(steps, parsed_now, self.history), "late", batch_id)
+        days = entries.select("file_id", "day_key", parse_day_key(F.col("day_key")).alias("price_date"))
+        self._write(replay.late_drops(steps, days, self.history), "late", batch_id)
         self._refresh(numbered, bars_prev, batch_id)
         marks = numbered.agg(F.max("history_id")).first()[0]
         seq_end = seqs.agg(F.max("seq")).first()[0]
@@ -155,8 +158,8 @@ class DeliveryStream:
                     .withColumn("streamed", F.lit(False))
                     .unionByName(streamed.withColumn("streamed", F.lit(True)))
                     .join(changed, "company_id", "left_semi"))
-        enriched = counted_enrichment(combined, self.fast, self.slow)
-        self._write(enriched.drop("streamed", "delivery_id"), "enriched", batch_id)
+        self._write(counted_enrichment(combined, self.fast, self.slow), "enriched", batch_id)
+        enriched = self._committed_rows("enriched", [batch_id]).drop("batch_id")
         fresh = new.select("company_id", "price_date", F.lit(True).alias("_new"))
         alerts = (enriched.join(fresh, ["company_id", "price_date"])
                   .where(F.col("crossover_signal").isNotNull())
@@ -231,7 +234,8 @@ class DeliveryStream:
         if versions is None:
             return self._initial_enrichment()
         latest = versions.groupBy("company_id").agg(F.max("batch_id").alias("batch_id"))
-        touched = versions.join(latest, ["company_id", "batch_id"], "left_semi").drop("batch_id")
+        touched = (versions.join(latest, ["company_id", "batch_id"], "left_semi")
+                   .drop("batch_id", "streamed", "delivery_id"))
         untouched = self._initial_enrichment(exclude=latest.select("company_id"))
         return touched.select(*untouched.columns).unionByName(untouched)
 
