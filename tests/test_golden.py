@@ -146,3 +146,14 @@ def test_enrichment_plan_collapses_copies_before_shuffling_and_runs_no_python(sp
     # The company windows run over one shuffle of the collapsed bars.
     company = [line for line in lines if "Exchange hashpartitioning(company_id" in line and "price_date" not in line]
     assert len(company) <= 1
+
+
+def test_views_answer_sql(spark, data_dir):
+    from tickwise import jobs
+    from tickwise.views import register_views
+    root = str(data_dir / "sf0.01")
+    register_views(spark, root)
+    n = spark.sql("SELECT count(*) FROM price_changes_golden WHERE death_date > golden_date").first()[0]
+    assert n == jobs.golden_legs(spark, root).count()
+    row = spark.sql("SELECT count(*) AS n, count(crossover_signal) AS s FROM full_detail").first()
+    assert row["n"] == jobs.crossover_signals(spark, root).count() and row["s"] > 0
