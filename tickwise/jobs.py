@@ -284,10 +284,8 @@ def adjusted_death_legs(spark: SparkSession, root: str) -> DataFrame:
 def split_moved_crosses(spark: SparkSession, root: str) -> DataFrame:
     """Bars whose signal changes once prices are split-adjusted."""
     history = tables.bar_history(spark, root)
-    adjusted = splits.split_compound(history, tables.split_events(spark, root)).select(
-        "history_id", F.col("price_close").alias("adjusted_close"))
-    # Same rows, same keys: the adjusted close is carried beside the raw one.
-    bars = counted_bars(history.join(adjusted, "history_id"))
+    # The adjusted close is carried beside the raw one, so both signals share one pass.
+    bars = counted_bars(splits.with_adjusted_close(history, tables.split_events(spark, root)))
     return splits.moved_crosses(bars, "adjusted_close", FAST, SLOW)
 
 

@@ -60,16 +60,25 @@ def adjust_column(price: Column, splits: Column, day: Column) -> Column:
     return F.aggregate(later, price.cast(schemas.PRICE), lambda acc, s: divide_price(acc, s["ratio"]))
 
 
+def _with_split_arrays(history: DataFrame, splits: DataFrame) -> tuple[DataFrame, Column]:
+    empty = F.array().cast("array<struct<split_date:date,ratio:decimal(18,8)>>")
+    return history.join(split_arrays(splits), "company_id", "left"), F.coalesce(F.col("splits"), empty)
+
+
 def split_compound(history: DataFrame, splits: DataFrame) -> DataFrame:
     """Every stored row with its four prices back-adjusted for all later valid splits."""
-    arrays = split_arrays(splits)
-    empty = F.array().cast("array<struct<split_date:date,ratio:decimal(18,8)>>")
-    joined = history.join(arrays, "company_id", "left")
-    s = F.coalesce(F.col("splits"), empty)
+    joined, s = _with_split_arrays(history, splits)
     out = joined.withColumns({c: adjust_column(F.col(c), s, F.col("price_date")) for c in PRICES})
     return out.select(*history.columns)
 
 
+def with_adjusted_close(history: DataFrame, splits: DataFrame, name: str = "adjusted_close") -> DataFrame:
+    """The stored rows unchanged plus the split-adjusted close, in the same pass."""
+    joined, s = _with_split_arrays(history, splits)
+    return joined.withColumn(name, adjust_column(F.col("price_close"), s, F.col("price_date"))).select(
+        *history.columns, name)
+
+
 def moved_crosses(bars: DataFrame, adjusted_close: str = "adjusted_close", fast: int = 30, slow: int = 60) -> DataFrame:
     """Counted bars whose cross signal differs between raw and adjusted closes (NULL counts)."""
     raw = average_columns(fast, slow, "price_close")
