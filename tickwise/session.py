@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-LAYOUT_VERSION = "v2"
+LAYOUT_VERSION = "v3"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -6,7 +6,9 @@ batches left: per-company marks and winning files, the company snapshot and the
 bars appended so far. The mark is per company, so it is kept as state rather
 than as a global watermark; entries at or before it are dropped and counted.
 
-Every output of batch ``n`` is written to ``<table>/batch_id=n`` with overwrite,
+Every output of batch ``n`` (parsed entries and cap files, per-file facts,
+steps, bars, state, snapshot, audit, late drops, refreshed rows and alerts) is
+written to ``<table>/batch_id=n`` with overwrite,
 and a one-row ``commits/batch_id=n`` is written last. Readers only see committed
 batches, and a re-run of batch ``n`` (after a restart, Spark replays the same
 rows under the same id) reads only the state of batches before ``n`` and
@@ -28,7 +30,6 @@ from tickwise import schemas
 from tickwise.operators import documents, replay
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.documents import ENTRY_FIELDS
-from tickwise.functions.dates import parse_day_key
 from tickwise.operators.enrich import enrich_counted
 from tickwise.sources.landing import LANDED, landed_stream, split_landed
 
@@ -92,9 +93,13 @@ class DeliveryStream:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         spark = self.spark
         ids = self.committed(before=batch_id)
-        self._write(rows, "landed", batch_id)
-        rows = self._committed_rows("landed", [batch_id]).drop("batch_id")
         entries, caps = split_landed(rows)
+        # The batch's documents are parsed once and kept: typed entries with their
+        # validity, and parsed cap files. Nothing is parsed again later.
+        self._write(documents.parse_entries(entries), "parsed", batch_id)
+        self._write(documents.market_caps(caps), "caps", batch_id)
+        parsed_now = self._committed_rows("parsed", [batch_id]).drop("batch_id")
+        caps_parsed = self._committed_rows("caps", [batch_id]).drop("batch_id")
 
         state = self._latest("state", ids)
         if state is None:
@@ -107,28 +112,24 @@ class DeliveryStream:
             last_id = self.history.agg(F.max("history_id")).first()[0] or 0
         bars_prev = self._committed_rows("bars", ids)
 
-        # Per-file facts of this batch's price files, parsed once; ``landed_batch``
-        # lets a later batch read one old file from its own partition.
-        stats = documents.file_stats(documents.parse_entries(entries))
-        self._write(stats.withColumn("landed_batch", F.lit(batch_id)), "files", batch_id)
+        # Per-file facts; ``landed_batch`` lets a later batch read one old file's partition.
+        self._write(documents.file_stats(parsed_now).withColumn("landed_batch", F.lit(batch_id)), "files", batch_id)
         stats = self._committed_rows("files", [batch_id]).drop("batch_id")
-        caps_parsed = documents.market_caps(caps)
-        seqs = replay.delivery_sequence(stats, caps, base_seq)
+        seqs = replay.delivery_sequence(stats, caps_parsed, base_seq)
         steps = replay.steps(state, stats, caps_parsed, seqs, base_seq)
         self._write(steps, "steps", batch_id)
         steps = self._committed_rows("steps", [batch_id]).drop("batch_id")
 
         # Entries of the files that append: landed now or, read by partition, in an earlier batch.
         needed = steps.where("appended").select(F.col("w.file_id").alias("file_id")).distinct()
-        pool = entries
+        pool = parsed_now
         index = self._committed_rows("files", ids)
         if index is not None:
             old = [r[0] for r in index.join(needed, "file_id", "left_semi")
                    .select("landed_batch").distinct().collect()]
             if old:
-                pool = entries.unionByName(split_landed(self._committed_rows("landed", old).drop("batch_id"))[0])
-        parsed = documents.parse_entries(pool.join(needed, "file_id", "left_semi"))
-        new = replay.appended_bars(steps, parsed)
+                pool = pool.unionByName(self._committed_rows("parsed", old).drop("batch_id"))
+        new = replay.appended_bars(steps, pool.join(needed, "file_id", "left_semi"))
         numbered = replay.number_appended(new, F.lit(last_id).cast("long"))
         self._write(numbered, "bars", batch_id)
         numbered = self._committed_rows("bars", [batch_id]).drop("batch_id")
@@ -136,10 +137,8 @@ class DeliveryStream:
         final = replay.final_state(state, steps)
         self._write(final.drop("upd"), "state", batch_id)
         self._write(replay.upsert_snapshot(snapshot, final), "snapshot", batch_id)
-        audit = replay.batch_audit(seqs, steps, numbered)
-        self._write(audit, "audit", batch_id)
-        days = entries.select("file_id", "day_key", parse_day_key(F.col("day_key")).alias("price_date"))
-        self._write(replay.late_drops(steps, days, self.history), "late", batch_id)
+        self._write(replay.batch_audit(seqs, steps, numbered), "audit", batch_id)
+        self._write(replay.late_drops(steps, parsed_now, self.history), "late", batch_id)
         self._refresh(numbered, bars_prev, batch_id)
         marks = numbered.agg(F.max("history_id")).first()[0]
         seq_end = seqs.agg(F.max("seq")).first()[0]
