@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tickwise import schemas
 from tickwise.functions.symbols import cap_file_name, price_file_name
 from tickwise.operators.documents import CAP_USABLE, ENTRY_FIELDS
-from tickwise.operators.load import firm_symbols
+from tickwise.operators.load import firm_symbols, number_new_rows
 
 PRICE_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,file_ok:boolean,last_day:date,last_close:decimal(18,8)>"
 CAP_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,cap_state:string,market_cap:decimal(32,2)>"
@@ -134,7 +134,6 @@ def appended_bars(step_rows: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def number_appended(bars: DataFrame, last_id: Column) -> DataFrame:
     """Surrogate ids after ``last_id``: by delivery order, company, then newest day first."""
-    from tickwise.operators.load import number_new_rows
     return number_new_rows(bars, last_id, order_keys=("seq", "company_id"))
 
 
