@@ -160,3 +160,27 @@ def test_a_row_landed_twice_is_one_entry(spark):
     copied = price_file(1, "AAA") + price_file(1, "AAA")[:1]
     ld = landing(spark, [firm(1, "AAA")], copied, cap_file(2, "AAA"))
     assert bars(ld) == [(1, dt.date(2024, 1, 2), D("11.0")), (1, dt.date(2024, 1, 3), D("11.5"))]
+
+
+def test_a_heavily_copied_row_is_collapsed_before_the_file_shuffle(spark, monkeypatch):
+    from tickwise.operators import documents
+    plain = price_file(1, "AAA")
+    copied = plain + plain[:1] * 500
+    ld = landing(spark, [firm(1, "AAA")], copied, cap_file(2, "AAA"))
+    clean = landing(spark, [firm(1, "AAA")], plain, cap_file(2, "AAA"))
+    assert bars(ld) == bars(clean)
+    parsed = documents.parse_entries(ld.entries)
+    parsed.collect()
+    plan = parsed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines = plan.splitlines()
+    # The bottom-most shuffle has a hash aggregate under it, inside the scan stage.
+    first = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(" in line)
+    assert any("HashAggregate(keys=[" in line and "entry_seq" in line for line in lines[first:])
+    assert any("Exchange hashpartitioning(file_id#" in line for line in lines[:first])
+    # The archived document holds each entry once, whichever way the files are filtered.
+    winners = documents.landed_directory(ld.entries, ld.caps)
+    expected = sorted(map(tuple, documents.raw_payloads(clean.entries, clean.caps, winners).collect()))
+    assert sorted(map(tuple, documents.raw_payloads(ld.entries, ld.caps, winners).collect())) == expected
+    monkeypatch.setattr(documents, "BROADCAST_FILE_IDS", 0)
+    assert sorted(map(tuple, documents.raw_payloads(ld.entries, ld.caps, winners).collect())) == expected
+    assert bars(landing(spark, [firm(1, "AAA")], copied, cap_file(2, "AAA"))) == bars(clean)

@@ -12,7 +12,10 @@ half away from zero to 8 places (prices) or 2 (volume) and must fit the type.
 Per-file checks (NULL-day rows, bad entries, repeated days, differing layouts)
 are window aggregates partitioned by ``file_id``. A file is bounded by the
 calendar, and re-deliveries of one symbol are distinct files, so a heavily
-re-sent symbol spreads over many tasks instead of piling into one.
+re-sent symbol spreads over many tasks instead of piling into one. A feed row
+landed more than once is one entry; its copies are combined inside the scan
+tasks before any shuffle (``distinct_entries``), so a massively repeated row
+never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -29,6 +32,11 @@ ENTRY_FIELDS = ["price_open", "price_high", "price_low", "price_close", "volume"
 ENTRY_WIDTH = len(ENTRY_FIELDS)
 SERIES_KEY = "Time Series (Daily)"
 
+# Largest list of file ids a semi join ships to every task; beyond it the join
+# shuffles on file_id instead (a file id is 8 bytes, so this is about 8 MB).
+BROADCAST_FILE_IDS = 1_000_000
+
+
 def by_file():
     return Window.partitionBy("file_id")
 
@@ -73,6 +81,28 @@ def landed_directory(entries: DataFrame, caps: DataFrame) -> DataFrame:
 
 # -- price entries ----------------------------------------------------------------
 
+def distinct_entries(entries: DataFrame) -> DataFrame:
+    """Feed rows with copies collapsed: rows sharing (file_id, entry_seq) are copies.
+
+    Spark runs this as a hash aggregate in every scan task followed by a final
+    one, so copies collapse before the shuffle however many there are.
+    """
+    return entries.distinct()
+
+
+def entries_of_files(entries: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """The feed rows of the files listed in ``file_ids`` (a ``file_id`` column).
+
+    The list is counted first. Up to ``BROADCAST_FILE_IDS`` ids it is broadcast
+    and the filter runs inside the scan tasks; a longer list is joined after
+    copies are collapsed, so the file_id shuffle never carries a hot copy group.
+    """
+    ids = file_ids.select("file_id").distinct()
+    if ids.count() <= BROADCAST_FILE_IDS:
+        return entries.join(F.broadcast(ids), "file_id", "left_semi")
+    return distinct_entries(entries).join(ids, "file_id", "left_semi")
+
+
 def _value_text(parsed: Column, keys: Column, position: int) -> Column:
     return F.try_element_at(parsed, F.try_element_at(keys, F.lit(position)))
 
@@ -90,10 +120,9 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     text = F.col("entry")
     parsed = F.from_json(text, "map<string,string>")
     keys = F.json_object_keys(text)
-    # A row landed twice under the same (file_id, entry_seq) is one entry: copies sit
-    # next to each other in the file's day order, so the per-file window drops them.
-    day = parse_day_key(F.col("day_key"))
-    entries = (entries.withColumn("price_date", day)
+    # Copies are collapsed before the file shuffle; a copy that differs only in
+    # landing details still sits next to its twin in day order and is dropped here.
+    entries = (distinct_entries(entries).withColumn("price_date", parse_day_key(F.col("day_key")))
                .withColumn("_copy", F.lag("entry_seq").over(by_file_day()) == F.col("entry_seq"))
                .where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy"))
     df = entries.withColumns({"_m": parsed, "_k": keys})
@@ -256,7 +285,7 @@ def raw_payloads(entries: DataFrame, caps: DataFrame, winners: DataFrame) -> Dat
     calendar.
     """
     win = winners.select("file_id", "kind", "symbol", "landed_at")
-    rows = entries.join(win.where(F.col("kind") == "price").select("file_id"), "file_id", "left_semi")
+    rows = distinct_entries(entries_of_files(entries, win.where(F.col("kind") == "price")))
     item = F.when(F.col("day_key").isNotNull(),
                   F.concat(_json_string(F.col("day_key")), F.lit(": "), F.col("entry")))
     per_file = rows.groupBy("file_id").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions.symbols import cap_file_name, clean_symbol, price_file_name
-from tickwise.operators.documents import CAP_USABLE, ENTRY_FIELDS, parse_entries
+from tickwise.operators.documents import CAP_USABLE, ENTRY_FIELDS, entries_of_files, parse_entries
 
 NEW_BAR_COLUMNS = ["company_id", "price_date", *ENTRY_FIELDS]
 APPENDED_COLUMNS = ["history_id", *NEW_BAR_COLUMNS]
@@ -45,7 +45,7 @@ def file_symbol_match(firms: DataFrame, winners: DataFrame) -> DataFrame:
 def winning_entries(entries: DataFrame, matches: DataFrame) -> DataFrame:
     """Parsed entries of the price files some firm currently reads (whole files only)."""
     wanted = matches.where(F.col("price_file_id").isNotNull()).select(F.col("price_file_id").alias("file_id"))
-    return parse_entries(entries.join(wanted.distinct(), "file_id", "left_semi"))
+    return parse_entries(entries_of_files(entries, wanted))
 
 
 def new_bars(matches: DataFrame, parsed: DataFrame) -> DataFrame:
