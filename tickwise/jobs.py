@@ -347,7 +347,7 @@ def _replay(spark: SparkSession, root: str):
     state = replay.initial_state(ld.firms)
     steps = session.materialize(replay.steps(state, stats, ld.caps_parsed, seqs))
     needed = steps.where("appended").select(F.col("w.file_id").alias("file_id")).distinct()
-    parsed = documents.parse_entries(ld.entries.join(needed, "file_id", "left_semi"))
+    parsed = documents.parse_entries(documents.entries_of_files(ld.entries, needed))
     appended = session.materialize(replay.appended_bars(steps, parsed))
     bars = replay.number_appended(appended, load.last_history_id(ld.history))
     return ld, seqs, steps, bars
@@ -496,6 +496,16 @@ def max_drawdown_by_company(spark: SparkSession, root: str) -> DataFrame:
     return reports.max_drawdown(counted_bars(split_compound(spark, root)))
 
 
+def adjusted_open_crosses(spark: SparkSession, root: str) -> DataFrame:
+    """Crosses still open when closes are split-adjusted: each company's current position."""
+    return reports.open_crosses(legs.with_next_crosses(_adjusted_signals(spark, root)))
+
+
+def leg_calendar_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Golden-leg counts and returns by the calendar month of the golden cross."""
+    return reports.leg_calendar_returns(golden_legs(spark, root))
+
+
 def cap_history(spark: SparkSession, root: str) -> DataFrame:
     """Every market cap a company has reported across deliveries, with the file that carried it."""
     ld = Landing(spark, root)

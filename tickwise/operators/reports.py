@@ -122,6 +122,24 @@ def leg_summary_by_company(legs: DataFrame) -> DataFrame:
                  F.max("golden_date").alias("last_golden")))
 
 
+def leg_calendar_returns(legs: DataFrame) -> DataFrame:
+    """Golden-leg results by the calendar month (1-12) of the golden cross, a seasonality view.
+
+    Twelve groups at most: each task pre-aggregates its legs, so a month holding
+    most legs costs one partial row per task in the shuffle.
+    """
+    p = F.col("percent_change")
+    return (legs.groupBy(F.month("golden_date").alias("golden_month"))
+            .agg(F.count(F.lit(1)).alias("legs"),
+                 F.count(p).alias("priced_legs"),
+                 F.count(F.when(F.col("price_change") > 0, 1)).alias("wins"),
+                 F.count(F.when(F.col("price_change") < 0, 1)).alias("losses"),
+                 mean_as_double(p).alias("avg_percent"),
+                 F.max(p).alias("best_percent"),
+                 F.min(p).alias("worst_percent"),
+                 F.countDistinct("company_id").alias("companies")))
+
+
 def leg_return_quantiles(legs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of golden-leg returns per year.
 
