@@ -157,3 +157,16 @@ def test_views_answer_sql(spark, data_dir):
     assert n == jobs.golden_legs(spark, root).count()
     row = spark.sql("SELECT count(*) AS n, count(crossover_signal) AS s FROM full_detail").first()
     assert row["n"] == jobs.crossover_signals(spark, root).count() and row["s"] > 0
+
+
+def test_leg_scan_reads_only_the_columns_it_uses(spark, data_dir):
+    from tickwise import jobs
+    df = jobs.golden_legs(spark, str(data_dir / "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas_read = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert schemas_read
+    for line in schemas_read:
+        for unused in ("price_open", "price_high", "price_low", "volume"):
+            assert unused not in line
+    assert "SortAggregate" not in plan

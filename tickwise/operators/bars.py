@@ -30,10 +30,17 @@ def counted_bars(history: DataFrame, priority=None) -> DataFrame:
     """The counted bars of a history, one per (company_id, price_date).
 
     ``priority`` orders the candidates of one day (default: history_id); the
-    greatest wins. The pick is a map-side-combinable ``max_by``.
+    greatest wins. The pick is a map-side-combinable ``max_by``; with the
+    default priority the history must carry ``history_id``.
     """
-    order = F.col("history_id") if priority is None else priority
     rest = [c for c in history.columns if c not in ("company_id", "price_date")]
-    best = F.max_by(F.struct(*rest), order)
+    if priority is None:
+        # history_id never repeats, so one pick per column still takes every value
+        # from the same row; separate picks let the optimizer drop the columns a
+        # query never reads (down to the scan) and keep the aggregate hash-based.
+        picks = [F.max("history_id").alias(c) if c == "history_id" else F.max_by(c, "history_id").alias(c)
+                 for c in rest]
+        return history.groupBy("company_id", "price_date").agg(*picks).select("company_id", "price_date", *rest)
+    best = F.max_by(F.struct(*rest), priority)
     return (history.groupBy("company_id", "price_date").agg(best.alias("_bar"))
             .select("company_id", "price_date", *[F.col("_bar")[c].alias(c) for c in rest]))
