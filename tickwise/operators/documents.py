@@ -204,8 +204,10 @@ def delivery_profile(parsed: DataFrame) -> DataFrame:
 def layouts(parsed: DataFrame) -> DataFrame:
     """Per price file with more than one entry layout: counts and the main layout."""
     objects = parsed.where(F.col("day_key").isNotNull() & F.col("is_object"))
-    per_layout = (objects.groupBy("file_id", "layout")
-                  .agg(F.count(F.lit(1)).alias("n"), F.max("file_name").alias("file_name"))
+    # A file_id has one name, so grouping by it too keeps this first pass over
+    # every entry a hash aggregate on the file_id partitioning already in place.
+    per_layout = (objects.groupBy("file_id", "file_name", "layout")
+                  .agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("text", F.array_join("layout", "|")))
     main = F.min_by(F.struct("text", "n"), F.struct(-F.col("n"), F.col("text")))
     return (per_layout.groupBy("file_id")
