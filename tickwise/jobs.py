@@ -501,6 +501,11 @@ def adjusted_open_crosses(spark: SparkSession, root: str) -> DataFrame:
     return reports.open_crosses(legs.with_next_crosses(_adjusted_signals(spark, root)))
 
 
+def death_leg_summary_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Per company: how often selling at a death cross and buying back at the next golden cross won."""
+    return reports.leg_summary_by_company(death_legs(spark, root), start="death")
+
+
 def leg_calendar_returns(spark: SparkSession, root: str) -> DataFrame:
     """Golden-leg counts and returns by the calendar month of the golden cross."""
     return reports.leg_calendar_returns(golden_legs(spark, root))

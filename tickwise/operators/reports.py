@@ -108,8 +108,14 @@ def cross_counts_by_company(signals: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("price_close").isNull(), 1)).alias("null_closes")))
 
 
-def leg_summary_by_company(legs: DataFrame) -> DataFrame:
+def leg_summary_by_company(legs: DataFrame, start: str = "golden") -> DataFrame:
+    """Per company: legs, wins, losses and returns of the legs opened at ``start`` crosses.
+
+    Both leg kinds measure death minus golden, so a positive change is a win for
+    either: bought low and sold high, or sold high and bought back low.
+    """
     p = F.col("percent_change")
+    opened = F.col(f"{start}_date")
     return (legs.groupBy("company_id")
             .agg(F.count(F.lit(1)).alias("legs"),
                  F.count(p).alias("priced_legs"),
@@ -118,8 +124,8 @@ def leg_summary_by_company(legs: DataFrame) -> DataFrame:
                  mean_as_double(p).alias("avg_percent"),
                  F.max(p).alias("best_percent"),
                  F.min(p).alias("worst_percent"),
-                 F.min("golden_date").alias("first_golden"),
-                 F.max("golden_date").alias("last_golden")))
+                 F.min(opened).alias(f"first_{start}"),
+                 F.max(opened).alias(f"last_{start}")))
 
 
 def leg_calendar_returns(legs: DataFrame) -> DataFrame:
