@@ -184,3 +184,17 @@ def test_a_heavily_copied_row_is_collapsed_before_the_file_shuffle(spark, monkey
     monkeypatch.setattr(documents, "BROADCAST_FILE_IDS", 0)
     assert sorted(map(tuple, documents.raw_payloads(ld.entries, ld.caps, winners).collect())) == expected
     assert bars(landing(spark, [firm(1, "AAA")], copied, cap_file(2, "AAA"))) == bars(clean)
+
+
+def test_both_ways_of_filtering_the_feed_give_the_same_load(spark, data_dir, monkeypatch):
+    from helpers import rows
+    from tickwise.operators import documents
+    root = str(data_dir / "sf0.001")
+
+    def results():
+        return rows(jobs.new_bars(spark, root).collect()), rows(jobs.delivery_replay(spark, root).collect())
+
+    broadcast = results()
+    monkeypatch.setattr(documents, "BROADCAST_FILE_IDS", 0)
+    assert results() == broadcast
+    assert broadcast[0] and broadcast[1]
