@@ -8,6 +8,8 @@ import os
 import re
 from array import array
 
+import numpy as np
+
 #: White space in runs, where a word boundary may not be a token boundary.
 _UNSPLIT = re.compile(r"\s\s")
 
@@ -21,7 +23,7 @@ class TokenIds:
     space, special tokens) and other kinds of tokenizer are encoded whole.
     """
 
-    def __init__(self, path: str, memo: int = 500_000):
+    def __init__(self, path: str, memo: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -38,12 +40,31 @@ class TokenIds:
         )
         self.unsplit = ["\0", *(x["content"] for x in made.get("added_tokens", []))]
         self.tokenizer = Tokenizer.from_file(path)
+        self.line_break = ids[0] if len(ids := self.tokenizer.encode("\n", add_special_tokens=False).ids) == 1 else None
         self.limit = memo
         self.memo: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Adds words to the memo. A stop or comma after a letter is a token of its own, so the word before it is learned."""
+        stopped = {w: w[:-1] for w in words if len(w) > 2 and w[-1] in ".," and w[-2].isalpha()}
+        needed = {w for w in words if w not in stopped} | {w for w in stopped.values() if w not in self.memo} | {".", ","}
+        # Most words go through the library as lines of one text: a line break is a token of its own as well.
+        lines = [w for w in needed if (bare := w.removeprefix(" ")) and bare == bare.strip()]
+        ids = np.frombuffer(self._library(["\n".join([*lines, ""])])[0], dtype="<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
+        if self.line_break is None or len(ends) != len(lines):
+            lines = ends = []
+        start = 0
+        for word, end in zip(lines, ends, strict=True):
+            self.memo[word] = data[start:end]
+            start = end + 4
+        rest = [*needed.difference(lines)]
+        self.memo.update(zip(rest, self._library(rest), strict=True))
+        self.memo.update({w: self.memo[before] + self.memo[w[-1]] for w, before in stopped.items()})
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         parts: list[list[str]] = []
@@ -58,7 +79,7 @@ class TokenIds:
         if len(self.memo) + len(new) > self.limit:
             self.memo = {}
             new = list(set().union(*parts))
-        self.memo.update(zip(new, self._library(new), strict=True))
+        self._learn(new)
         out = [b"".join(map(self.memo.__getitem__, words)) for words in parts]
         for k, ids in zip(whole, self._library([texts[k] for k in whole]), strict=True):
             out[k] = ids
