@@ -140,7 +140,7 @@ def test_enrichment_plan_collapses_copies_before_shuffling_and_runs_no_python(sp
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     lines = plan.splitlines()
     # Copies of a day are combined map-side: a partial max_by sits under the first shuffle.
-    day_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(company_id" in line
+    day_exchange = min(i for i, line in enumerate(lines) if "Exchange hashpartitioning(company_id" in line
                        and "price_date" in line)
     assert any("partial_max_by" in line for line in lines[day_exchange:])
     # The company windows run over one shuffle of the collapsed bars.

@@ -26,6 +26,7 @@ def main(argv=None) -> None:
     parser.add_argument("tables", nargs="?", help="folder holding the <table>.parquet inputs")
     parser.add_argument("out", nargs="?", help="output folder (Parquet, replaced)")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
+    parser.add_argument("--keep", metavar="FOLDER", help="folder for tables that loads and the stream continue from in the next run")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
@@ -33,6 +34,8 @@ def main(argv=None) -> None:
     if args.job not in job_names() or not args.tables or not args.out:
         parser.error("give a job name from --list, a tables folder and an output folder")
     spark = SparkSession.builder.appName(f"tickwise-{args.job}").getOrCreate()
+    if args.keep:
+        spark.conf.set("spark.tickwise.tables.dir", args.keep)
     getattr(jobs, args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 
 

@@ -24,8 +24,8 @@ def round_price(c: Column) -> Column:
 
 
 def round_change(c: Column) -> Column:
-    """Round half away from zero to 2 places as decimal(18,2)."""
-    return F.round(c, 2).cast(schemas.CHANGE)
+    """Round half away from zero to 2 places as decimal(18,2); NULL when it does not fit."""
+    return F.round(c, 2).try_cast(schemas.CHANGE)
 
 
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:

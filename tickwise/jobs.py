@@ -93,6 +93,11 @@ def leg_summary_by_company(spark: SparkSession, root: str) -> DataFrame:
     return reports.leg_summary_by_company(golden_legs(spark, root))
 
 
+def leg_summary_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Market regimes: golden and death legs, wins and mean returns per calendar year."""
+    return reports.leg_summary_by_year(golden_legs(spark, root), death_legs(spark, root))
+
+
 def leg_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate percentiles of golden-leg returns per year."""
     return reports.leg_return_quantiles(golden_legs(spark, root))
@@ -180,7 +185,7 @@ def file_symbol_match(spark: SparkSession, root: str) -> DataFrame:
 def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
     """Parsed price entries of the companies' own symbols only."""
     ld = Landing(spark, root)
-    return load.symbol_universe(ld.firms, documents.price_documents(ld.parsed_all))
+    return load.symbol_universe(ld.firms, documents.price_files(ld.entries), documents.price_documents(ld.parsed_all))
 
 
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +247,7 @@ def dropped_late_rows(spark: SparkSession, root: str) -> DataFrame:
 def corrections_report(spark: SparkSession, root: str) -> DataFrame:
     """Re-sent entries whose values differ from the stored bar of that day."""
     ld = Landing(spark, root)
-    return load.corrections_report(ld.firms, ld.parsed_all, counted_bars(ld.history))
+    return load.corrections_report(ld.firms, documents.price_files(ld.entries), ld.parsed_all, counted_bars(ld.history))
 
 
 # -- stock splits -------------------------------------------------------------------
@@ -362,7 +367,8 @@ def delivery_replay(spark: SparkSession, root: str) -> DataFrame:
 def _stream(spark: SparkSession, root: str) -> DeliveryStream:
     stream = DeliveryStream(spark, tables.firms(spark, root), tables.bar_history(spark, root),
                             session.job_dir(spark, "ingest-stream", root))
-    stream.run(root, root, price_glob="feed_entries.parquet", cap_glob="cap_files.parquet")
+    # As patterns the names match a table stored as one file as well as a folder of part files.
+    stream.run(f"{root}/feed_entries.parque[t]", f"{root}/cap_files.parque[t]")
     return stream
 
 
@@ -398,16 +404,22 @@ def stream_load_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- loads, refreshes and jobs that maintain tables -----------------------------------
-# Each run writes under a fresh folder of the session's shared checkpoint dir and
-# returns what it wrote.
+# Each run writes under a fresh folder of the session's shared checkpoint dir, loads
+# in the lasting tables folder if one is set, and returns what it wrote.
 
 def _tables(spark: SparkSession, job: str) -> BatchTables:
     return BatchTables(spark, session.run_dir(spark, job))
 
 
+def _loaded_tables(spark: SparkSession, job: str) -> BatchTables:
+    """Where loads keep their tables: in the session's lasting folder if it names one, so that each continues from the last."""
+    lasting = session.tables_dir(spark)
+    return BatchTables(spark, f"{lasting}/loads") if lasting else _tables(spark, job)
+
+
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """The all-or-nothing daily load; the appended rows, or none when the load is rejected."""
-    wh = _tables(spark, "daily-load")
+    wh = _loaded_tables(spark, "daily-load")
     ld = Landing(spark, root)
     try:
         return daily_load_plan.run_daily_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
@@ -417,14 +429,14 @@ def daily_load(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
     """The per-company load: good companies' bars appended, bad ones quarantined."""
-    wh = _tables(spark, "quarantine-load")
+    wh = _loaded_tables(spark, "quarantine-load")
     ld = Landing(spark, root)
     return daily_load_plan.run_quarantine_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run: load, indicators, golden and death legs, as one enriched history."""
-    wh = _tables(spark, "full-refresh")
+    wh = _loaded_tables(spark, "full-refresh")
     ld = Landing(spark, root)
     out = refresh.full_refresh(ld, ld.history, wh, tables.split_events(spark, root), adjust_splits=False,
                                fast=FAST, slow=SLOW)

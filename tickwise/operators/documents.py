@@ -49,9 +49,11 @@ def by_file_day():
 
 def price_files(entries: DataFrame) -> DataFrame:
     """One row per landed price file (file_id, file_name, delivery_id, landed_at)."""
-    return entries.groupBy("file_id").agg(F.max("file_name").alias("file_name"),
-                                          F.max("delivery_id").alias("delivery_id"),
-                                          F.max("landed_at").alias("landed_at"))
+    # All rows of a file agree on these, so the pass over the feed is a hash aggregate.
+    files = entries.select("file_id", "file_name", "delivery_id", "landed_at").distinct()
+    return files.groupBy("file_id").agg(F.max("file_name").alias("file_name"),
+                                        F.max("delivery_id").alias("delivery_id"),
+                                        F.max("landed_at").alias("landed_at"))
 
 
 def landed_files(entries: DataFrame, caps: DataFrame) -> DataFrame:
@@ -103,8 +105,36 @@ def entries_of_files(entries: DataFrame, file_ids: DataFrame) -> DataFrame:
     return distinct_entries(entries).join(ids, "file_id", "left_semi")
 
 
-def _value_text(parsed: Column, keys: Column, position: int) -> Column:
-    return F.try_element_at(parsed, F.try_element_at(keys, F.lit(position)))
+_TEXT = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# A member of an object without nested values: its name, then a text or a bare value.
+_MEMBER = rf'({_TEXT})\s*:\s*({_TEXT}|[^\s",{{}}\[\]]+)'
+_PLAIN_MEMBER = _MEMBER.replace(f"({_TEXT})", f"(?:{_TEXT})", 1).replace(f"({_TEXT}|", f"(?:{_TEXT}|")
+_FLAT = rf"^\s*\{{\s*(?:{_PLAIN_MEMBER}(?:\s*,\s*{_PLAIN_MEMBER})*)?\s*\}}\s*$"
+
+
+def _unquoted(token: Column) -> Column:
+    """The text of a JSON token: NULL for null, digits as written for a number."""
+    escaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
+    return (F.when(token == "null", F.lit(None)).when(~token.startswith('"'), token)
+            .when(token.contains("\\"), escaped).otherwise(F.regexp_replace(token, '^"|"$', "")))
+
+
+def object_members(text: Column) -> tuple[Column, Column, Column]:
+    """Whether ``text`` is one JSON object and nothing else, its member names, and its values' texts, in order.
+
+    Values are taken from the text itself, so repeated names and long numbers stay
+    as they were sent. In an object with nested values, which no document here should
+    have, they come from the parser.
+    """
+    # As an array's only element, an object can't be followed by other text.
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    is_object = F.coalesce((F.size(alone) == 1) & alone[0].isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+    flat = text.rlike(_FLAT)
+    parsed, keys = F.from_json(text, "map<string,string>"), F.json_object_keys(text)
+    names = F.when(flat, F.transform(F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(1)), _unquoted)).otherwise(keys)
+    values = F.when(flat, F.transform(F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(2)), _unquoted)).otherwise(
+        F.transform(keys, lambda k: F.try_element_at(parsed, k)))
+    return is_object, F.when(is_object, names), F.when(is_object, values)
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -117,31 +147,25 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     reader keeps) and the per-file ``file_ok``. Rows with a NULL day_key are kept so the file
     checks can see them.
     """
-    text = F.col("entry")
-    parsed = F.from_json(text, "map<string,string>")
-    keys = F.json_object_keys(text)
+    found, names, values = object_members(F.col("entry"))
     # Copies are collapsed before the file shuffle; a copy that differs only in
     # landing details still sits next to its twin in day order and is dropped here.
     entries = (distinct_entries(entries).withColumn("price_date", parse_day_key(F.col("day_key")))
                .withColumn("_copy", F.lag("entry_seq").over(by_file_day()) == F.col("entry_seq"))
                .where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy"))
-    df = entries.withColumns({"_m": parsed, "_k": keys})
-    m, k = F.col("_m"), F.col("_k")
-    is_object = m.isNotNull() & k.isNotNull()
+    df = entries.withColumns({"is_object": found, "layout": names, "_values": values})
     cols = {
         "symbol": file_symbol(F.col("file_name")),
-        "is_object": is_object,
-        "layout": F.when(is_object, k),
-        "width": F.when(is_object, F.size(k)),
+        "width": F.when(F.col("is_object"), F.size("layout")),
     }
     bad = []
     for i, name in enumerate(ENTRY_FIELDS, start=1):
-        raw = F.when(is_object, _value_text(m, k, i))
+        raw = F.try_element_at("_values", F.lit(i))
         precision, scale = (32, 2) if name == "volume" else (18, 8)
         value = parse_decimal(raw, precision, scale)
         cols[name] = value
         bad.append(F.when(raw.isNotNull() & value.isNull(), 1).otherwise(0))
-    df = df.withColumns(cols).withColumn("bad_values", sum(bad[1:], bad[0])).drop("_m", "_k")
+    df = df.withColumns(cols).withColumn("bad_values", sum(bad[1:], bad[0])).drop("_values")
     entry_ok = (F.col("price_date").isNotNull() & F.col("is_object") & (F.col("width") == ENTRY_WIDTH)
                 & (F.col("bad_values") == 0))
     df = df.withColumn("entry_ok", F.coalesce(entry_ok, F.lit(False)))
@@ -225,13 +249,12 @@ def market_caps(caps: DataFrame) -> DataFrame:
 
     A top-level key list tells a missing ``market_cap`` key from a JSON null.
     """
-    body = F.col("body")
-    m = F.from_json(body, "map<string,string>")
-    keys = F.json_object_keys(body)
-    df = caps.withColumns({"_m": m, "_k": keys})
-    is_object = F.col("_m").isNotNull() & F.col("_k").isNotNull()
-    has_key = F.array_contains(F.col("_k"), "market_cap")
-    raw = F.try_element_at(F.col("_m"), F.lit("market_cap"))
+    found, names, values = object_members(F.col("body"))
+    df = caps.withColumns({"_object": found, "_names": names, "_values": values})
+    is_object = F.col("_object")
+    has_key = F.array_contains("_names", "market_cap")
+    last = F.size("_names") + 1 - F.array_position(F.reverse("_names"), "market_cap")  # a JSON reader keeps the last of a name
+    raw = F.when(has_key, F.try_element_at("_values", last.cast("int")))
     value = parse_decimal(raw, 32, 2)
     state = (F.when(~is_object, "invalid").when(~has_key, "missing").when(raw.isNull(), "null")
              .when(value.isNotNull(), "value").otherwise("invalid"))

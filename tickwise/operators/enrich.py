@@ -5,9 +5,9 @@ split or a correction has moved never leaves a stale leg behind. A repeated
 (company_id, price_date) row that does not count keeps its stored columns and
 gets NULL in all derived ones.
 
-Derived values come from the counted bars (copies collapsed before the company
-shuffle) and are joined back to every stored row on its surrogate key, which is
-unique, so no hot company or copied day can skew the join.
+The counted bars (copies collapsed before the company shuffle) carry all stored
+columns and become rows of the result as they are. Only the rows that repeat a
+day are looked up again, through the list of such days.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ DERIVED = [f.name for f in schemas.DERIVED_FIELDS]
 
 
 def _when(cond: Column, value: Column, dtype) -> Column:
-    return F.when(cond, value).cast(dtype)
+    return F.when(cond, value).try_cast(dtype)  # one absurd price gives a NULL instead of stopping the run
 
 
 def derived_columns() -> dict[str, Column]:
@@ -63,6 +63,11 @@ def enrich_counted(bars: DataFrame, fast: int = 30, slow: int = 60) -> DataFrame
 def enrich_history(history: DataFrame, fast: int = 30, slow: int = 60) -> DataFrame:
     """One row per history row, stored columns unchanged, derived columns recomputed."""
     stored = history.select(*STORED)
-    keys = ["history_id", "company_id", "price_date"]
-    derived = enrich_counted(counted_bars(stored), fast, slow).select(*keys, *DERIVED)
-    return stored.join(derived, keys, "left").select(*STORED, *DERIVED)
+    counted = enrich_counted(counted_bars(stored), fast, slow).select(*STORED, *DERIVED)
+    # Rows that repeat a day without counting are found through the few days that repeat.
+    repeated = (stored.groupBy("company_id", "price_date").agg(F.max("history_id").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select(F.col("company_id").alias("_c"), F.col("price_date").alias("_d"), "_kept"))
+    same_day = F.col("company_id").eqNullSafe(F.col("_c")) & F.col("price_date").eqNullSafe(F.col("_d"))
+    others = (stored.join(repeated, same_day & (F.col("history_id") != F.col("_kept")))
+              .select(*STORED, *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.DERIVED_FIELDS]))
+    return counted.unionByName(others)

@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise import schemas
+from tickwise import schemas, session
 from tickwise.functions.symbols import cap_file_name, clean_symbol, price_file_name
-from tickwise.operators.documents import CAP_USABLE, ENTRY_FIELDS, entries_of_files, parse_entries
+from tickwise.operators.documents import CAP_USABLE, ENTRY_FIELDS, by_file_day, entries_of_files, parse_entries
 
 NEW_BAR_COLUMNS = ["company_id", "price_date", *ENTRY_FIELDS]
 APPENDED_COLUMNS = ["history_id", *NEW_BAR_COLUMNS]
@@ -58,18 +58,30 @@ def new_bars(matches: DataFrame, parsed: DataFrame) -> DataFrame:
             .select(*NEW_BAR_COLUMNS))
 
 
+def sums_before(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over all rows with smaller ``keys``, which are unique.
+
+    Rows are dealt into ranges of keys; each range is summed by itself, and only one
+    row for each range meets in a single task.
+    """
+    ranges = session.materialize(rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
+    upto = lambda window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = (ranges.groupBy("_range").agg(F.sum(value).alias(value))
+              .select("_range", upto(Window.orderBy("_range")).alias("_before")))
+    return (ranges.join(before, "_range")
+            .withColumn(name, F.col("_before") + upto(Window.partitionBy("_range").orderBy(*keys))).drop("_range", "_before"))
+
+
 def number_new_rows(bars: DataFrame, last_id, order_keys=("company_id",)) -> DataFrame:
     """Give new rows surrogate ids ``last_id + n``.
 
     ``n`` numbers rows by ``order_keys`` ascending, then price_date descending.
-    Rows are numbered within each group, and each group's offset comes from a
-    running sum over one count row per group, so no global window ever sees the
-    bars themselves.
+    Rows are numbered within each group, and each group's offset comes from
+    ``sums_before``, so no window ever sees all groups.
     """
     keys = list(order_keys)
     counts = bars.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0))).drop("_n")
+    offsets = sums_before(counts, keys, "_n", "_offset").drop("_n")
     within = Window.partitionBy(*keys).orderBy(F.col("price_date").desc())
     return (bars.join(offsets, keys)
             .withColumn("history_id", (F.lit(last_id) + F.col("_offset") + F.row_number().over(within)).cast("long"))
@@ -157,10 +169,18 @@ def unknown_symbol_files(firms: DataFrame, winners: DataFrame) -> DataFrame:
             .select("file_name", "kind", "symbol", "file_id"))
 
 
-def symbol_universe(firms: DataFrame, documents: DataFrame) -> DataFrame:
-    """Parsed price entries restricted to the cleaned symbols of the company table."""
-    universe = firm_symbols(firms).select(F.col("symbol_clean").alias("symbol")).distinct()
-    return (documents.join(universe, "symbol", "left_semi")
+def files_of_firms(firms: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_id`` and ``company_id`` for each landed price file of a firm's cleaned symbol."""
+    named = firms.select("company_id", price_file_name(clean_symbol(F.col("symbol"))).alias("file_name"))
+    return files.select("file_id", "file_name").join(named, "file_name").select("file_id", "company_id")
+
+
+def symbol_universe(firms: DataFrame, files: DataFrame, documents: DataFrame) -> DataFrame:
+    """Parsed price entries restricted to the cleaned symbols of the company table.
+
+    Files are matched first, so entries stay where their ``file_id`` has put them.
+    """
+    return (documents.join(files_of_firms(firms, files), "file_id", "left_semi")
             .select("file_id", "entry_seq", "symbol", "price_date", "price_close", "entry_ok", "file_ok"))
 
 
@@ -208,19 +228,20 @@ def dropped_late_rows(matches: DataFrame, parsed: DataFrame, history: DataFrame)
             .select("company_id", "price_date", F.col("price_file_id").alias("file_id"), "price_close"))
 
 
-def corrections_report(firms: DataFrame, documents_all: DataFrame, stored_bars: DataFrame) -> DataFrame:
+def corrections_report(firms: DataFrame, files: DataFrame, documents_all: DataFrame, stored_bars: DataFrame) -> DataFrame:
     """Re-sent entries whose values differ from the counted stored bar of the same day.
 
-    Every landed version is compared, so a heavily re-sent symbol yields one row
-    per (company, day) per version on one side of a join keyed by company and
-    day; the stored side has one row per key.
+    Every landed version is compared, by its last valid entry of a day. Files are
+    matched to firms first; entries then join on ``file_id``, by which they are
+    already partitioned, and meet the stored bars on company and day.
     """
-    f = firm_symbols(firms).select("company_id", F.col("symbol_clean").alias("symbol"))
-    sent = documents_all.where(F.col("entry_ok") & F.col("last_of_day")).select(
-        "file_id", "symbol", "price_date", *[F.col(c).alias(f"sent_{c}") for c in ENTRY_FIELDS])
+    day = F.col("price_date")
+    valid = documents_all.where("entry_ok").withColumn("_next", F.lead(day).over(by_file_day()))
+    sent = valid.where(F.col("_next").isNull() | (F.col("_next") != day)).select(
+        "file_id", "price_date", *[F.col(c).alias(f"sent_{c}") for c in ENTRY_FIELDS])
     stored = stored_bars.select("company_id", "price_date", *ENTRY_FIELDS)
     diffs = [F.when(~F.col(f"sent_{c}").eqNullSafe(F.col(c)), 1).otherwise(0) for c in ENTRY_FIELDS]
-    return (sent.join(f, "symbol").join(stored, ["company_id", "price_date"])
+    return (sent.join(files_of_firms(firms, files), "file_id").join(stored, ["company_id", "price_date"])
             .withColumn("fields_changed", sum(diffs[1:], diffs[0]).cast("int"))
             .where(F.col("fields_changed") > 0)
             .select("file_id", "company_id", "price_date", F.col("price_close").alias("stored_close"),

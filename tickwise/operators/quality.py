@@ -7,11 +7,14 @@ filter first and only then touch anything else, so their cost is one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import next_weekday_after, previous_weekday_before, weekdays_between
-from tickwise.operators.bars import by_date
+from tickwise.operators.bars import by_company, by_date
 from tickwise.operators.load import firm_symbols
 
 # Column limits of the stored company table.
@@ -71,23 +74,32 @@ def duplicate_symbols(firms: DataFrame) -> DataFrame:
 
 
 def ohlc_inconsistencies(history: DataFrame) -> DataFrame:
-    """Bars whose prices contradict each other; NULL values never trigger a rule."""
+    """Bars whose prices contradict each other; a NULL rules out every rule that it takes part in."""
+    def broken(name: str, rule: Column, *used: Column) -> Column:
+        known = [x.isNotNull() for x in used]
+        return F.when(reduce(and_, known) & rule, F.lit(name))
+
     o, h, l, c, v = (F.col(x) for x in ["price_open", "price_high", "price_low", "price_close", "volume"])
     rules = F.array(
-        F.when(h < l, F.lit("high_below_low")),
-        F.when((o < l) | (o > h), F.lit("open_outside")),
-        F.when((c < l) | (c > h), F.lit("close_outside")),
-        F.when((o <= 0) | (h <= 0) | (l <= 0) | (c <= 0), F.lit("non_positive_price")),
-        F.when(v < 0, F.lit("negative_volume")),
-        F.when(v != F.floor(v), F.lit("fractional_volume")),
+        broken("high_below_low", h < l, h, l),
+        broken("open_outside", (o < l) | (o > h), o, h, l),
+        broken("close_outside", (c < l) | (c > h), c, h, l),
+        broken("non_positive_price", F.least(o, h, l, c) <= 0, o, h, l, c),
+        broken("negative_volume", v < 0, v),
+        broken("fractional_volume", v != F.floor(v), v),
     )
     return (history.select("history_id", "company_id", "price_date",
                            F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule")))
 
 
 def history_gaps(bars: DataFrame) -> DataFrame:
-    """Runs of missing weekdays strictly between consecutive bars of a company."""
-    prev = F.lag("price_date").over(by_date())
+    """Runs of missing weekdays strictly between a company's first and last bar.
+
+    A bar on a weekend doesn't end a run; it only counts as a company's first or last.
+    """
+    day, prev = F.col("price_date"), F.lag("price_date").over(by_date())
+    ends = (day == F.min(day).over(by_company())) | (day == F.max(day).over(by_company()))
+    bars = bars.withColumn("_bounds", ends | ~F.dayofweek(day).isin(1, 7)).where("_bounds")
     gaps = bars.select("company_id", "price_date", prev.alias("prev")).where(F.col("prev").isNotNull())
     start = next_weekday_after(F.col("prev"))
     end = previous_weekday_before(F.col("price_date"))

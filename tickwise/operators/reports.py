@@ -128,6 +128,20 @@ def leg_summary_by_company(legs: DataFrame, start: str = "golden") -> DataFrame:
                  F.max(opened).alias(f"last_{start}")))
 
 
+def leg_summary_by_year(golden: DataFrame, death: DataFrame) -> DataFrame:
+    """Per calendar year of the starting cross: legs of both kinds, how many won, and their mean return."""
+    def legs(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.select(F.year(f"{kind}_date").alias("year"), F.lit(kind).alias("kind"), "price_change", "percent_change")
+
+    def summary(kind: str) -> list:
+        own = F.col("kind") == kind
+        return [F.count(F.when(own, 1)).alias(f"{kind}_legs"),
+                F.count(F.when(own & (F.col("price_change") > 0), 1)).alias(f"{kind}_wins"),
+                mean_as_double(F.when(own, F.col("percent_change"))).alias(f"{kind}_avg_percent")]
+
+    return legs(golden, "golden").unionByName(legs(death, "death")).groupBy("year").agg(*summary("golden"), *summary("death"))
+
+
 def leg_calendar_returns(legs: DataFrame) -> DataFrame:
     """Golden-leg results by the calendar month (1-12) of the golden cross, a seasonality view.
 

@@ -1,13 +1,12 @@
 """The daily incremental load, as an all-or-nothing batch and as a per-company quarantine.
 
-All-or-nothing: every company must have a unique cleaned symbol and a valid
-winning price file, and a usable cap file when it has new bars; files for
+All-or-nothing: every company must have a valid winning price file, and a usable cap file when it has new bars; files for
 unknown symbols are ignored. Any violation means nothing is written and
 ``LoadRejected`` carries the violations as a DataFrame. Otherwise the new bars
 are appended to the history, the company snapshot is rewritten and an audit row
 is written, in that order, under one batch id, and the batch is committed last.
 
-Quarantine: violating companies are written to a quarantine table and left
+Quarantine: violating companies, and those that share a symbol, are written to a quarantine table and left
 untouched; the others load.
 
 Both read the company marks from the warehouse's latest committed company table
@@ -46,11 +45,6 @@ class LoadResult:
 COMPANY_COLUMNS = [f.name for f in schemas.FIRMS.fields]
 
 
-def current_company(tables: BatchTables, initial: DataFrame) -> DataFrame:
-    latest = tables.latest("company")
-    return initial if latest is None else latest.select(*COMPANY_COLUMNS)
-
-
 def current_history(tables: BatchTables, base: DataFrame) -> DataFrame:
     appended = tables.rows("history")
     if appended is None:
@@ -58,6 +52,12 @@ def current_history(tables: BatchTables, base: DataFrame) -> DataFrame:
     return base.unionByName(appended.select(*base.columns))
 
 
+def continued(landing, history: DataFrame, tables: BatchTables):
+    """The landing with the company table as the last load left it, and the stored history with all loads' bars."""
+    company = tables.latest("company")
+    return (landing if company is None else landing.with_firms(company.select(*COMPANY_COLUMNS))), current_history(tables, history)
+
+
 def batch_id_of(landing) -> str:
     """A load is identified by the newest landed delivery it sees, so a retry reuses it."""
     row = landing.winners.agg(F.max("delivery_id"), F.max("landed_at")).first()
@@ -70,7 +70,9 @@ def run_daily_load(landing, history: DataFrame, tables: BatchTables, batch_id: s
     if batch_id in tables.committed():
         return LoadResult(batch_id, tables.rows("history", [batch_id]), tables.rows("company", [batch_id]),
                           tables.rows("audit", [batch_id]))
-    violations = landing.violations
+    landing, history = continued(landing, history, tables)
+    # Firms may share a symbol: each takes the file's bars after its own mark.
+    violations = landing.violations.where("reason <> 'duplicate_symbol'")
     if not violations.isEmpty():
         raise LoadRejected(violations)
     appended = load.history_append(landing.new_bars, history)
@@ -90,6 +92,7 @@ def run_quarantine_load(landing, history: DataFrame, tables: BatchTables, batch_
     if batch_id in tables.committed():
         return LoadResult(batch_id, tables.rows("history", [batch_id]), tables.rows("company", [batch_id]),
                           tables.rows("audit", [batch_id]), tables.rows("quarantine", [batch_id]))
+    landing, history = continued(landing, history, tables)
     violations = landing.violations
     tables.write(violations, "quarantine", batch_id)
     bad = tables.rows("quarantine", [batch_id]).select("company_id").distinct()

@@ -29,6 +29,12 @@ class Landing:
         self.caps = caps if caps is not None else tables.cap_files(spark, root)
         self._cache: dict[str, DataFrame] = {} if history is None else {"history": history}
 
+    def with_firms(self, firms: DataFrame) -> Landing:
+        """The same landed files seen from another state of the company table."""
+        other = Landing(self.spark, self.root, firms, self.entries, self.caps)
+        other._cache = {k: v for k, v in self._cache.items() if k in ("history", "winners")}
+        return other
+
     def _get(self, key, build):
         if key not in self._cache:
             self._cache[key] = build()
@@ -57,7 +63,8 @@ class Landing:
     @property
     def parsed(self) -> DataFrame:
         """Parsed entries of the winning price files the firms read."""
-        return self._get("parsed", lambda: session.materialize(load.winning_entries(self.entries, self.matches)))
+        return self._get("parsed", lambda: session.stored(
+            load.winning_entries(self.entries, self.matches).drop("entry"), "parsed-entries"))
 
     @property
     def stats(self) -> DataFrame:

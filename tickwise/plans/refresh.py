@@ -7,13 +7,14 @@ new signals beside old legs, and a split or correction never leaves a stale leg.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.operators import splits
 from tickwise.operators.enrich import enrich_history
-from tickwise.plans.daily_load import LoadRejected, current_company, current_history, run_daily_load
+from tickwise.operators.load import sums_before
+from tickwise.plans.daily_load import LoadRejected, current_history, run_daily_load
 from tickwise.plans.warehouse import BatchTables
 
 
@@ -32,9 +33,8 @@ def full_refresh(landing, base_history: DataFrame, tables: BatchTables, split_ev
     A rejected load appends nothing; the enriched history is still rebuilt from
     what is stored.
     """
-    history = current_history(tables, base_history)
     try:
-        run_daily_load(landing, history, tables)
+        run_daily_load(landing, base_history, tables)
     except LoadRejected:
         pass
     combined = current_history(tables, base_history)
@@ -59,9 +59,8 @@ def table_bootstrap(seed: DataFrame, tables: BatchTables) -> DataFrame:
     if not seed.where(F.col("symbol").isNull()).isEmpty():
         raise ValueError("seed rows must have a symbol")
     spark = seed.sparkSession
-    # One row per company: a single ordered numbering pass over the seed list.
-    numbered = seed.select(F.row_number().over(Window.orderBy("ordinal")).cast("long").alias("company_id"),
-                           "company_name", "symbol")
+    numbered = (sums_before(seed.withColumn("_one", F.lit(1)), ["ordinal"], "_one", "_before")
+                .select((F.col("_before") + 1).cast("long").alias("company_id"), "company_name", "symbol"))
     company = numbered.select(
         "company_id", "company_name", "symbol",
         F.lit(None).cast(schemas.PRICE).alias("current_price"),
@@ -77,11 +76,3 @@ def archive_payloads(payloads: DataFrame, tables: BatchTables) -> DataFrame:
     """Replace the raw archive, partitioned by kind."""
     tables.replace(payloads, "raw_payload_archive", partition_by=["kind"])
     return tables.read("raw_payload_archive")
-
-
-def company_table(tables: BatchTables, initial: DataFrame) -> DataFrame:
-    return current_company(tables, initial)
-
-
-def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -39,15 +39,17 @@ class BatchTables:
         writer.parquet(self.path(table))
 
     def commit(self, batch_id: str) -> None:
-        self.spark.range(1).select(F.lit(batch_id).alias("committed")).write.mode("overwrite").parquet(
+        ids = self.committed()
+        number = ids.index(batch_id) if batch_id in ids else len(ids)
+        self.spark.range(1).select(F.lit(number).alias("number")).write.mode("overwrite").parquet(
             f"{self.path('commits')}/batch_id={batch_id}")
 
     def committed(self) -> list[str]:
-        """Committed batch ids (a small control table)."""
+        """Committed batch ids in the order of their commits (a small control table)."""
         c = self.read("commits")
         if c is None:
             return []
-        return sorted({str(r[0]) for r in c.select(F.col("batch_id").cast("string")).distinct().collect()})
+        return [r[0] for r in c.select(F.col("batch_id").cast("string"), "number").orderBy("number", "batch_id").collect()]
 
     def rows(self, table: str, ids: list[str] | None = None) -> DataFrame | None:
         ids = self.committed() if ids is None else ids

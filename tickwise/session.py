@@ -7,7 +7,7 @@ there (only a local-mode session gets a scratch folder of its own).
 
 from __future__ import annotations
 
-import re
+import hashlib
 import tempfile
 import uuid
 
@@ -41,13 +41,15 @@ def shared_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/tickwise-" + LAYOUT_VERSION
 
 
-def _slug(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", text).strip("_")[-120:]
+def tables_dir(spark: SparkSession) -> str | None:
+    """The folder for tables that outlive the session (``spark.tickwise.tables.dir``), if set."""
+    folder = spark.conf.get("spark.tickwise.tables.dir", None)
+    return folder.rstrip("/") if folder else None
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for ``job`` over the tables at ``source`` (reruns resume it)."""
-    return f"{shared_root(spark)}/{job}/{_slug(source)}"
+    """A stable folder for ``job`` over the tables at ``source``: reruns resume it, in later sessions too if ``tables_dir`` is set."""
+    return f"{tables_dir(spark) or shared_root(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:32]}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -55,6 +57,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df, name: str):
+    """``df`` written once as Parquet to a folder of this run, for steps that each read some of its columns."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it back with a short lineage.
 

@@ -1,7 +1,8 @@
 -- Re-sent valid entries that differ from the counted stored bar of the day (DuckDB).
 WITH bars_in AS (SELECT * FROM bar_history), s AS ({_counted_bars}),
 f AS (SELECT company_id, regexp_replace(symbol, '^\s+|\s+$', '', 'g') AS symbol FROM firms),
-e AS (SELECT * FROM ({_price_entries}) WHERE day_key IS NOT NULL AND entry_ok AND last_of_day)
+e AS (SELECT * FROM ({_price_entries}) WHERE day_key IS NOT NULL AND entry_ok
+      QUALIFY row_number() OVER (PARTITION BY file_id, price_date ORDER BY entry_seq DESC) = 1)
 SELECT e.file_id, f.company_id, e.price_date, s.price_close AS stored_close, e.price_close AS sent_close,
     CAST((e.price_open IS DISTINCT FROM s.price_open)::INT + (e.price_high IS DISTINCT FROM s.price_high)::INT
         + (e.price_low IS DISTINCT FROM s.price_low)::INT + (e.price_close IS DISTINCT FROM s.price_close)::INT
