@@ -45,6 +45,12 @@ def test_pieces_have_the_best_score(model_file):
         assert found == want or worth(found) >= worth(want) - 1e-3 * abs(worth(want))
 
 
+def test_words_have_the_ids_of_the_stream(model_file):
+    ours = pieces.Pieces(model_file)
+    for word in prose(3, 500).split() + ["日本é", "x\tÿ", "▁▁▁a", "Éreté,", "ñ"]:
+        assert ours.word("▁" + word) == list(ours.stream("▁" + word))
+
+
 def test_stream_settles_ids_early(model_file):
     ours = pieces.Pieces(model_file)
     text = "▁" + "ab" * 20_000

@@ -144,7 +144,7 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     counted = "kind int, word binary, n bigint"
     share = min(1.0, SAMPLE / max(1, training.select("fold").count()))
-    some = training.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).mapInArrow(lambda b: _count(b, None, -1), counted)
+    some = training.where(F.rand(7) < share).mapInArrow(lambda b: _count(b, None, -1), counted)
     top = some.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(OWN).collect()
     frequent = [bytes(x["word"]) for x in top]
 

@@ -121,13 +121,13 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
 
 
 def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """A model from ``text`` and ``lang``, on about ``sample`` documents of each language, picked by a hash of their text."""
+    """A model from ``text`` and ``lang``, on about ``sample`` documents of each language, picked by chance."""
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return Model([], [])
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.element_at(share, F.col("lang")) * 1_000_003)
+    chosen = labelled.where(F.rand(7) < F.element_at(share, F.col("lang")))
     counts = chosen.mapInArrow(_count, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") >= (LEAST_COUNT if sum(sizes.values()) > 1000 else 1)).toArrow()
     return Model(list(zip(*(found.column(c).to_pylist() for c in ("lang", "gram", "n")), strict=True)), sorted(sizes))

@@ -155,8 +155,8 @@ def judged(docs: DataFrame, keep: list[str]) -> DataFrame:
 def _shapes(sound: DataFrame) -> DataFrame:
     """Centre and spread of each group that is large enough."""
     sizes = sound.groupBy("group").count().where(F.col("count") >= LEAST_GROUP)
-    chance = F.pmod(F.xxhash64("stats"), F.lit(1_000_003)) / 1_000_003
-    subset = sound.join(sizes, "group").where(chance < SUBSET / F.col("count")).select("group", "stats")
+    # By chance, not by content, so that copies of one text can't all be chosen.
+    subset = sound.withColumn("chance", F.rand(7)).join(sizes, "group").where(F.col("chance") < SUBSET / F.col("count")).select("group", "stats")
     first = staged(subset.groupBy("group").applyInArrow(_first_estimate, "group string, shape array<double>"), "first-shapes")
     p = len(NOISE)
     near = sound.join(first, "group").where(_distance() <= NEAR)

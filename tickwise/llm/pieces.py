@@ -30,7 +30,7 @@ _UNKNOWN, _CONTROL, _USER, _BYTE = 2, 3, 4, 6  # kinds of pieces in a model file
 class Pieces:
     """The pieces of a model file, with their scores."""
 
-    def __init__(self, path: str, memo: int = 400_000):
+    def __init__(self, path: str, memo: int = 800_000):
         from sentencepiece import sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto()
@@ -43,6 +43,7 @@ class Pieces:
         self.ids = {x.piece: k for k, x in enumerate(model.pieces) if x.type not in (_UNKNOWN, _CONTROL, _BYTE)}
         self.scores = [x.score for x in model.pieces]
         self.found = {x: (self.scores[k], k) for x, k in self.ids.items()}
+        self.starts = {x[:k]: None for x in self.ids for k in range(1, len(x))} | self.found  # None: only longer pieces start so
         self.lowest = min(self.scores[k] for k in self.ids.values()) - UNKNOWN_BELOW
         self.longest = max(map(len, self.ids))
         self.content = [bytes([int(x.piece[3:5], 16)]) if x.type == _BYTE else b"" if x.type == _CONTROL else "⁇".encode() if x.type == _UNKNOWN else x.piece.replace(SPACE, " ").encode() for x in model.pieces]
@@ -81,7 +82,24 @@ class Pieces:
                 check = 4 * longest if meet > settled else 2 * check
                 settled = meet
 
-    def _between(self, text: str, start: int, end: int, back: dict[int, tuple[int, int]]) -> Iterator[int]:
+    def word(self, text: str) -> list[int]:
+        """The same ids as from ``stream``, for a text short enough to search at once."""
+        size, starts = len(text), self.starts
+        best, back = [float("-inf")] * (size + 1), [(0, -1)] * (size + 1)
+        best[0] = 0.0
+        for start in range(size):
+            so_far = best[start]
+            if text[start] not in self.found and so_far + self.lowest > best[start + 1]:
+                best[start + 1], back[start + 1] = so_far + self.lowest, (start, -1)
+            for end in range(start + 1, size + 1):
+                piece = starts.get(text[start:end], False)
+                if piece is False:
+                    break
+                if piece is not None and so_far + piece[0] > best[end]:
+                    best[end], back[end] = so_far + piece[0], (start, piece[1])
+        return list(self._between(text, 0, size, back))
+
+    def _between(self, text: str, start: int, end: int, back: dict[int, tuple[int, int]] | list[tuple[int, int]]) -> Iterator[int]:
         path = []
         while end > start:
             before, piece = back[end]
@@ -107,7 +125,7 @@ class Pieces:
             if len(memo) >= self.limit:
                 self.memo = memo = {}
                 return self.encode(text)
-            memo[word] = array("i", self.stream(word)).tobytes()
+            memo[word] = array("i", self.word(word) if len(word) <= 64 else self.stream(word)).tobytes()
         return b"".join(map(memo.__getitem__, words))
 
     def decode(self, ids: np.ndarray) -> str:

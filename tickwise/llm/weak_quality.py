@@ -119,7 +119,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     docs = docs.select("text")
     counts = {r["pattern"]: r["n"] for r in docs.mapInArrow(_vote, "pattern int, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()}
     share = min(1.0, sample / max(1, sum(counts.values())))
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).mapInArrow(_features, "pattern int, features binary").toArrow()
+    some = docs.where(F.rand(7) < share).mapInArrow(_features, "pattern int, features binary").toArrow()
     good = good_patterns(counts)[some.column("pattern").to_numpy()]
     if not len(good) or good.min() > 0.5 or good.max() <= 0.5:  # nothing to tell apart
         return np.zeros(FEATURES), 1.0
