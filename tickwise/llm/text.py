@@ -35,7 +35,7 @@ def lower_words(text: str) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words; common words are hashed once. Holds at most ``limit`` words."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 

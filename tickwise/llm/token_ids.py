@@ -23,7 +23,7 @@ class TokenIds:
     space, special tokens) and other kinds of tokenizer are encoded whole.
     """
 
-    def __init__(self, path: str, memo: int = 400_000):
+    def __init__(self, path: str, memo: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
