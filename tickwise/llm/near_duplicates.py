@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import components
-from tickwise.llm.storage import small_batches, staged
-from tickwise.llm.text import WordHashes, lower_words, mixed, slices, texts, windows
+from tickwise.llm.storage import staged
+from tickwise.llm.text import WordHashes, lower_words, mapped, mixed, slices, texts, windows
 
 #: Bands in each of the two collections, and hashes in a band. At a similarity of 0.8,
 #: a pair shares no key with a probability of about 1 in 150, at 0.85 of 1 in 1,000, at 0.9 of 1 in 30,000.
 BANDS, ROWS = 8, 3
-#: Documents in a block of the exact comparison.
-BLOCK = 256
+#: Documents in a block of the exact comparison, and shingles in one, about.
+BLOCK, BLOCK_SHINGLES = 256, 1_000_000
 _SEEDS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 
 
@@ -84,8 +84,9 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np
     values = np.concatenate([*left, *right])
     order = np.argsort(values, kind="stable")
     new = np.diff(values[order], prepend=~values[order[:1]]) != 0
-    terms = np.empty(len(values), dtype=np.int64)
-    terms[order] = np.cumsum(new) - 1
+    terms = np.empty(len(values), dtype=np.int32)
+    terms[order] = np.cumsum(new, dtype=np.int32) - 1
+    del values, order, new
     a, b = terms[: sizes[0].sum()], terms[sizes[0].sum() :]
     n = int(terms.max()) + 1
     both = (np.bincount(a, minlength=n) > 0) & (np.bincount(b, minlength=n) > 0)
@@ -169,7 +170,7 @@ def deduplicated(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
 def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    signed = staged(docs.mapInArrow(lambda b: _sign(b, size), "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>"), "signatures")
+    signed = staged(mapped(docs, lambda b: _sign(b, size), "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>"), "signatures")
     classes = signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands"))
 
     half = lambda start: F.slice("bands", start + 1, BANDS)
@@ -178,8 +179,7 @@ def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
     candidates = tables.select("digest", F.min("digest").over(Window.partitionBy("key")).alias("low")).where("digest <> low").distinct()
     groups = staged(components(candidates.select(F.col("digest").alias("a"), F.col("low").alias("b"))), "candidates")
 
-    with small_batches(docs.sparkSession):
-        links = staged(_verified(docs, signed, groups, size, percent), "confirmed")
+    links = staged(_verified(docs, signed, groups, size, percent), "confirmed")
     linked = components(links).withColumnRenamed("node", "digest").join(classes.select("digest", "first"), "digest")
     lowest = linked.groupBy("root").agg(F.min("first").alias("lowest"))
     answer = classes.select("digest", "first").join(linked.join(lowest, "root").select("digest", "lowest"), "digest", "left")
@@ -191,16 +191,16 @@ def _judged(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _verified(docs: DataFrame, signed: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between different sets of one candidate group, confirmed on the full sets."""
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
-    placed = groups.withColumnRenamed("node", "digest").join(sizes, "root").select("digest", "root", block.alias("block"))
     # One document stands for all that have the same set.
-    one = signed.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))).alias("one"))
-    chosen = placed.join(one, "digest").select("digest", "root", "block", "one.id", "one.hash")
+    one = signed.groupBy("digest").agg(F.min(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))).alias("one"), F.first("n_shingles").alias("n"))
+    members = staged(groups.withColumnRenamed("node", "digest").join(one, "digest").select("digest", "root", "n", "one.id", "one.hash"), "members")
+    sizes = members.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    chosen = members.join(sizes, "root").select("digest", "root", block.alias("block"), "id", "hash")
     found = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("text", "digest", "root", "block")
-    found = found.mapInArrow(lambda b: _sets(b, size), "digest binary, root binary, block int, shingles binary")
+    found = mapped(found, lambda b: _sets(b, size), "digest binary, root binary, block int, shingles binary")
     blocks = staged(found.groupBy("root", "block").agg(F.collect_list(F.struct("digest", "shingles")).alias("members")), "blocks")
     pairs = sizes.select("root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("i"), "blocks").select("root", "i", F.explode(F.sequence("i", F.col("blocks") - 1)).alias("j"))
     side = lambda name, at: blocks.select("root", F.col("block").alias(at), F.col("members").alias(name))
     pairs = pairs.join(side("left", "i"), ["root", "i"]).join(side("right", "j"), ["root", "j"])
-    return pairs.select("left", "right").mapInArrow(lambda b: _compare(b, percent), "a binary, b binary")
+    return mapped(pairs.select("left", "right"), lambda b: _compare(b, percent), "a binary, b binary")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import staged
-from tickwise.llm.text import WordHashes, slices, texts, windows
+from tickwise.llm.text import WordHashes, mapped, slices, texts, windows
 
 SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, stats array<double>"
 SYMBOLS = b"#*$%&|<>"
@@ -126,7 +126,7 @@ def _measured(docs: DataFrame, keep: list[str]) -> DataFrame:
     group = lambda *names: F.concat_ws("\u0001", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in names])
     renamed = docs.select(*[F.col(c).alias(f"keep_{k}") for k, c in enumerate(keep)], group("lang", "source").alias("narrow"), group("lang").alias("wide"), "text")
     schema = ", ".join([*(f"keep_{k} {kinds[c]}" for k, c in enumerate(keep)), "narrow string, wide string", SCHEMA])
-    return renamed.mapInArrow(_measure, schema)
+    return mapped(renamed, _measure, schema)
 
 
 def judged(docs: DataFrame, keep: list[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import slices, texts
-from tickwise.llm.token_ids import encoder
+from tickwise.llm.text import mapped, slices, texts
+from tickwise.llm.token_ids import TEXT_BYTES, encoder
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -117,7 +117,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
             sequence += 1
         held, held_tokens = left, sum(len(x[3]) for x in left)
 
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts(batch)), strict=True):
             ids = np.append(np.frombuffer(found, dtype="<u4"), end)
             whole = len(ids) // size * size
@@ -151,4 +151,4 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, sha
     repeated rows are documents of their own. Equal scores go to the earlier
     document. Without rows there are no pieces.
     """
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(lambda batches: _pack(batches, tokenizer, size, end_id, shard), SCHEMA)
+    return mapped(docs.select(F.col("doc_id").cast("bigint"), "text"), lambda batches: _pack(batches, tokenizer, size, end_id, shard), SCHEMA)

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import slices, texts
-from tickwise.llm.token_ids import encoder
+from tickwise.llm.text import mapped, slices, texts
+from tickwise.llm.token_ids import TEXT_BYTES, encoder
 
 SCHEMA = "part int, doc_id bigint, part_start bigint, n_tokens bigint, ids array<int>"
 LAYOUT = {
@@ -33,7 +33,7 @@ LAYOUT = {
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     tokens, end, part, start = encoder(path), np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId(), 0
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         found = [x + end for x in tokens.encode(texts(batch))]
         sizes = np.array([len(x) // 4 for x in found], dtype=np.int64)
         ends = np.cumsum(sizes)
@@ -61,7 +61,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 2) -> None
         .repartitionByRange("doc_id", F.xxhash64("text"))
         .sortWithinPartitions("doc_id", F.xxhash64("text"))
     )
-    ordered.mapInArrow(lambda batches: _encode(batches, tokenizer, end_id), SCHEMA).write.options(**LAYOUT).parquet(f"{folder}/ids")
+    mapped(ordered, lambda batches: _encode(batches, tokenizer, end_id), SCHEMA).write.options(**LAYOUT).parquet(f"{folder}/ids")
     sizes = docs.sparkSession.read.schema(SCHEMA).parquet(f"{folder}/ids").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sizes.select("part", before.alias("before")).coalesce(1).write.parquet(f"{folder}/parts")  # a row for each file

@@ -10,8 +10,12 @@ from array import array
 
 import numpy as np
 
+#: Text to encode at once, about; its words are Python strings, which take many times as much.
+TEXT_BYTES = 1 << 20
 #: White space in runs, where a word boundary may not be a token boundary.
 _UNSPLIT = re.compile(r"\s\s")
+#: Marks that never join a letter before them; an apostrophe may.
+_MARKS = ".,;:!?#*$%&"
 
 
 class TokenIds:
@@ -43,27 +47,33 @@ class TokenIds:
         self.line_break = ids[0] if len(ids := self.tokenizer.encode("\n", add_special_tokens=False).ids) == 1 else None
         self.limit = memo
         self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Adds words to the memo. A stop or comma after a letter is a token of its own, so the word before it is learned."""
-        stopped = {w: w[:-1] for w in words if len(w) > 2 and w[-1] in ".," and w[-2].isalpha()}
-        needed = {w for w in words if w not in stopped} | {w for w in stopped.values() if w not in self.memo} | {".", ","}
-        # Most words go through the library as lines of one text: a line break is a token of its own as well.
-        lines = [w for w in needed if (bare := w.removeprefix(" ")) and bare == bare.strip()]
+    def _remember(self, words: set[str]) -> None:
+        """Puts words into the newer part of the memo. Marks after a letter are a token run of their own, so the word before them is learned."""
+        marked = {w: bare for w in words.difference(self.older) if (bare := w.rstrip(_MARKS)) != w and bare[-1:].isalpha()}
+        needed = words.difference(marked).union(marked.values(), (w[len(bare) :] for w, bare in marked.items())).difference(self.memo)
+        known = needed.intersection(self.older)
+        self.memo.update((w, self.older[w]) for w in known)
+        self._learn(needed - known)
+        self.memo.update((w, self.memo[bare] + self.memo[w[len(bare) :]]) for w, bare in marked.items())
+
+    def _learn(self, words: set[str]) -> None:
+        """Most words go through the library as lines of one text: a line break is a token of its own as well."""
+        lines = [w for w in words if (bare := w.removeprefix(" ")) and bare == bare.strip()] if self.line_break is not None else []
         ids = np.frombuffer(self._library(["\n".join([*lines, ""])])[0], dtype="<u4")
         data, ends = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
-        if self.line_break is None or len(ends) != len(lines):
+        if len(ends) != len(lines):
             lines = ends = []
         start = 0
         for word, end in zip(lines, ends, strict=True):
             self.memo[word] = data[start:end]
             start = end + 4
-        rest = [*needed.difference(lines)]
+        rest = [*words.difference(lines)]
         self.memo.update(zip(rest, self._library(rest), strict=True))
-        self.memo.update({w: self.memo[before] + self.memo[w[-1]] for w, before in stopped.items()})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
@@ -75,11 +85,11 @@ class TokenIds:
             else:
                 parts.append([])
                 whole.append(k)
-        new = [x for x in set().union(*parts) if x not in self.memo]
-        if len(self.memo) + len(new) > self.limit:
-            self.memo = {}
-            new = list(set().union(*parts))
-        self._learn(new)
+        words = set().union(*parts)
+        new = words.difference(self.memo)
+        if len(self.memo) + len(new) > self.limit:  # words not met again until the next time are forgotten then
+            self.memo, self.older, new = {}, self.memo, words
+        self._remember(new)
         out = [b"".join(map(self.memo.__getitem__, words)) for words in parts]
         for k, ids in zip(whole, self._library([texts[k] for k in whole]), strict=True):
             out[k] = ids

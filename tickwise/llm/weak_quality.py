@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import slices, texts
+from tickwise.llm.text import mapped, slices, texts
 
 #: Documents that the scorer is trained on, about, and its number of features.
 SAMPLE, FEATURES = 5000, 2048
@@ -117,9 +117,9 @@ def train(x: np.ndarray, target: np.ndarray, rounds: int = 300, decay: float = 1
 def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
     """A scorer for texts like those of ``docs``: votes are counted over all of them, weights trained on about ``sample``."""
     docs = docs.select("text")
-    counts = {r["pattern"]: r["n"] for r in docs.mapInArrow(_vote, "pattern int, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()}
+    counts = {r["pattern"]: r["n"] for r in mapped(docs, _vote, "pattern int, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()}
     share = min(1.0, sample / max(1, sum(counts.values())))
-    some = docs.where(F.rand(7) < share).mapInArrow(_features, "pattern int, features binary").toArrow()
+    some = mapped(docs.where(F.rand(7) < share), _features, "pattern int, features binary").toArrow()
     good = good_patterns(counts)[some.column("pattern").to_numpy()]
     if not len(good) or good.min() > 0.5 or good.max() <= 0.5:  # nothing to tell apart
         return np.zeros(FEATURES), 1.0
