@@ -69,6 +69,15 @@ def test_vectors(spark):
     assert sorted(map(tuple, found), key=order) == sorted(want, key=order)
 
 
+def test_vectors_that_vary_in_few_directions(spark):
+    """No link across the borders of many cells is missed."""
+    r = np.random.default_rng(4)
+    x = r.normal(size=(6000, 64)) * np.where(np.arange(64) < 3, 1, 0.02)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = vectors.near_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id bigint, embedding array<double>"), 0.97)
+    assert [n for _, n in sorted((v.vec_id, v.n_links) for v in found.collect())] == ((x @ x.T >= 0.97).sum(axis=1) - 1).tolist()
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 150)] + [(7, 7), (None, 3), (200, 150)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a int, b int")).collect()))

@@ -2,7 +2,7 @@
 
 Centroids are fitted on a bounded sample, and every vector is then assigned to its
 nearest one. A vector is compared with all residents of its own cell and of each
-other cell where a neighbour may plausibly live, in blocks, in double precision.
+other cell where a neighbour can live, in blocks, in double precision.
 """
 
 from __future__ import annotations
@@ -53,20 +53,19 @@ def fit_cells(sample: np.ndarray, cells: int, rounds: int = 12, seed: int = 7) -
     return centres
 
 
-def visits(units: np.ndarray, centres: np.ndarray, least: float, certainty: float = 3.5) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and as a matrix the cells where vectors with a cosine of ``least`` may live.
+def visits(units: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's own cell, and as a matrix the cells where vectors with a cosine of ``least`` can live.
 
-    Such a neighbour is ``least * x`` plus a part across ``x`` of length
-    ``sqrt(1 - least ** 2)``. Taking that part's direction as random, its product with the
-    difference of two centroids has a known spread; a cell is left out when the neighbour
-    would have to lie ``certainty`` spreads off to prefer it.
+    Such a neighbour is at least ``least`` times ``x`` plus a part across ``x`` of length
+    ``sqrt(1 - least ** 2)`` at most. It prefers another cell only if that part, pointing
+    straight along the difference of the two centroids, makes up for the gap between them
+    as seen from ``x``. All other cells are left out, and no neighbour with them.
     """
     near = units @ centres.T
     own = near.argmax(axis=1)
     gap = near[np.arange(len(units)), own][:, None] - near
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[own]
-    spread = math.sqrt(max(0.0, 1 - least**2)) / math.sqrt(max(1, units.shape[1] - 1))
-    return own, least * gap <= certainty * spread * apart + 1e-9
+    return own, gap <= math.sqrt(max(0.0, 1 - max(0.0, least) ** 2)) * apart + 1e-7
 
 
 def _place(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
