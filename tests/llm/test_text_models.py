@@ -131,6 +131,16 @@ def test_quality_finds_labelled_junk(spark, data_dir):
     assert kept[1] > 0.995 and kept[0] < 0.2
 
 
+def test_rare_junk_is_learned_from(spark):
+    """Made-up junk, 8 texts among 12,000; a plain sample of 200 would hardly hold one."""
+    clean = [prose(k, 40) for k in range(400)]
+    junk = [" ".join(w + "$#|" for w in prose(5000 + k, 40).split()) for k in range(8)]
+    rows = [(k, clean[k % 400]) for k in range(12_000)] + [(-1 - k, x) for k, x in enumerate(junk)]
+    found = weak_quality.with_quality(spark.createDataFrame(rows, "doc_id bigint, text string"), sample=200).groupBy(F.col("doc_id") < 0).agg(F.avg((F.col("quality") >= 0.5).cast("int")))
+    kept = dict(map(tuple, found.collect()))
+    assert kept[False] > 0.995 and kept[True] == 0
+
+
 def test_quality_of_odd_rows(documents, no_documents):
     found = weak_quality.with_quality(documents).collect()
     assert {r.quality for r in found if not (r.text or "").strip()} == {0.0}

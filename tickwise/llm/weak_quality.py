@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.text import mapped, slices, texts
 
-#: Documents that the scorer is trained on, about, and its number of features.
+#: Documents that the scorer is trained on, about, half of them likely good and half likely bad; its number of features.
 SAMPLE, FEATURES = 5000, 2048
 #: Rules call a good document bad at most this often; without that bound, a fault that one rule alone sees would pass for its error.
 MOST_FALSE = 0.002
@@ -74,11 +74,12 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.int32()), pa.array(n, pa.int64())], names=["pattern", "n"])
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], shares: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Patterns and features of texts whose ``chance`` is below the share of their pattern."""
     for batch in slices(batches, "text"):
-        found = texts(batch)
-        rows = [(np.bincount(codes := trigrams(x), minlength=FEATURES) / (len(codes) + PADDING)).astype(np.float32).tobytes() for x in found]
-        yield pa.RecordBatch.from_arrays([pa.array([votes(x) for x in found], pa.int32()), pa.array(rows, pa.binary())], names=["pattern", "features"])
+        found = [(pattern, x) for x, chance in zip(texts(batch), batch.column("chance").to_pylist(), strict=True) if chance < shares[pattern := votes(x)]]
+        rows = [(np.bincount(codes := trigrams(x), minlength=FEATURES) / (len(codes) + PADDING)).astype(np.float32).tobytes() for _, x in found]
+        yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.int32()), pa.array(rows, pa.binary())], names=["pattern", "features"])
 
 
 def good_patterns(counts: dict[int, int], rounds: int = 50) -> np.ndarray:
@@ -101,30 +102,42 @@ def good_patterns(counts: dict[int, int], rounds: int = 50) -> np.ndarray:
     return good
 
 
-def train(x: np.ndarray, target: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on soft targets."""
-    scale = 1 / (x.std(axis=0) + 1e-4)
-    middle = x.mean(axis=0)
+def train(x: np.ndarray, target: np.ndarray, weight: np.ndarray, rounds: int = 300, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on soft targets; each row counts ``weight`` times."""
+    weight = (weight / weight.sum()).astype(np.float32)
+    middle = weight @ x
+    scale = 1 / (np.sqrt(weight @ (x - middle) ** 2) + 1e-4)
     x = (x - middle) * scale
     w, step, speed, bias = np.zeros(x.shape[1], dtype=np.float32), np.float32(0.02), np.zeros(x.shape[1], dtype=np.float32), 0.0
     for _ in range(rounds):
-        off = ((1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - target) / len(x)).astype(np.float32)
+        off = ((1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - target) * weight).astype(np.float32)
         speed = 0.9 * speed + off @ x + np.float32(decay) * w
         w, bias = w - step * speed, bias - float(off.sum())
     return (w * scale).astype(np.float64), float(bias - (w * scale) @ middle)
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """A scorer for texts like those of ``docs``: votes are counted over all of them, weights trained on about ``sample``."""
+    """A scorer for texts like those of ``docs``: votes are counted over all of them, weights trained on about ``sample``.
+
+    Likely good and likely bad documents are drawn apart and weighted back to their true
+    shares, so that rare bad ones are learned from too.
+    """
     docs = docs.select("text")
     counts = {r["pattern"]: r["n"] for r in mapped(docs, _vote, "pattern int, n bigint").groupBy("pattern").agg(F.sum("n").alias("n")).collect()}
-    share = min(1.0, sample / max(1, sum(counts.values())))
-    some = mapped(docs.where(F.rand(7) < share), _features, "pattern int, features binary").toArrow()
-    good = good_patterns(counts)[some.column("pattern").to_numpy()]
-    if not len(good) or good.min() > 0.5 or good.max() <= 0.5:  # nothing to tell apart
+    good = good_patterns(counts)
+    n = np.zeros(len(good))
+    n[[*counts]] = [*counts.values()]
+    kinds = good > 0.5, good <= 0.5
+    sizes = [n[kind].sum() for kind in kinds]
+    if not all(sizes):  # nothing to tell apart
         return np.zeros(FEATURES), 1.0
+    shares = np.zeros(len(good))
+    for kind, size in zip(kinds, sizes, strict=True):
+        shares[kind] = min(1.0, sample / 2 / size)
+    some = mapped(docs.withColumn("chance", F.rand(7)), lambda b: _features(b, shares), "pattern int, features binary").toArrow()
+    patterns = some.column("pattern").to_numpy()
     x = np.frombuffer(b"".join(some.column("features").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
-    return train(x, good)
+    return train(x, good[patterns], 1 / shares[patterns])
 
 
 def quality(scorer: tuple[np.ndarray, float]):
