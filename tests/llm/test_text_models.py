@@ -73,6 +73,20 @@ def test_language(spark):
     assert {(x.lang_pred, x.score) for x in found if x.doc_id in (-1, -2, -3)} == {("und", 0.0)}
 
 
+def test_a_rare_language_in_a_large_table(spark):
+    """Made-up languages of the same letters, so that only their words tell them apart."""
+    r = random.Random(2)
+    words = {lang: ["".join(r.choices("abcdefgh", k=7)) for _ in range(n)] for lang, n in (("aa", 300), ("bb", 300), ("rare", 150))}
+    make = lambda lang: " ".join(r.choices(words[lang], k=30))
+    rows = [(make(lang), lang) for lang in ["aa", "bb"] * 2000 + ["rare"] * 12]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"))
+    assert sum(f" {w} " in model.rows for w in words["rare"]) > 120
+    fresh = [(k, make(lang), lang) for k, lang in enumerate(["aa", "bb", "rare"] * 40)]
+    found = language.predict(spark.createDataFrame(fresh, "doc_id bigint, text string, lang string"), model)
+    right = dict(map(tuple, found.groupBy("lang").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).collect()))
+    assert min(right.values()) > 0.95
+
+
 def test_language_on_documents_left_out_of_training(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")
     found = queries.document_languages(spark, f"{data_dir}/sf0.01").where("held_out").join(docs, "doc_id").where("lang is not null")

@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.storage import staged
 from tickwise.llm.text import slices, texts
 
-#: Documents of each language that a model is fitted on, about, and the counts and n-grams it keeps.
-SAMPLE, LEAST_COUNT, LONGEST = 1500, 4, 5
+#: Documents of each language that a model is fitted on, about, and the longest n-grams.
+SAMPLE, LONGEST = 1500, 5
+#: Words and n-grams found less than once in so many words of their own language are left out; a language with fewer words keeps all.
+RAREST = 150_000
 UNKNOWN = "und"
 
 
@@ -129,7 +132,9 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
     chosen = labelled.where(F.rand(7) < F.element_at(share, F.col("lang")))
     counts = chosen.mapInArrow(_count, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= (LEAST_COUNT if sum(sizes.values()) > 1000 else 1)).toArrow()
+    counts = staged(counts, "grams")
+    words = counts.where(F.col("gram").startswith(" ")).groupBy("lang").agg(F.sum("n").alias("words"))
+    found = counts.join(F.broadcast(words), "lang", "left").where(F.col("n") * RAREST >= F.coalesce("words", F.lit(0))).select("lang", "gram", "n").toArrow()
     return Model(list(zip(*(found.column(c).to_pylist() for c in ("lang", "gram", "n")), strict=True)), sorted(sizes))
 
 
