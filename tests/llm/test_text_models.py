@@ -190,5 +190,22 @@ def test_outliers(spark):
     assert found[5].text == clean[5]
 
 
+def test_each_statistic_can_reject_a_text(spark):
+    """Made-up faults of moderate size, one in each text, among texts that have none."""
+    lines = lambda words: "\n".join(" ".join(words[k : k + 8]) for k in range(0, len(words), 8))
+    words = [[f"{w}{j}x" for j, w in enumerate(prose(k, 160 + k % 90).split())] for k in range(300)]
+    faulty = {
+        "symbols": lambda w: lines([x + "#" * (j % 5 == 0) for j, x in enumerate(w)]),
+        "copied lines": lambda w: lines(w) + "\n" + "\n".join(lines(w).split("\n")[:6]),
+        "repeated words": lambda w: lines(w + w[3:50]),
+        "capitals": lambda w: lines([x.upper() if j % 3 == 0 else x for j, x in enumerate(w)]),
+    }
+    rows = [(k, lines(w), "en", "web", 0, "x", 1) for k, w in enumerate(words)]
+    rows += [(1000 + k, change(words[k]), "en", "web", 0, "x", 1) for k, change in enumerate(faulty.values())]
+    found = {r.doc_id: r for r in outliers.judged(spark.createDataFrame(rows, DOCS), ["doc_id"]).collect()}
+    assert np.mean([found[k].kept for k in range(300)]) > 0.99
+    assert {name: (found[1000 + k].base_failed, found[1000 + k].kept) for k, name in enumerate(faulty)} == dict.fromkeys(faulty, (False, False))
+
+
 def test_outliers_of_nothing(no_documents):
     assert outliers.judged(no_documents, ["doc_id"]).count() == 0

@@ -20,16 +20,17 @@ from pyspark.sql import functions as F
 from tickwise.llm.storage import staged
 from tickwise.llm.text import WordHashes, mapped, slices, texts, windows
 
-SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, stats array<double>"
+SCHEMA = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, stats array<double>, n_lines bigint"
 SYMBOLS = b"#*$%&|<>"
 #: Fewer words than this, or a larger share of repeated ones, fail outright.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 #: Documents of a group that the first estimate is made on, about, and the fewest that a group needs for one.
 SUBSET, LEAST_GROUP = 1500, 40
-#: Standard deviations that measuring a text adds to each statistic; keeps constant ones from deciding.
-NOISE = np.array([0.06, 0.35, 0.35, 0.5, 0.1])
+#: Statistics in a text's vector, and for symbols, copied lines and repeated words: the factor of their logarithm, and how many come at once.
+SIZE, FACTORS, CLUMPS = 5, np.array([20.0, 20.0, 5.0]), np.array([2.0, 1.0, 6.0])
 #: Squared distances: those within NEAR weigh in the final estimate (97.5 % of a normal group), those beyond FAR are rejected.
-NEAR, FAR = 12.83, 45.0
+#: At FAR, over 99.9 % of clean texts stay, and 95 % and more of those with a fifth of lines copied, a symbol at each fifth word, two sevenths of words repeated or a third in capitals go.
+NEAR, FAR = 12.83, 25.0
 MIDDLE = 4.35  # the median squared distance of five normal statistics
 
 
@@ -46,7 +47,7 @@ def repeated_words(hashes: np.ndarray) -> int:
 
 
 def statistics(text: str, hashes: WordHashes) -> tuple:
-    """Counts of one text, then its vector of transformed statistics."""
+    """Counts of one text, its vector of transformed statistics, and its number of lines that aren't blank."""
     data = text.encode("utf-8", "surrogatepass")
     words = data.split()
     n = len(words)
@@ -57,23 +58,40 @@ def statistics(text: str, hashes: WordHashes) -> tuple:
     again = repeated_words(hashes.of(words))
     upper = len(data) - len(data.translate(None, bytes(range(65, 91))))
     each = max(1, n)
-    return n, chars, symbols, copied, again, [float(np.log(max(1, chars) / each)), float(np.log1p(20 * symbols / each)), float(np.log1p(20 * copied / max(1, sum(lines.values())))), float(np.log1p(5 * again / each)), upper / max(1, chars)]
+    return n, chars, symbols, copied, again, [float(np.log(max(1, chars) / each)), float(np.log1p(20 * symbols / each)), float(np.log1p(20 * copied / max(1, sum(lines.values())))), float(np.log1p(5 * again / each)), upper / max(1, chars)], sum(lines.values())
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    types = [pa.int64()] * 5 + [pa.list_(pa.float64())]
+    types = [pa.int64()] * 5 + [pa.list_(pa.float64()), pa.int64()]
     for batch in slices(batches, "text"):
         rows = [statistics(x, hashes) for x in texts(batch)]
         kept = [c for c in batch.schema.names if c != "text"]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array([x[k] for x in rows], t) for k, t in enumerate(types))], names=[*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "stats"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array([x[k] for x in rows], t) for k, t in enumerate(types))], names=[*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "stats", "n_lines"])
 
 
-def concentrate(x: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and covariance of the half of ``x`` with a small covariance determinant, from two starts; scaled for normal rows."""
-    half, noise, best = (len(x) + x.shape[1] + 1) // 2, np.diag(NOISE**2), None
+def noise(centre: np.ndarray, words: np.ndarray, lines: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Variance that chance alone gives each statistic of texts of these sizes; a row for each text.
+
+    The shorter a text, the more a single symbol or copied line moves its share. Counts vary
+    like those of rare events, around the share that is usual at ``centre``.
+    """
+    words, lines, chars = (np.maximum(1.0, x) for x in (words, lines, chars))
+    units = np.stack([words, lines, words], axis=1)
+    share = np.maximum(0, np.expm1(centre[..., 1:4])) / FACTORS + CLUMPS / units
+    rare = (FACTORS / (1 + FACTORS * share)) ** 2 * CLUMPS * share / units
+    capitals = 5 * (np.clip(centre[..., 4], 0, 1) + 5 / chars) / chars  # they come as whole words
+    return np.column_stack([0.3 / words, rare, capitals])
+
+
+def concentrate(x: np.ndarray, extra: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of the half of ``x`` with a small covariance determinant, from two starts; scaled for normal rows.
+
+    ``extra`` is a variance added to each statistic while distances are taken.
+    """
+    half, best = (len(x) + x.shape[1] + 1) // 2, None
     middle = np.median(x, axis=0)
-    spread = 1.4826 * np.median(np.abs(x - middle), axis=0) + NOISE
+    spread = 1.4826 * np.median(np.abs(x - middle), axis=0) + np.sqrt(extra)
     for distance in ((((x - middle) / spread) ** 2).sum(axis=1), (np.abs(x - middle) / spread).max(axis=1)):
         before = None
         for _ in range(rounds):
@@ -81,43 +99,50 @@ def concentrate(x: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, np.ndarray
             if before is not None and np.array_equal(chosen, before):
                 break
             before = chosen
-            centre, cover = x[chosen].mean(axis=0), np.cov(x[chosen].T, bias=True) + noise
-            distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(cover), x - centre)
-        size = np.linalg.slogdet(cover)[1]
+            centre, cover = x[chosen].mean(axis=0), np.cov(x[chosen].T, bias=True)
+            distance = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(cover + np.diag(extra)), x - centre)
+        size = np.linalg.slogdet(cover + np.diag(extra))[1]
         if best is None or size < best[0]:
             best = size, centre, cover, distance
     _, centre, cover, distance = best
     return centre, cover * max(1.0, float(np.median(distance)) / MIDDLE)
 
 
-def _packed(centre: np.ndarray, cover: np.ndarray) -> list[float]:
-    """The centre, then a matrix that turns differences from it into independent ones of size 1."""
-    return [*centre.tolist(), *np.linalg.inv(np.linalg.cholesky(cover)).ravel().tolist()]
-
-
 def _first_estimate(table: pa.Table) -> pa.Table:
     x = np.array(table.column("stats").to_pylist())
-    found = [_packed(*concentrate(x))] if len(x) >= LEAST_GROUP // 2 else []
+    found = []
+    if len(x) >= LEAST_GROUP // 2:
+        extra = noise(np.median(x, axis=0), *(table.column(c).to_numpy() for c in ("n_words", "n_lines", "word_chars")))
+        found = [np.concatenate([np.ravel(part) for part in concentrate(x, np.median(extra, axis=0))]).tolist()]
     return pa.table({"group": table.column("group").slice(0, len(found)), "shape": pa.array(found, pa.list_(pa.float64()))})
 
 
 def _final_estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    p = len(NOISE)
     for batch in batches:
         shapes = []
         for n, sums, products, first in zip(*(batch.column(c).to_pylist() for c in ("n", "sums", "products", "shape")), strict=True):
             centre = np.array(sums) / n
-            cover = np.array(products).reshape(p, p) / n - np.outer(centre, centre) + np.diag(NOISE**2)
-            shapes.append(_packed(centre, cover) if n >= LEAST_GROUP // 2 and np.linalg.eigvalsh(cover).min() > 0 else first)
+            cover = np.array(products).reshape(SIZE, SIZE) / n - np.outer(centre, centre)
+            shapes.append([*centre.tolist(), *cover.ravel().tolist()] if n >= LEAST_GROUP // 2 else first)
         yield pa.RecordBatch.from_arrays([batch.column("group"), pa.array(shapes, pa.list_(pa.float64()))], names=["group", "shape"])
 
 
-def _distance(stats: str = "stats", shape: str = "shape") -> Column:
-    """Squared Mahalanobis distance, from a centre and matrix as ``_packed`` gives them."""
-    p = len(NOISE)
-    off = [F.col(stats)[k] - F.col(shape)[k] for k in range(p)]
-    rows = [sum((off[k] * F.col(shape)[p + p * i + k] for k in range(i + 1)), F.lit(0.0)) for i in range(p)]
-    return sum((x * x for x in rows), F.lit(0.0))
+def _distance() -> Column:
+    """Squared Mahalanobis distance from a group's centre, by its covariance and the text's own noise."""
+
+    @F.arrow_udf("double")
+    def distance(stats: pa.Array, shape: pa.Array, words: pa.Array, lines: pa.Array, chars: pa.Array) -> pa.Array:
+        out = np.full(len(stats), np.nan)
+        at = np.flatnonzero(np.asarray(shape.is_valid()))
+        if len(at):
+            shapes = np.asarray(shape.flatten()).reshape(len(at), -1)
+            centre, cover = shapes[:, :SIZE], shapes[:, SIZE:].reshape(-1, SIZE, SIZE)
+            off = np.asarray(stats.flatten()).reshape(-1, SIZE)[at] - centre
+            extra = noise(centre, *(np.asarray(x)[at] for x in (words, lines, chars)))
+            out[at] = (off * np.linalg.solve(cover + extra[:, :, None] * np.eye(SIZE), off[:, :, None])[:, :, 0]).sum(axis=1)
+        return pa.array(out, pa.float64(), from_pandas=True)
+
+    return distance("stats", "shape", "n_words", "n_lines", "word_chars")
 
 
 def _measured(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -146,7 +171,7 @@ def judged(docs: DataFrame, keep: list[str]) -> DataFrame:
     if light != keep:
         rows = measured(keep)  # measuring again spares storing texts
     for name in ("narrow", "wide"):
-        rows = rows.join(_shapes(sound.select(F.col(name).alias("group"), "stats")).select(F.col("group").alias(name), F.col("shape").alias(f"{name}_shape")), name, "left")
+        rows = rows.join(_shapes(sound.select(F.col(name).alias("group"), "stats", "n_words", "n_lines", "word_chars")).select(F.col("group").alias(name), F.col("shape").alias(f"{name}_shape")), name, "left")
     rows = rows.withColumn("shape", F.coalesce("narrow_shape", "wide_shape")).withColumn("base_failed", failed).withColumn("distance", _distance())
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     return rows.select(*[F.col(f"keep_{k}").alias(c) for k, c in enumerate(keep)], *counts, (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)).alias("kept"))
@@ -156,13 +181,12 @@ def _shapes(sound: DataFrame) -> DataFrame:
     """Centre and spread of each group that is large enough."""
     sizes = sound.groupBy("group").count().where(F.col("count") >= LEAST_GROUP)
     # By chance, not by content, so that copies of one text can't all be chosen.
-    subset = sound.withColumn("chance", F.rand(7)).join(sizes, "group").where(F.col("chance") < SUBSET / F.col("count")).select("group", "stats")
+    subset = sound.withColumn("chance", F.rand(7)).join(sizes, "group").where(F.col("chance") < SUBSET / F.col("count")).select("group", "stats", "n_words", "n_lines", "word_chars")
     first = staged(subset.groupBy("group").applyInArrow(_first_estimate, "group string, shape array<double>"), "first-shapes")
-    p = len(NOISE)
     near = sound.join(first, "group").where(_distance() <= NEAR)
     total = near.groupBy("group").agg(
         F.count("*").alias("n"),
-        F.array(*[F.sum(F.col("stats")[i]) for i in range(p)]).alias("sums"),
-        F.array(*[F.sum(F.col("stats")[i] * F.col("stats")[j]) for i in range(p) for j in range(p)]).alias("products"),
+        F.array(*[F.sum(F.col("stats")[i]) for i in range(SIZE)]).alias("sums"),
+        F.array(*[F.sum(F.col("stats")[i] * F.col("stats")[j]) for i in range(SIZE) for j in range(SIZE)]).alias("products"),
     )
     return staged(total.join(first, "group").mapInArrow(_final_estimate, "group string, shape array<double>"), "shapes")
