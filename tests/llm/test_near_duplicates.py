@@ -36,6 +36,16 @@ def test_documents(documents, size, percent):
     assert sum(not x[3] for x in want) > 15
 
 
+def test_pairs_at_the_threshold_share_a_key():
+    r = np.random.default_rng(5)
+    half, missed = near_duplicates.BANDS, 0
+    for _ in range(3000):  # 80 of 100 values are shared
+        x = r.integers(0, 2**63, 100).astype(np.uint64)
+        same = near_duplicates.bands(x[:90]) == near_duplicates.bands(x[10:])
+        missed += not (same[:half].any() and same[half:].any())
+    assert missed <= 1
+
+
 def test_blocks_of_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)
     base = [f"w{k}" for k in range(120)]

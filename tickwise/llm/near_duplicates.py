@@ -22,8 +22,8 @@ from tickwise.llm.storage import staged
 from tickwise.llm.text import WordHashes, lower_words, mapped, mixed, slices, texts, windows
 
 #: Bands in each of the two collections, and hashes in a band. At a similarity of 0.8,
-#: a pair shares no key with a probability of about 1 in 150, at 0.85 of 1 in 1,000, at 0.9 of 1 in 30,000.
-BANDS, ROWS = 8, 3
+#: a pair shares no key with a probability of about 1 in 48,000, at 0.85 of 1 in 2,000,000.
+BANDS, ROWS = 16, 3
 #: Documents in a block of the exact comparison, and shingles in one, about.
 BLOCK, BLOCK_SHINGLES = 256, 1_000_000
 _SEEDS = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
