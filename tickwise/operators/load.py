@@ -66,10 +66,10 @@ def sums_before(rows: DataFrame, keys: list[str], value: str, name: str) -> Data
     """
     ranges = session.materialize(rows.repartitionByRange(*keys).withColumn("_range", F.spark_partition_id()))
     upto = lambda window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    before = (ranges.groupBy("_range").agg(F.sum(value).alias(value))
-              .select("_range", upto(Window.orderBy("_range")).alias("_before")))
-    return (ranges.join(before, "_range")
-            .withColumn(name, F.col("_before") + upto(Window.partitionBy("_range").orderBy(*keys))).drop("_range", "_before"))
+    earlier = (ranges.groupBy("_range").agg(F.sum(value).alias(value))
+               .select("_range", upto(Window.orderBy("_range")).alias("_earlier")))
+    return (ranges.join(earlier, "_range")
+            .withColumn(name, F.col("_earlier") + upto(Window.partitionBy("_range").orderBy(*keys))).drop("_range", "_earlier"))
 
 
 def number_new_rows(bars: DataFrame, last_id, order_keys=("company_id",)) -> DataFrame:

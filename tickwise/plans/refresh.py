@@ -59,8 +59,8 @@ def table_bootstrap(seed: DataFrame, tables: BatchTables) -> DataFrame:
     if not seed.where(F.col("symbol").isNull()).isEmpty():
         raise ValueError("seed rows must have a symbol")
     spark = seed.sparkSession
-    numbered = (sums_before(seed.withColumn("_one", F.lit(1)), ["ordinal"], "_one", "_before")
-                .select((F.col("_before") + 1).cast("long").alias("company_id"), "company_name", "symbol"))
+    numbered = (sums_before(seed.withColumn("_one", F.lit(1)), ["ordinal"], "_one", "_position")
+                .select((F.col("_position") + 1).cast("long").alias("company_id"), "company_name", "symbol"))
     company = numbered.select(
         "company_id", "company_name", "symbol",
         F.lit(None).cast(schemas.PRICE).alias("current_price"),
