@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import session
-from tickwise.llm import archive, interpolated_lm, language, near_duplicates, outliers, packing, pieces, token_files, vectors, weak_quality
+from tickwise.llm import archive, collocations, interpolated_lm, language, near_duplicates, outliers, packing, periodic_runs, pieces, slot_shards, token_files, vectors, weak_quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,27 @@ def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of each document, and whether they fit its language and source."""
     found = outliers.judged(_table(spark, folder, "documents"), ["doc_id"])
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its runs, the one with most periods, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.collapsed(docs)
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.reduce("runs", F.try_element_at("runs", F.lit(1)), lambda a, b: F.when(more(b, a), b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period", F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents written into 16 shards of near equal size, as read back from them."""
+    made = session.run_dir(spark, "shards")
+    slot_shards.write(_table(spark, folder, "documents"), made)
+    return slot_shards.read(spark, made).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose two or three words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
