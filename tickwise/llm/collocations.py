@@ -10,115 +10,184 @@ overlap belongs to the later chunk, so each occurrence counts once.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import functools
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import staged
-from tickwise.llm.text import WordHashes, mapped, slices, windows
+from tickwise.llm.text import mapped, mixed, slices, windows
 
 #: One word run in so many starts a new chunk.
 TRIGGER = 16
 #: Text to parse at once, about.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 _BREAK = b"."
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + 9 * _BREAK)
 
 
-class _Words(dict):
-    """Numbers words in the order in which they are first seen."""
+#: 64-bit numbers for bytes, and a multiplier with its inverse, which together make up a word's hash.
+_BYTES = np.random.default_rng(1).integers(0, 2**64, 256, dtype=np.uint64)
+_STEP = 0x9E3779B97F4A7C15
+_BACK = pow(_STEP, -1, 2**64)
+#: Bits of a phrase's hash that tell frequent ones apart, and those of the largest filter made of them (64 MB).
+_KEY_BITS, _FILTER_BITS = 40, 29
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
 
+@functools.lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.cumprod(np.full(n, _STEP, np.uint64)), np.cumprod(np.full(n, _BACK, np.uint64))
+
+
+class _Words:
+    """Where the words of a text without upper case start and end, in which piece each is, and 64-bit hashes of them."""
+
+    def __init__(self, data: bytes):
+        codes = np.frombuffer(data, np.uint8)
+        is_break, blank = codes == ord(_BREAK), (codes == ord(" ")) | (codes == ord("\t"))
+        edges = np.flatnonzero(np.diff(is_break | blank, prepend=True, append=True))
+        self.start, self.end = edges[::2], edges[1::2]
+        self.piece = np.cumsum(is_break)[self.start]
+        up, down = _powers(1 << len(data).bit_length())
+        sums = np.append(np.uint64(0), np.cumsum(_BYTES[codes] * up[: len(data)]))
+        self.hashes = mixed((sums[self.end] - sums[self.start]) * down[self.start])
 
-def _grouped(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each distinct key stands first, the sum of its weights, and for each key its number among the distinct ones."""
-    order = np.argsort(keys, kind="stable")
-    is_new = np.diff(keys[order], prepend=-1) != 0
-    new, rank = np.flatnonzero(is_new), np.empty(len(keys), np.int64)
-    rank[order] = np.cumsum(is_new) - 1
-    return order[new], np.add.reduceat(weights[order], new) if len(new) else weights[:0], rank
+
+def _joined(column: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All texts of a column as pieces of one, and where each text ends."""
+    texts = pc.fill_null(column.cast(pa.binary()), b"")
+    whole = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
+    return pc.binary_join(whole, _BREAK)[0].as_py().translate(_LOWER), np.cumsum(pc.binary_length(texts).to_numpy() + 1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Distinct chunks of each slice of texts; ``cut`` says that the text goes on, overlapping, in another."""
-    hashes = WordHashes()
+    """The chunks of each text; ``cut`` says that the piece goes on in the next one, which overlaps."""
     overlap = longest - 1
     for batch in slices(batches, "text", TEXT_BYTES):
-        found: dict[tuple[str, bytes, bool], int] = {}
-        spoken = defaultdict(list)
-        for lang, text in zip(batch.column("lang").to_pylist(), pc.fill_null(batch.column("text").cast(pa.binary()), b"").to_pylist(), strict=True):
-            spoken[lang].append(text)
-        for lang, texts in spoken.items():
-            data = _BREAK.join(texts).translate(_LOWER)
-            words = data.replace(_BREAK, b" . ").split()
-            words.append(_BREAK)
-            text = b" ".join(words)
-            n = len(words)
-            is_break = np.fromiter(map(_BREAK.__eq__, words), bool, n)
-            at = np.cumsum([0, *map(len, words)]) + np.arange(n + 1)  # where words begin in the text
-            stops = np.flatnonzero(is_break)  # each piece ends before one
-            starts = np.append(0, stops[:-1] + 1)
-            # A run of words whose hash asks for it ends one chunk and starts the next, unless it starts the piece.
-            asks = np.flatnonzero(windows(hashes.of(words), overlap) % np.uint64(TRIGGER) == 0) if overlap else stops[:0]
-            piece = np.searchsorted(stops, asks)
-            asks = asks[(asks > starts[piece]) & (asks + overlap <= stops[piece])]
-            begin = np.sort(np.concatenate([starts, asks]))
-            piece = np.searchsorted(stops, begin)
-            cut = np.append(piece[1:] == piece[:-1], False)
-            end = np.where(cut, np.append(begin[1:], 0) + overlap, stops[piece])
-            full = end > begin
-            for a, b, c in zip(at[begin[full]].tolist(), (at[end[full]] - 1).tolist(), cut[full].tolist(), strict=True):
-                key = (lang, text[a:b], c)
-                found[key] = found.get(key, 0) + 1
-        if found:
-            langs, chunks, cuts = zip(*found, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(cuts), pa.array(found.values(), pa.int64())], names=["lang", "chunk", "cut", "n"])
-
-
-def _phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Phrases of up to ``longest`` words with their weighted counts in each batch of chunks; the empty one counts all words."""
+        data, text_ends = _joined(batch.column("text"))
+        words = _Words(data)
+        if not len(words.start):
+            continue
+        # A run of words whose hash asks for it ends one chunk and starts the next, unless it starts the piece.
+        asks = windows(words.hashes, overlap) % np.uint64(TRIGGER) == 0
+        n, piece = len(words.start), words.piece
+        first = np.diff(piece, prepend=-1) != 0
+        asks = np.flatnonzero(asks & ~first[: len(asks)] & (piece[: len(asks)] == piece[overlap - 1 :]))
+        begin = np.union1d(np.flatnonzero(first), asks)
+        cut = np.append(piece[begin[1:]] == piece[begin[:-1]], False)
+        last = np.append(begin[1:], n) - 1 + overlap * cut
+        # Words lie one space apart in the dictionary.
+        apart = (words.start[1:] - words.end[:-1] != 1) | (np.frombuffer(data, np.uint8)[words.end[:-1]] != ord(" "))
+        wide = np.append(0, np.cumsum(apart))
+        odd = wide[last] != wide[begin]
+        chunks = [b" ".join(data[a:b].split()) if o else data[a:b] for a, b, o in zip(words.start[begin].tolist(), words.end[last].tolist(), odd.tolist(), strict=True)]
+        langs = batch.column("lang").take(pa.array(np.searchsorted(text_ends, words.start[begin], side="right")))
+        yield pa.RecordBatch.from_arrays([langs, pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(cut)], names=["lang", "chunk", "cut"])
+
+
+class _Phrases:
+    """The phrases that chunks own, by size: those that start before the overlap with the next chunk."""
+
+    def __init__(self, batch: pa.RecordBatch, longest: int):
+        self.data, ends = _joined(batch.column("chunk"))
+        self.words = _Words(self.data)
+        chunk = self.words.piece
+        after = np.cumsum(np.bincount(chunk, minlength=len(ends)))  # the first word after each chunk
+        cut = batch.column("cut").to_numpy(zero_copy_only=False)
+        self.own = np.arange(len(chunk)) < (after - (longest - 1) * cut)[chunk]
+        self.room = after[chunk] - np.arange(len(chunk))
+        self.weight = batch.column("n").to_numpy()[chunk]
+        langs = batch.column("lang").dictionary_encode()
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[chunk]
+        self.salt = np.array([crc32(x.encode()) for x in self.langs.to_pylist()], np.uint64)[self.lang] << np.uint64(32)
+
+    def hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """First words of the phrases of ``size`` words, and the phrases' hashes, which depend on the language."""
+        at = np.flatnonzero(self.own & (self.room >= size))
+        return at, mixed(windows(self.words.hashes, size)[at] ^ self.salt[at])
+
+
+def _summed(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and the sum of its weights."""
+    order = np.argsort(keys, kind="stable")
+    new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))[: len(keys)]
+    return order[new], np.add.reduceat(weights[order], new) if len(new) else weights[:0]
+
+
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
+
+
+def _short_keys(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of single words and pairs with their weighted counts in each batch of chunks."""
+    for batch in slices(batches, "chunk", TEXT_BYTES):
+        phrases = _Phrases(batch, longest)
+        for size in (1, 2):
+            at, hashes = phrases.hashes(size)
+            keys = _keys(hashes)
+            first, total = _summed(keys, phrases.weight[at])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(total)], names=["key", "n"])
+
+
+def _likely_phrases(batches: Iterator[pa.RecordBatch], longest: int, bits: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Phrases with their weighted counts in each batch of chunks, if all words and pairs in them may be frequent; the empty one counts all words."""
+    known = np.frombuffer(bits.value, np.uint8)
     for batch in slices(batches, "chunk", TEXT_BYTES):
-        langs, lang = np.unique(np.array(batch.column("lang").to_pylist(), dtype=object), return_inverse=True)
-        chunks = [x.split(b" ") for x in batch.column("chunk").cast(pa.binary()).to_pylist()]
-        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-        numbers = _Words()
-        words = np.concatenate([np.fromiter(map(numbers.__getitem__, x), np.int64, len(x)) for x in chunks])
-        names = pa.array(numbers, pa.binary()).cast(pa.string())
-        ends = np.cumsum(sizes)
-        end = np.repeat(ends, sizes)
-        # The overlap's phrases are the next chunk's.
-        own = np.arange(len(words)) < end - np.repeat(np.where(batch.column("cut").to_numpy(zero_copy_only=False), longest - 1, 0), sizes)
-        weight, spoken = np.repeat(batch.column("n").to_numpy(), sizes), np.repeat(lang, sizes)
-        at = np.flatnonzero(own)
-        keys = spoken[at]
-        for size in range(longest + 1):
-            first, total, rank = _grouped(keys, weight[at])
-            places = at[first]
-            phrases = pc.binary_join_element_wise(*(names.take(pa.array(words[places + k])) for k in range(size)), " ") if size else pa.array([""] * len(places))
-            yield pa.RecordBatch.from_arrays([pa.array(langs).take(pa.array(spoken[places])), phrases, pa.array(total)], names=["lang", "phrase", "n"])
-            # Each phrase that has room takes one more word.
-            room = at + size < end[at]
-            at, keys = at[room], rank[room] * len(numbers) + words[at[room] + size]
+        phrases = _Phrases(batch, longest)
+        words, data = phrases.words, phrases.data
+        total = np.bincount(phrases.lang[phrases.own], phrases.weight[phrases.own], len(phrases.langs)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([phrases.langs, pa.array([""] * len(total), pa.string()), pa.array(total)], names=["lang", "phrase", "n"])
+        pairs = np.zeros(len(words.start) + longest, dtype=bool)
+        # A pair that starts in the overlap is the next chunk's, yet ends longer phrases of this one.
+        phrases.own, own = phrases.room > 0, phrases.own
+        for size in range(1, longest + 1):
+            at, hashes = phrases.hashes(size)
+            if size < 3:
+                bit = _keys(hashes) % (8 * len(known))
+                likely = (known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+                if size == 2:
+                    pairs[at] = likely
+            else:
+                likely = np.all([pairs[at + k] for k in range(size - 1)], axis=0)
+            likely &= own[at]
+            at, hashes = at[likely], hashes[likely]
+            first, total = _summed(hashes, phrases.weight[at])
+            at = at[first]
+            texts = [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at + size - 1].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([phrases.langs.take(pa.array(phrases.lang[at])), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total)], names=["lang", "phrase", "n"])
+
+
+def _filter_of(keys: DataFrame) -> Broadcast:
+    """A bit for each key, for all tasks; at most 64 MB, however many keys there are."""
+    bits = min(_FILTER_BITS, max(15, (16 * keys.count()).bit_length()))
+    bit = F.col("key") % F.lit(1 << bits)
+    parts = keys.groupBy((bit / 32768).cast("int").alias("part")).agg(F.bitmap_construct_agg(bit % 32768).alias("bits")).collect()
+    found = np.zeros((1 << bits) // 8, np.uint8)
+    for r in parts:
+        found[4096 * r.part : 4096 * (r.part + 1)] = np.frombuffer(r.bits, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(found.tobytes())
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words that occur ``least`` times in a language, and each language's number of words.
 
     Phrases come as ``lang``, ``phrase``, their number of ``words`` and their count ``n``.
+    A phrase is no more frequent than the words and pairs in it. So these are counted
+    first, by hashes, and only phrases made of frequent ones are written out and counted.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    chunks = mapped(docs, lambda batches: _chunks(batches, longest), "lang string, chunk string, cut boolean, n bigint")
-    dictionary = staged(chunks.groupBy("lang", "chunk", "cut").agg(F.sum("n").alias("n")), "chunks")
-    phrases = mapped(dictionary, lambda batches: _phrases(batches, longest), "lang string, phrase string, n bigint")
+    chunks = mapped(docs, lambda batches: _chunks(batches, longest), "lang string, chunk string, cut boolean")
+    dictionary = staged(chunks.groupBy("lang", "chunk", "cut").agg(F.count("*").alias("n")), "chunks")
+    short = mapped(dictionary, lambda batches: _short_keys(batches, longest), "key bigint, n bigint")
+    bits = _filter_of(staged(short.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "keys"))
+    phrases = mapped(dictionary, lambda batches: _likely_phrases(batches, longest, bits), "lang string, phrase string, n bigint")
     counts = phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
     counts = staged(counts.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))), "phrases")
     return counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("n").alias("total"))
