@@ -25,7 +25,7 @@ from tickwise.llm.storage import staged
 from tickwise.llm.text import mapped, mixed, slices, windows
 
 #: One word run in so many starts a new chunk.
-TRIGGER = 16
+TRIGGER = 64
 #: Text to parse at once, about.
 TEXT_BYTES = 2 << 20
 
@@ -108,9 +108,9 @@ class _Phrases:
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[chunk]
         self.salt = np.array([crc32(x.encode()) for x in self.langs.to_pylist()], np.uint64)[self.lang] << np.uint64(32)
 
-    def hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def hashes(self, size: int, own: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """First words of the phrases of ``size`` words, and the phrases' hashes, which depend on the language."""
-        at = np.flatnonzero(self.own & (self.room >= size))
+        at = np.flatnonzero(self.own & (self.room >= size) if own else self.room >= size)
         return at, mixed(windows(self.words.hashes, size)[at] ^ self.salt[at])
 
 
@@ -125,42 +125,51 @@ def _keys(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _KEY_BITS)).astype(np.int64)
 
 
-def _short_keys(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of single words and pairs with their weighted counts in each batch of chunks."""
-    for batch in slices(batches, "chunk", TEXT_BYTES):
-        phrases = _Phrases(batch, longest)
-        for size in (1, 2):
-            at, hashes = phrases.hashes(size)
-            keys = _keys(hashes)
-            first, total = _summed(keys, phrases.weight[at])
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(total)], names=["key", "n"])
+class _Frequent:
+    """Tells by their hashes which phrases may be frequent; it forgets none that are."""
+
+    def __init__(self, bits: Broadcast | None):
+        self.bits = np.frombuffer(bits.value, np.uint8) if bits else None
 
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        if self.bits is None:
+            return np.ones(len(hashes), dtype=bool)
+        bit = _keys(hashes) % (8 * len(self.bits))
+        return (self.bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
-def _likely_phrases(batches: Iterator[pa.RecordBatch], longest: int, bits: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Phrases with their weighted counts in each batch of chunks, if all words and pairs in them may be frequent; the empty one counts all words."""
-    known = np.frombuffer(bits.value, np.uint8)
+
+def _likely_keys(batches: Iterator[pa.RecordBatch], longest: int, size: int, shorter: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Hashes of phrases of ``size`` words with their weighted counts in each batch of chunks, if both phrases one word shorter may be frequent."""
+    frequent = _Frequent(shorter)
+    for batch in slices(batches, "chunk", TEXT_BYTES):
+        phrases = _Phrases(batch, longest)
+        at, hashes = phrases.hashes(size)
+        if size > 1:
+            likely = np.zeros(len(phrases.room), dtype=bool)
+            inner, found = phrases.hashes(size - 1, own=False)
+            likely[inner] = frequent(found)
+            both = likely[at] & likely[at + 1]
+            at, hashes = at[both], hashes[both]
+        keys = _keys(hashes)
+        first, total = _summed(keys, phrases.weight[at])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(total)], names=["key", "n"])
+
+
+def _likely_phrases(batches: Iterator[pa.RecordBatch], longest: int, bits: list[Broadcast]) -> Iterator[pa.RecordBatch]:
+    """Phrases that may be frequent with their weighted counts in each batch of chunks; the empty one counts all words."""
+    frequent = [_Frequent(x) for x in bits]
     for batch in slices(batches, "chunk", TEXT_BYTES):
         phrases = _Phrases(batch, longest)
-        words, data = phrases.words, phrases.data
+        words = phrases.words
         total = np.bincount(phrases.lang[phrases.own], phrases.weight[phrases.own], len(phrases.langs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([phrases.langs, pa.array([""] * len(total), pa.string()), pa.array(total)], names=["lang", "phrase", "n"])
-        pairs = np.zeros(len(words.start) + longest, dtype=bool)
-        # A pair that starts in the overlap is the next chunk's, yet ends longer phrases of this one.
-        phrases.own, own = phrases.room > 0, phrases.own
         for size in range(1, longest + 1):
             at, hashes = phrases.hashes(size)
-            if size < 3:
-                bit = _keys(hashes) % (8 * len(known))
-                likely = (known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-                if size == 2:
-                    pairs[at] = likely
-            else:
-                likely = np.all([pairs[at + k] for k in range(size - 1)], axis=0)
-            likely &= own[at]
+            likely = frequent[size - 1](hashes)
             at, hashes = at[likely], hashes[likely]
             first, total = _summed(hashes, phrases.weight[at])
             at = at[first]
-            texts = [data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at + size - 1].tolist(), strict=True)]
+            texts = [phrases.data[a:b] for a, b in zip(words.start[at].tolist(), words.end[at + size - 1].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([phrases.langs.take(pa.array(phrases.lang[at])), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(total)], names=["lang", "phrase", "n"])
 
 
@@ -179,14 +188,18 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     """All phrases of up to ``longest`` words that occur ``least`` times in a language, and each language's number of words.
 
     Phrases come as ``lang``, ``phrase``, their number of ``words`` and their count ``n``.
-    A phrase is no more frequent than the words and pairs in it. So these are counted
-    first, by hashes, and only phrases made of frequent ones are written out and counted.
+    A phrase is no more frequent than any phrase in it. So hashes are counted first, from
+    single words up, each time only those of phrases made of frequent ones. Phrases are
+    written out and counted at last, if their hashes are frequent.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     chunks = mapped(docs, lambda batches: _chunks(batches, longest), "lang string, chunk string, cut boolean")
     dictionary = staged(chunks.groupBy("lang", "chunk", "cut").agg(F.count("*").alias("n")), "chunks")
-    short = mapped(dictionary, lambda batches: _short_keys(batches, longest), "key bigint, n bigint")
-    bits = _filter_of(staged(short.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "keys"))
+    bits: list[Broadcast] = []
+    for size in range(1, longest + 1):
+        shorter = bits[-1] if bits else None
+        keys = mapped(dictionary, lambda batches, size=size, shorter=shorter: _likely_keys(batches, longest, size, shorter), "key bigint, n bigint")
+        bits.append(_filter_of(staged(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "keys")))
     phrases = mapped(dictionary, lambda batches: _likely_phrases(batches, longest, bits), "lang string, phrase string, n bigint")
     counts = phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
     counts = staged(counts.withColumn("words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))), "phrases")
