@@ -19,6 +19,7 @@ from tickwise.operators import documents, enrich, legs, load, quality, replay, r
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.plans import daily_load as daily_load_plan
+from tickwise.plans.daily_runs import DailyRuns
 from tickwise.plans.landing import Landing
 from tickwise.plans import refresh
 from tickwise.plans.warehouse import BatchTables
@@ -250,6 +251,12 @@ def corrections_report(spark: SparkSession, root: str) -> DataFrame:
     return load.corrections_report(ld.firms, documents.price_files(ld.entries), ld.parsed_all, counted_bars(ld.history))
 
 
+def history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Stored history with re-sent corrections applied and missing days filled, up to each company's mark."""
+    ld = Landing(spark, root)
+    return load.history_repair(ld.firms, ld.parsed_all, ld.history)
+
+
 # -- stock splits -------------------------------------------------------------------
 
 # The single split applied by ``split_single``: company 1, 2012-06-01, ratio 3.
@@ -434,6 +441,23 @@ def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
     return daily_load_plan.run_quarantine_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
 
 
+def _daily_runs(spark: SparkSession, root: str) -> DailyRuns:
+    runs = DailyRuns(BatchTables(spark, session.job_dir(spark, "daily-runs", root)), tables.firms(spark, root),
+                     tables.feed_entries(spark, root), tables.cap_files(spark, root), tables.bar_history(spark, root), FAST, SLOW)
+    runs.catch_up()
+    return runs
+
+
+def daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One load for each landing day, each going on from the last: the bars that every run appended."""
+    return _daily_runs(spark, root).appended()
+
+
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched history rows that each daily run added or changed, old legs it closed included."""
+    return _daily_runs(spark, root).changes()
+
+
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run: load, indicators, golden and death legs, as one enriched history."""
     wh = _loaded_tables(spark, "full-refresh")
@@ -527,3 +551,13 @@ def cap_history(spark: SparkSession, root: str) -> DataFrame:
     """Every market cap a company has reported across deliveries, with the file that carried it."""
     ld = Landing(spark, root)
     return load.cap_history(ld.firms, ld.caps_parsed)
+
+
+def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Daily value of following the crosses with equal weights, against holding every company."""
+    return reports.crossover_backtest(_adjusted_signals(spark, root))
+
+
+def report_charts(spark: SparkSession, root: str) -> DataFrame:
+    """Split-adjusted weekly candles per company with averages and crosses, to draw charts from."""
+    return reports.report_charts(_adjusted_signals(spark, root), tables.firms(spark, root))

@@ -13,6 +13,8 @@ measured size allows and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,6 +250,30 @@ def corrections_report(firms: DataFrame, files: DataFrame, documents_all: DataFr
                     F.col("sent_price_close").alias("sent_close"), "fields_changed"))
 
 
+def history_repair(firms: DataFrame, documents_all: DataFrame, history: DataFrame) -> DataFrame:
+    """Stored bars with the values that valid files re-sent, plus the days they fill, one row per company and day.
+
+    Only days up to a company's mark are repaired; later ones are for the load. The
+    latest landed file holding a day counts, value by value: a NULL sent keeps the
+    stored value. ``documents_all`` are all parsed price entries. Stored and sent bars
+    meet in one aggregate, so copies and re-sent days are combined before the shuffle.
+    """
+    alone = firm_symbols(firms).where((F.col("symbol_firms") == 1) & F.col("current_price_date").isNotNull())
+    names = alone.select("company_id", price_file_name(F.col("symbol_clean")).alias("file_name"), F.col("current_price_date").alias("mark"))
+    values = F.struct(*ENTRY_FIELDS)
+    sent = (documents_all.where(F.col("file_ok") & F.col("day_key").isNotNull()).join(names, "file_name").where(F.col("price_date") <= F.col("mark"))
+            .select("company_id", "price_date", F.lit(None).cast("bigint").alias("history_id"), F.struct("landed_at", "file_id").alias("file"), values.alias("bar")))
+    stored = history.select("company_id", "price_date", "history_id", F.lit(None).cast(sent.schema["file"].dataType).alias("file"), values.alias("bar"))
+    days = stored.unionByName(sent).groupBy("company_id", "price_date").agg(
+        F.max("history_id").alias("history_id"), F.max_by("bar", "history_id").alias("old"), F.max("file").alias("file"), F.max_by("bar", "file").alias("new"))
+    repaired = {c: F.coalesce(F.col("new")[c], F.col("old")[c]) for c in ENTRY_FIELDS}
+    same = reduce(lambda a, b: a & b, (v.eqNullSafe(F.col("old")[c]) for c, v in repaired.items()))
+    change = F.when(F.col("history_id").isNull(), "filled").when(same, "kept").otherwise("corrected")
+    rows = session.stored(days.select("history_id", "company_id", "price_date", *[v.alias(c) for c, v in repaired.items()], change.alias("change"),
+                                      F.when(change != "kept", F.col("file.file_id")).alias("file_id")), "repaired-bars")
+    filled = number_new_rows(rows.where("change = 'filled'").drop("history_id"), last_history_id(history))
+    return rows.where("change <> 'filled'").unionByName(filled)
+
 
 def cap_history(firms: DataFrame, caps_parsed: DataFrame) -> DataFrame:
     """Every market-cap file ever landed for each company's cleaned symbol, with its parsed state."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise import schemas
 from tickwise.functions.decimals import mean_difference_sign
+from tickwise.functions.symbols import clean_symbol
 from tickwise.operators.bars import by_date
 from tickwise.operators.indicators import average_columns, signal_from_trend
 from tickwise.operators.legs import later, percent_change, price_change
@@ -356,3 +357,44 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
             .select("company_id", F.col("w.peak.date").alias("peak_date"), F.col("w.peak.close").alias("peak_close"),
                     F.col("w.trough_date").alias("trough_date"), F.col("w.trough_close").alias("trough_close"),
                     F.col("w.drawdown").alias("max_drawdown")))
+
+
+# -- strategy and charts ------------------------------------------------------------------
+
+def crossover_backtest(signals: DataFrame) -> DataFrame:
+    """Daily value of an equal-weighted portfolio that follows the crosses, against holding every company.
+
+    A company is held on a bar when its latest earlier signal is a golden cross. Bars
+    without a positive close are not priced; the next return reaches back over them.
+    Returns are summed up per day before anything is in one place, so the running
+    product sees one row for each day of the calendar.
+    """
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    price = F.when(F.col("price_close") > 0, F.col("price_close").cast("double"))
+    bars = signals.select(
+        "company_id", "price_date", (price / F.last(price, ignorenulls=True).over(before) - 1).alias("r"),
+        F.coalesce(F.last("crossover_signal", ignorenulls=True).over(before) == GOLDEN, F.lit(False)).alias("held"))
+    held = F.when(F.col("held"), F.col("r"))
+    days = bars.where(F.col("r").isNotNull()).groupBy("price_date").agg(
+        F.count("r").alias("companies"), F.count(held).alias("held"), F.avg("r").alias("market_return"),
+        F.coalesce(F.avg(held), F.lit(0.0)).alias("strategy_return"))
+    so_far = Window.orderBy("price_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("*", F.product(1 + F.col("market_return")).over(so_far).alias("market_value"),
+                       F.product(1 + F.col("strategy_return")).over(so_far).alias("strategy_value"))
+
+
+def report_charts(signals: DataFrame, firms: DataFrame) -> DataFrame:
+    """Weekly candles per company, Monday to Sunday, with the averages and crosses of the week.
+
+    First, last, highest and lowest prices skip NULLs. The bars are already dealt by
+    company, so weeks are formed where they lie.
+    """
+    day = F.col("price_date")
+    known = lambda c: F.when(F.col(c).isNotNull(), day)
+    weeks = signals.withColumn("week_start", F.trunc("price_date", "week")).groupBy("company_id", "week_start").agg(
+        F.count("*").alias("bars"), F.min_by("price_open", known("price_open")).alias("week_open"), F.max("price_high").alias("week_high"),
+        F.min("price_low").alias("week_low"), F.max_by("price_close", known("price_close")).alias("week_close"),
+        F.sum("volume").cast("decimal(38,2)").alias("volume"), F.max_by("sma_fast", day).alias("sma30"), F.max_by("sma_slow", day).alias("sma60"),
+        F.count(F.when(F.col("crossover_signal") == GOLDEN, 1)).alias("golden"), F.count(F.when(F.col("crossover_signal") == DEATH, 1)).alias("death"))
+    symbols = firms.select("company_id", clean_symbol(F.col("symbol")).alias("symbol"))
+    return weeks.join(symbols, "company_id", "left").select("company_id", "week_start", "symbol", *weeks.columns[2:])
