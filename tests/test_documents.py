@@ -36,6 +36,33 @@ def test_cap_files_are_read_exactly(spark):
     assert found == {0: ("value", D("123456789012345678.25")), 1: ("invalid", None), 2: ("null", None), 3: ("missing", None)}
 
 
+def test_long_documents_neither_stop_the_run_nor_the_others(spark):
+    """Deliberately oversized texts, made up for the test: members, escapes, blanks and nesting by the ten thousands."""
+    many = ", ".join(f'"m{k}": "{k}"' for k in range(100_000))
+    escapes = '{"o": "' + 100_000 * "\\n" + '", "h": "2", "l": "1", "c": "1", "v": "1"}'
+    blanks = '{"o": "1' + 100_000 * " " + '2", "h": "2", "l": "1", "c": "1", "v": "1"}'
+    good = '{"o": "1", "h": "2", "l": "1", "c": "1", "v": "1"}'
+    rows = parsed(spark, ["{" + many + "}", '{"n": [1], ' + many + "}", escapes, blanks, 50_000 * '{"a":' + "1" + 50_000 * "}", 100_000 * "{", good])
+    assert [(r.is_object, r.width) for r in rows] == [(True, 100_000), (True, 100_001), (True, 5), (True, 5), (False, None), (False, None), (True, 5)]
+    assert [r.entry_ok for r in rows] == 6 * [False] + [True]
+    caps = cap_file(1, "AAA", "{" + many + ', "market_cap": 7}') + cap_file(2, "BBB", '{"n": {}, ' + many + ', "market_cap": 123456789012345678.25}')
+    found = {r.file_id: r.market_cap for r in documents.market_caps(spark.createDataFrame(caps, schemas.CAP_FILES)).collect()}
+    assert found == {1: D(7), 2: D("123456789012345678.25")}
+
+
+def test_what_only_looks_like_json_is_refused(spark):
+    """Also long numbers beside a nested member keep their digits."""
+    fives = lambda first: '{"o": %s, "h": "2", "l": "1", "c": "1", "v": "1"}' % first
+    texts = ["{'o': '1', 'h': '2', 'l': '1', 'c': '1', 'v': '1'}", fives("NaN"), fives("01"), fives("[1]").replace('"v": "1"', '"v": 123456789012345678901.25')]
+    rows = parsed(spark, texts)
+    assert [r.is_object for r in rows] == [False, False, False, True]
+    assert (rows[3].volume, rows[3].entry_ok) == (D("123456789012345678901.25"), False)
+    bodies = ["{'market_cap': 5}", '{"market_cap": 1234567890123456789.25, "n": [1]}', '{"market_cap": 1, "n": {}, "market_cap": 2}']
+    found = {r.file_id: (r.cap_state, r.market_cap) for r in documents.market_caps(
+        spark.createDataFrame(sum((cap_file(k, "AAA", x) for k, x in enumerate(bodies)), []), schemas.CAP_FILES)).collect()}
+    assert found == {0: ("invalid", None), 1: ("value", D("1234567890123456789.25")), 2: ("value", D(2))}
+
+
 def stored(spark, bars):
     return spark.createDataFrame([(k + 1, 1, day, *(None if x is None else D(x) for x in prices)) for k, (day, prices) in enumerate(bars)], schemas.BAR_HISTORY)
 

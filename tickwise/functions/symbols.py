@@ -22,7 +22,7 @@ CAP_NAME = r"^stock_data_MC_(.+)\.json$"
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.btrim(text, F.lit(" \t\n\v\f\r"))
 
 
 def clean_symbol(symbol: Column) -> Column:

@@ -105,36 +105,57 @@ def entries_of_files(entries: DataFrame, file_ids: DataFrame) -> DataFrame:
     return distinct_entries(entries).join(ids, "file_id", "left_semi")
 
 
-_TEXT = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# Patterns over documents never step back into a repeated part (``++`` and ``*+``): a JSON
+# text reads in one way only, and so matching takes no more stack for a longer one.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A member of an object without nested values: its name, then a text or a bare value.
-_MEMBER = rf'({_TEXT})\s*:\s*({_TEXT}|[^\s",{{}}\[\]]+)'
-_PLAIN_MEMBER = _MEMBER.replace(f"({_TEXT})", f"(?:{_TEXT})", 1).replace(f"({_TEXT}|", f"(?:{_TEXT}|")
-_FLAT = rf"^\s*\{{\s*(?:{_PLAIN_MEMBER}(?:\s*,\s*{_PLAIN_MEMBER})*)?\s*\}}\s*$"
+_VALUE = rf'{_TEXT}|[^\s",{{}}\[\]]++'
+_MEMBER = rf'({_TEXT})\s*+:\s*+({_VALUE})'
+_PLAIN_MEMBER = rf'{_TEXT}\s*+:\s*+(?:{_VALUE})'
+_FLAT = rf"^\s*+\{{\s*+(?:{_PLAIN_MEMBER}(?:\s*+,\s*+{_PLAIN_MEMBER})*+)?+\s*+\}}\s*+$"
+
+# What Spark's reader would let pass though it isn't JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _unquoted(token: Column) -> Column:
     """The text of a JSON token: NULL for null, digits as written for a number."""
-    escaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>")[0]
+    escaped = F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>", _STRICT)[0]
     return (F.when(token == "null", F.lit(None)).when(~token.startswith('"'), token)
             .when(token.contains("\\"), escaped).otherwise(F.regexp_replace(token, '^"|"$', "")))
 
 
-def object_members(text: Column) -> tuple[Column, Column, Column]:
-    """Whether ``text`` is one JSON object and nothing else, its member names, and its values' texts, in order.
+class JsonObject:
+    """A column's texts as JSON objects, each with its members in order.
 
     Values are taken from the text itself, so repeated names and long numbers stay
     as they were sent. In an object with nested values, which no document here should
-    have, they come from the parser.
+    have, they come from the parser, by name.
     """
-    # As an array's only element, an object can't be followed by other text.
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    is_object = F.coalesce((F.size(alone) == 1) & alone[0].isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
-    flat = text.rlike(_FLAT)
-    parsed, keys = F.from_json(text, "map<string,string>"), F.json_object_keys(text)
-    names = F.when(flat, F.transform(F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(1)), _unquoted)).otherwise(keys)
-    values = F.when(flat, F.transform(F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(2)), _unquoted)).otherwise(
-        F.transform(keys, lambda k: F.try_element_at(parsed, k)))
-    return is_object, F.when(is_object, names), F.when(is_object, values)
+
+    def __init__(self, text: Column):
+        # As an array's only element, an object can't be followed by other text.
+        alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", _STRICT)
+        self.valid = F.coalesce((F.size(alone) == 1) & alone[0].isNotNull() & text.rlike(r"^\s*\{"), F.lit(False))
+        self._flat = text.rlike(_FLAT)
+        self._keys = F.json_object_keys(text)
+        self._tokens = F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(2))
+        # A variant keeps all digits of a number but takes no repeated names.
+        self._parsed = F.coalesce(F.try_parse_json(text).try_cast("map<string,string>"), alone[0])
+        self.names = F.when(self.valid, F.when(
+            self._flat, F.transform(F.regexp_extract_all(text, F.lit(_MEMBER), F.lit(1)), _unquoted)).otherwise(self._keys))
+
+    def first_values(self, n: int) -> Column:
+        """The texts of the first ``n`` members' values."""
+        return F.when(self.valid, F.when(self._flat, F.transform(F.slice(self._tokens, 1, n), _unquoted)).otherwise(
+            F.transform(F.slice(self._keys, 1, n), lambda k: F.try_element_at(self._parsed, k))))
+
+    def value_of(self, names: Column, name: str) -> Column:
+        """The text of the last value under ``name``, as a JSON reader keeps it; ``names`` are this object's."""
+        last = F.size(names) + 1 - F.array_position(F.reverse(names), name)
+        same_name = F.map_values(F.map_filter(self._parsed, lambda k, _: k == name))
+        return F.when(self._flat, _unquoted(F.try_element_at(self._tokens, last.cast("int")))).otherwise(
+            F.try_element_at(same_name, F.lit(-1)))
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -147,13 +168,13 @@ def parse_entries(entries: DataFrame) -> DataFrame:
     reader keeps) and the per-file ``file_ok``. Rows with a NULL day_key are kept so the file
     checks can see them.
     """
-    found, names, values = object_members(F.col("entry"))
+    entry = JsonObject(F.col("entry"))
     # Copies are collapsed before the file shuffle; a copy that differs only in
     # landing details still sits next to its twin in day order and is dropped here.
     entries = (distinct_entries(entries).withColumn("price_date", parse_day_key(F.col("day_key")))
                .withColumn("_copy", F.lag("entry_seq").over(by_file_day()) == F.col("entry_seq"))
                .where(~F.coalesce(F.col("_copy"), F.lit(False))).drop("_copy"))
-    df = entries.withColumns({"is_object": found, "layout": names, "_values": values})
+    df = entries.withColumns({"is_object": entry.valid, "layout": entry.names, "_values": entry.first_values(ENTRY_WIDTH)})
     cols = {
         "symbol": file_symbol(F.col("file_name")),
         "width": F.when(F.col("is_object"), F.size("layout")),
@@ -249,12 +270,11 @@ def market_caps(caps: DataFrame) -> DataFrame:
 
     A top-level key list tells a missing ``market_cap`` key from a JSON null.
     """
-    found, names, values = object_members(F.col("body"))
-    df = caps.withColumns({"_object": found, "_names": names, "_values": values})
+    body = JsonObject(F.col("body"))
+    df = caps.withColumns({"_object": body.valid, "_names": body.names})
     is_object = F.col("_object")
     has_key = F.array_contains("_names", "market_cap")
-    last = F.size("_names") + 1 - F.array_position(F.reverse("_names"), "market_cap")  # a JSON reader keeps the last of a name
-    raw = F.when(has_key, F.try_element_at("_values", last.cast("int")))
+    raw = F.when(has_key, body.value_of(F.col("_names"), "market_cap"))
     value = parse_decimal(raw, 32, 2)
     state = (F.when(~is_object, "invalid").when(~has_key, "missing").when(raw.isNull(), "null")
              .when(value.isNotNull(), "value").otherwise("invalid"))
