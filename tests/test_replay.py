@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from helpers import diff, rows
 from tickwise import jobs, schemas
 from tickwise.operators import documents, load, replay
+from tickwise.operators.bars import counted_bars
+from tickwise.operators.enrich import enrich_counted
 from tickwise.sources import tables
 from tickwise.sources.landing import cap_rows_as_landed, price_rows_as_landed
+from tickwise.streaming import ingest
 from tickwise.streaming.ingest import DeliveryStream
 
 BAR = ["company_id", "price_date", "price_open", "price_high", "price_low", "price_close", "volume"]
@@ -135,7 +138,6 @@ def test_stream_outputs_equal_sequential_loads(spark, data_dir):
     got_snap = rows(jobs.stream_snapshot_upsert(spark, root).collect())
     assert got_snap == rows(final.collect()), diff(got_snap, rows(final.collect()))
     # Alerts: signals on stored plus streamed bars, for the streamed bars only.
-    from tickwise.operators.bars import counted_bars
     from tickwise.operators.indicators import with_signals
     streamed = spark.createDataFrame([b[:7] for b in bars], schemas.NEW_BARS)
     combined = (tables.bar_history(spark, root).drop("history_id").withColumn("s", F.lit(0))
@@ -160,14 +162,24 @@ def test_sweep_row_for_the_default_windows_agrees_with_golden_legs(spark, data_d
     assert row["death_crosses"] == signals.where("crossover_signal = 'Death Cross'").count()
 
 
-def test_stream_refresh_equals_one_batch_over_stored_plus_replayed_bars(spark, data_dir):
-    from tickwise.streaming.ingest import counted_enrichment
-    root = str(data_dir / "odd")
-    replayed = jobs.delivery_replay(spark, root).drop("delivery_id")
+@pytest.mark.parametrize("whole_after", [1, 30])
+def test_stream_refresh_equals_one_batch_over_stored_plus_replayed_bars(spark, data_dir, scratch, monkeypatch, whole_after):
+    """In several micro-batches, of which each stores only what it touches, or everything."""
+    monkeypatch.setattr(ingest, "WHOLE_AFTER", whole_after)
+    root = str(data_dir / "sf0.01")
     stored = tables.bar_history(spark, root)
-    combined = (stored.withColumn("streamed", F.lit(False))
-                .unionByName(replayed.select(*stored.columns).withColumn("streamed", F.lit(True)))
-                .withColumn("delivery_id", F.lit(None).cast("long")))
-    want = rows(counted_enrichment(combined, 30, 60).drop("streamed", "delivery_id").collect())
-    got = rows(jobs.stream_refresh(spark, root).collect())
+    landing = f"{scratch}/landing"
+    order = _land_deliveries(spark, root, landing)
+    stream = DeliveryStream(spark, tables.firms(spark, root), stored, f"{scratch}/state")
+    stream.run_landed(landing + "/*")
+    assert len(stream.committed()) == len(order)
+    combined = stored.unionByName(stream.appended().select(*stored.columns))
+    want = rows(enrich_counted(counted_bars(combined)).drop("history_id", "price_open", "price_high", "price_low", "volume").collect())
+    got = rows(stream.refreshed().collect())
     assert got == want, diff(got, want)
+    # The last delivery brings bars for few companies, and little is stored for it.
+    last = stream._committed_rows("enriched", stream.committed()[-1:])
+    new = stream._committed_rows("bars", stream.committed()[-1:])
+    assert last.where("change = 'added'").count() == new.count()
+    if whole_after > 1:
+        assert stream._committed_rows("legs", stream.committed()[-1:]).count() == new.select("company_id").distinct().count()

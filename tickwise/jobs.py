@@ -148,7 +148,7 @@ def stale_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_directory(spark: SparkSession, root: str) -> DataFrame:
     """The landing folder as a reader sees it: the latest version of every file name."""
-    return Landing(spark, root).winners
+    return documents.landed_directory(tables.feed_entries(spark, root), tables.cap_files(spark, root))
 
 
 def price_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +180,7 @@ def document_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def file_symbol_match(spark: SparkSession, root: str) -> DataFrame:
     """Every company with its winning price and cap files."""
-    return Landing(spark, root).matches
+    return load.file_symbol_match(tables.firms(spark, root), landed_directory(spark, root))
 
 
 def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +191,8 @@ def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def new_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars dated after each company's high-water mark in its latest valid price file."""
-    return Landing(spark, root).new_bars
+    ld = Landing(spark, root)
+    return load.new_bars(ld.matches, ld.parsed)
 
 
 def history_append(spark: SparkSession, root: str) -> DataFrame:
@@ -418,15 +419,14 @@ def _tables(spark: SparkSession, job: str) -> BatchTables:
     return BatchTables(spark, session.run_dir(spark, job))
 
 
-def _loaded_tables(spark: SparkSession, job: str) -> BatchTables:
+def _loaded_tables(spark: SparkSession, job: str, root: str) -> BatchTables:
     """Where loads keep their tables: in the session's lasting folder if it names one, so that each continues from the last."""
-    lasting = session.tables_dir(spark)
-    return BatchTables(spark, f"{lasting}/loads") if lasting else _tables(spark, job)
+    return BatchTables(spark, session.job_dir(spark, "loads", root)) if session.tables_dir(spark) else _tables(spark, job)
 
 
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """The all-or-nothing daily load; the appended rows, or none when the load is rejected."""
-    wh = _loaded_tables(spark, "daily-load")
+    wh = _loaded_tables(spark, "daily-load", root)
     ld = Landing(spark, root)
     try:
         return daily_load_plan.run_daily_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
@@ -436,7 +436,7 @@ def daily_load(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
     """The per-company load: good companies' bars appended, bad ones quarantined."""
-    wh = _loaded_tables(spark, "quarantine-load")
+    wh = _loaded_tables(spark, "quarantine-load", root)
     ld = Landing(spark, root)
     return daily_load_plan.run_quarantine_load(ld, ld.history, wh).appended.select(*load.APPENDED_COLUMNS)
 
@@ -460,7 +460,7 @@ def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run: load, indicators, golden and death legs, as one enriched history."""
-    wh = _loaded_tables(spark, "full-refresh")
+    wh = _loaded_tables(spark, "full-refresh", root)
     ld = Landing(spark, root)
     out = refresh.full_refresh(ld, ld.history, wh, tables.split_events(spark, root), adjust_splits=False,
                                fast=FAST, slow=SLOW)

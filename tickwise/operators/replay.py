@@ -33,6 +33,9 @@ from tickwise.operators.load import firm_symbols, number_new_rows
 
 PRICE_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,file_ok:boolean,last_day:date,last_close:decimal(18,8)>"
 CAP_STRUCT = "struct<landed_at:timestamp,file_id:bigint,delivery_id:bigint,cap_state:string,market_cap:decimal(32,2)>"
+# What a company's last load put into the company table.
+QUOTE_STRUCT = "struct<d:date,close:decimal(18,8),cap:decimal(32,2)>"
+
 
 def _run():
     return Window.partitionBy("company_id").orderBy("seq")

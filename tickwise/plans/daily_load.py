@@ -88,7 +88,7 @@ def run_daily_load(landing, history: DataFrame, tables: BatchTables, batch_id: s
 
 def run_quarantine_load(landing, history: DataFrame, tables: BatchTables, batch_id: str | None = None) -> LoadResult:
     """Load the good companies; write the bad ones with their reasons to a quarantine table."""
-    batch_id = batch_id or batch_id_of(landing)
+    batch_id = batch_id or f"{batch_id_of(landing)}-quarantine"
     if batch_id in tables.committed():
         return LoadResult(batch_id, tables.rows("history", [batch_id]), tables.rows("company", [batch_id]),
                           tables.rows("audit", [batch_id]), tables.rows("quarantine", [batch_id]))

@@ -26,8 +26,7 @@ from tickwise.plans.warehouse import BatchTables
 
 WHOLE_AFTER = 30
 
-_QUOTE = "struct<d:date,close:decimal(18,8),cap:decimal(32,2)>"
-_KEPT = {"mark": "date", "w": replay.PRICE_STRUCT, "c": replay.CAP_STRUCT, "upd": _QUOTE,
+_KEPT = {"mark": "date", "w": replay.PRICE_STRUCT, "c": replay.CAP_STRUCT, "upd": replay.QUOTE_STRUCT,
          "tail": incremental.TAIL, "open": incremental.OPEN}
 
 
@@ -117,7 +116,7 @@ class DailyRuns:
         touched = steps.where(F.col("seq") > base).select("company_id").distinct().withColumn("touched", F.lit(True))
         kept = (state.select("company_id", F.col("upd").alias("old"), F.col("tail").alias("old_tail"), F.col("open").alias("old_open"))
                 .join(final, "company_id").join(refreshed, "company_id", "left").join(touched, "company_id", "left")
-                .withColumns({"upd": F.coalesce(F.col("upd").cast(_QUOTE), "old"), "tail": F.coalesce("tail", "old_tail"), "open": F.coalesce("open", "old_open")}))
+                .withColumns({"upd": F.coalesce(F.col("upd").cast(replay.QUOTE_STRUCT), "old"), "tail": F.coalesce("tail", "old_tail"), "open": F.coalesce("open", "old_open")}))
         if batch_id.endswith("changed"):
             kept = kept.where("touched")
         self.tables.write(kept.select("company_id", F.lit(newest).cast("bigint").alias("run"), *_KEPT), "state", batch_id)

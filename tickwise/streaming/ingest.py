@@ -15,9 +15,12 @@ rows under the same id) reads only the state of batches before ``n`` and
 rewrites the same folders, so a batch is applied exactly once and a replayed
 delivery appends nothing.
 
-After each batch the derived columns (averages, signals, legs) are recomputed in
-full for the companies that changed, since a new bar can close legs of any age;
-other companies keep their rows.
+State is stored for the companies that a batch touches only; every ``WHOLE_AFTER``
+batches all companies are stored again, so a reader never gathers more than those.
+
+Derived columns (averages, signals, legs) are refreshed from a small state per company:
+its last bars and its open crosses. A batch writes the rows that its bars add or change.
+A company's whole history is enriched once, when its first bar arrives.
 """
 
 from __future__ import annotations
@@ -26,14 +29,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tickwise import schemas
-from tickwise.operators import documents, replay
+from tickwise import schemas, session
+from tickwise.operators import documents, incremental, replay
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.documents import ENTRY_FIELDS
-from tickwise.operators.enrich import enrich_counted
+from tickwise.operators.enrich import DERIVED, enrich_counted
 from tickwise.sources.landing import LANDED, landed_stream, split_landed
 
 BAR_COLUMNS = ["history_id", "company_id", "price_date", *ENTRY_FIELDS]
+WHOLE_AFTER = 30
 
 
 class DeliveryStream:
@@ -75,10 +79,17 @@ class DeliveryStream:
         df = self._read(table)
         return None if df is None else df.where(F.col("batch_id").isin(ids))
 
-    def _latest(self, table: str, ids: list[int]) -> DataFrame | None:
-        """The table as written by the last committed batch (whole-table state)."""
-        df = self._committed_rows(table, ids[-1:])
-        return None if df is None else df.drop("batch_id")
+    def _newest(self, table: str, ids: list[int]) -> DataFrame | None:
+        """Each company's row as the last batch that touched it left it."""
+        df = self._committed_rows(table, ids[(len(ids) - 1) // WHOLE_AFTER * WHOLE_AFTER:] if ids else ids)
+        if df is None:
+            return None
+        rest = [c for c in df.columns if c not in ("company_id", "batch_id")]
+        return df.groupBy("company_id").agg(F.max_by(F.struct(*rest), "batch_id").alias("s")).select("company_id", "s.*")
+
+    def _write_state(self, df: DataFrame, touched: DataFrame, table: str, ids: list[int], batch_id: int) -> None:
+        """Stores the rows of ``touched`` companies, or of all when it is time for that."""
+        self._write(df if len(ids) % WHOLE_AFTER == 0 else df.join(touched, "company_id", "left_semi"), table, batch_id)
 
     # -- one micro-batch -------------------------------------------------------
 
@@ -101,12 +112,9 @@ class DeliveryStream:
         parsed_now = self._committed_rows("parsed", [batch_id]).drop("batch_id")
         caps_parsed = self._committed_rows("caps", [batch_id]).drop("batch_id")
 
-        state = self._latest("state", ids)
+        state = self._newest("state", ids)
         if state is None:
-            state = replay.initial_state(self.firms)
-        snapshot = self._latest("snapshot", ids)
-        if snapshot is None:
-            snapshot = self.firms
+            state = replay.initial_state(self.firms).withColumn("quote", F.lit(None).cast(replay.QUOTE_STRUCT))
         last_id, base_seq = self._last_commit(ids)
         if last_id is None:
             last_id = self.history.agg(F.max("history_id")).first()[0] or 0
@@ -134,12 +142,12 @@ class DeliveryStream:
         self._write(numbered, "bars", batch_id)
         numbered = self._committed_rows("bars", [batch_id]).drop("batch_id")
 
-        final = replay.final_state(state, steps)
-        self._write(final.drop("upd"), "state", batch_id)
-        self._write(replay.upsert_snapshot(snapshot, final), "snapshot", batch_id)
+        final = (replay.final_state(state, steps).join(state.select("company_id", "quote"), "company_id")
+                 .withColumn("quote", F.coalesce(F.col("upd").cast(replay.QUOTE_STRUCT), "quote")).drop("upd"))
+        self._write_state(final, steps.where(F.col("seq") > base_seq).select("company_id").distinct(), "state", ids, batch_id)
         self._write(replay.batch_audit(seqs, steps, numbered), "audit", batch_id)
         self._write(replay.late_drops(steps, parsed_now, self.history), "late", batch_id)
-        self._refresh(numbered, bars_prev, batch_id)
+        self._refresh(numbered, bars_prev, ids, batch_id)
         marks = numbered.agg(F.max("history_id")).first()[0]
         seq_end = seqs.agg(F.max("seq")).first()[0]
         spark.createDataFrame(
@@ -147,21 +155,35 @@ class DeliveryStream:
             "committed_batch long, last_history_id long, last_seq long",
         ).write.mode("overwrite").parquet(f"{self._path('commits')}/batch_id={batch_id}")
 
-    def _refresh(self, new: DataFrame, bars_prev: DataFrame | None, batch_id: int) -> None:
-        """Recompute derived columns of the companies this batch changed; emit their new signals."""
-        changed = new.select("company_id").distinct()
-        streamed = new.select(*BAR_COLUMNS, "delivery_id")
+    def _refresh(self, new: DataFrame, bars_prev: DataFrame | None, ids: list[int], batch_id: int) -> None:
+        """Write the enriched rows that this batch adds or changes, and the signals of its own bars."""
+        columns = ["history_id", "company_id", "price_date", *ENTRY_FIELDS]
+        stored = self.history.select(*columns)
         if bars_prev is not None:
-            streamed = bars_prev.select(*BAR_COLUMNS, "delivery_id").unionByName(streamed)
-        combined = (self.history.select(*BAR_COLUMNS).withColumn("delivery_id", F.lit(None).cast("long"))
-                    .withColumn("streamed", F.lit(False))
-                    .unionByName(streamed.withColumn("streamed", F.lit(True)))
-                    .join(changed, "company_id", "left_semi"))
-        self._write(counted_enrichment(combined, self.fast, self.slow), "enriched", batch_id)
-        enriched = self._committed_rows("enriched", [batch_id]).drop("batch_id")
-        fresh = new.select("company_id", "price_date", F.lit(True).alias("_new"))
-        alerts = (enriched.join(fresh, ["company_id", "price_date"])
-                  .where(F.col("crossover_signal").isNotNull())
+            stored = stored.unionByName(bars_prev.select(*columns))
+        bars = new.select(*columns, F.lit(1).cast("bigint").alias("run"))
+        changed = session.materialize(new.select("company_id").distinct())
+        state = self._newest("legs", ids)
+        if state is None:
+            state = self.spark.createDataFrame([], f"company_id bigint, tail {incremental.TAIL}, open {incremental.OPEN}")
+        fresh = session.materialize(changed.join(state, "company_id", "left_anti"))
+        history = stored.join(fresh, "company_id", "left_semi")
+        known = session.materialize(state.join(changed, "company_id", "left_semi").unionByName(
+            incremental.refresh_state(history, self.fast, self.slow)))
+        late = session.materialize(incremental.overlapping(bars, known))
+        changes, after = incremental.appended_changes(bars.join(late, "company_id", "left_anti"), known, self.fast, self.slow)
+        if not late.isEmpty():
+            whole = stored.withColumn("run", F.lit(0).cast("bigint")).unionByName(bars).join(late, "company_id", "left_semi")
+            changes = changes.unionByName(incremental.recomputed_changes(whole, self.fast, self.slow))
+            after = after.unionByName(incremental.refresh_state(whole, self.fast, self.slow))
+        before = enrich_counted(counted_bars(history), self.fast, self.slow).select(
+            F.lit(0).cast("bigint").alias("run"), "history_id", F.lit("stored").alias("change"), "company_id", "price_date", *DERIVED)
+        self._write(before.unionByName(changes), "enriched", batch_id)
+        kept = state.join(changed, "company_id", "left_anti").unionByName(after)
+        self._write_state(kept, changed, "legs", ids, batch_id)
+        enriched = self._committed_rows("enriched", [batch_id])
+        alerts = (enriched.where((F.col("change") == "added") & F.col("crossover_signal").isNotNull())
+                  .join(new.select("history_id", "delivery_id", "price_close"), "history_id")
                   .select("company_id", "price_date", "delivery_id", "crossover_signal", "price_close"))
         self._write(alerts, "alerts", batch_id)
 
@@ -205,8 +227,9 @@ class DeliveryStream:
         return bars.drop("batch_id", "seq")
 
     def snapshot(self) -> DataFrame:
-        latest = self._latest("snapshot", self.committed())
-        return self.firms if latest is None else latest
+        """The company table after the last batch."""
+        state = self._newest("state", self.committed())
+        return self.firms if state is None else replay.upsert_snapshot(self.firms, state.withColumnRenamed("quote", "upd"))
 
     def audit(self) -> DataFrame:
         a = self._committed_rows("audit", self.committed())
@@ -227,33 +250,16 @@ class DeliveryStream:
                 "price_close decimal(18,8)")
 
     def refreshed(self) -> DataFrame:
-        """Derived columns per counted bar: each company's latest refresh, else computed from history."""
-        ids = self.committed()
-        versions = self._committed_rows("enriched", ids)
-        if versions is None:
-            return self._initial_enrichment()
-        latest = versions.groupBy("company_id").agg(F.max("batch_id").alias("batch_id"))
-        touched = (versions.join(latest, ["company_id", "batch_id"], "left_semi")
-                   .drop("batch_id", "streamed", "delivery_id"))
-        untouched = self._initial_enrichment(exclude=latest.select("company_id"))
-        return touched.select(*untouched.columns).unionByName(untouched)
-
-    def _initial_enrichment(self, exclude: DataFrame | None = None) -> DataFrame:
-        h = self.history.select(*BAR_COLUMNS)
-        if exclude is not None:
-            h = h.join(exclude, "company_id", "left_anti")
-        h = h.withColumn("delivery_id", F.lit(None).cast("long")).withColumn("streamed", F.lit(False))
-        return counted_enrichment(h, self.fast, self.slow).drop("streamed", "delivery_id")
-
-
-def counted_enrichment(combined: DataFrame, fast: int, slow: int) -> DataFrame:
-    """Derived columns for the counted bars of stored plus streamed rows.
-
-    A streamed row counts over any stored row of the same company and day;
-    otherwise the largest history_id counts.
-    """
-    counted = counted_bars(combined, priority=F.struct(F.col("streamed"), F.col("history_id")))
-    e = enrich_counted(counted, fast, slow)
-    keep = ["company_id", "price_date", "price_close", "delivery_id", "streamed",
-            *[f.name for f in schemas.DERIVED_FIELDS]]
-    return e.select(*keep)
+        """Derived columns per counted bar: as last refreshed, or computed from history for companies without new bars."""
+        columns = ["history_id", "company_id", "price_date", "price_close"]
+        ids, history = self.committed(), self.history.select(*columns)
+        rows = self._committed_rows("enriched", ids)
+        if rows is None:
+            return enrich_counted(counted_bars(history), self.fast, self.slow).drop("history_id")
+        touched = rows.select("company_id").distinct()
+        order = F.struct("batch_id", "run")
+        last = rows.groupBy("history_id").agg(F.max_by(F.struct(*DERIVED), order).alias("d"))
+        bars = history.join(touched, "company_id", "left_semi").unionByName(self._committed_rows("bars", ids).select(*columns))
+        others = enrich_counted(counted_bars(history.join(touched, "company_id", "left_anti")), self.fast, self.slow)
+        refreshed = counted_bars(bars).join(last, "history_id").select("company_id", "price_date", "price_close", "d.*")
+        return refreshed.unionByName(others.drop("history_id"))
