@@ -49,6 +49,17 @@ def test_stream_reads_tables_of_several_part_files_and_resumes(spark, data_dir,
     assert ingested() == want
 
 
+def test_each_kind_of_load_commits_its_own_batch(spark, data_dir, lasting):
+    """The strict load is refused here, the other one still finds its tables empty; a repeat adds nothing."""
+    root = f"{data_dir}/sf0.001"
+    want = rows(jobs.quarantine_load(spark, root).collect())
+    tables = jobs._loaded_tables(spark, "any", root)
+    assert want and len(tables.committed()) == 1 and not tables.rows("quarantine").isEmpty()
+    assert jobs.daily_load(spark, root).isEmpty()
+    assert rows(jobs.quarantine_load(spark, root).collect()) == want
+    assert jobs._loaded_tables(spark, "any", f"{data_dir}/odd").committed() == []
+
+
 def test_folders_of_jobs_differ_for_different_sources(spark):
     long = "/data/" + "x" * 200
     places = ["/data/a-b", "/data/a_b", f"/one{long}", f"/two{long}"]
