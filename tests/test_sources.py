@@ -8,7 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from helpers import rows
 from tickwise.operators import documents
+from tickwise.operators.bars import counted_bars
+from tickwise.operators.indicators import with_signals
+from tickwise.operators.legs import with_next_crosses
+from tickwise.sources import bucketed, tables
 from tickwise.sources.landing import read_cap_documents, read_price_documents
 
 # Made-up documents in the downloader's layout.
@@ -37,3 +42,14 @@ def test_price_and_cap_documents_from_a_folder(spark, scratch):
     assert [(r["symbol"], r["cap_state"], r["market_cap"]) for r in caps] == [
         ("AAA", "value", D("3100000000000.00"))]
     assert entries.select(F.countDistinct("file_id")).first()[0] == 3
+
+
+def test_indicators_over_bucketed_history_shuffle_nothing(spark, data_dir, scratch):
+    history = tables.bar_history(spark, str(data_dir / "sf0.01"))
+    bucketed.write_history(history.where("history_id % 9 > 0"), "bars_by_company", f"{scratch}/bars", buckets=6)
+    bucketed.write_history(history.where("history_id % 9 = 0"), "bars_by_company", f"{scratch}/bars", buckets=6, append=True)
+    crosses = lambda bars: with_next_crosses(with_signals(counted_bars(bars)))
+    found = crosses(bucketed.read_history(spark, "bars_by_company"))
+    assert rows(found.collect()) == rows(crosses(history).collect())
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in crosses(history)._jdf.queryExecution().executedPlan().toString()

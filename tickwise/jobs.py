@@ -252,6 +252,11 @@ def corrections_report(spark: SparkSession, root: str) -> DataFrame:
     return load.corrections_report(ld.firms, documents.price_files(ld.entries), ld.parsed_all, counted_bars(ld.history))
 
 
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each daily bar that was ever sent, with its time span, to see prices as they were known."""
+    return documents.bar_versions(Landing(spark, root).parsed_all)
+
+
 def history_repair(spark: SparkSession, root: str) -> DataFrame:
     """Stored history with re-sent corrections applied and missing days filled, up to each company's mark."""
     ld = Landing(spark, root)

@@ -263,6 +263,26 @@ def layouts(parsed: DataFrame) -> DataFrame:
                     (F.col("total") - F.col("main.n")).alias("odd_entries")))
 
 
+def bar_versions(parsed: DataFrame) -> DataFrame:
+    """Every version of each daily bar that valid files sent, with the time from and to which it was the latest.
+
+    A file whose values differ from those of the file before it starts a version, also if
+    it returns to older ones. Files are put in order for one symbol and day at a time, so
+    a symbol that is sent over and over spreads over its days.
+    """
+    sent = parsed.where(F.col("file_ok") & F.col("day_key").isNotNull() & F.col("symbol").isNotNull()).select(
+        "symbol", "price_date", "landed_at", "file_id", F.struct(*ENTRY_FIELDS).alias("bar"))
+    day = Window.partitionBy("symbol", "price_date")
+    in_order = day.orderBy("landed_at", "file_id")
+    starts = sent.withColumn("starts", ~F.col("bar").eqNullSafe(F.lag("bar").over(in_order)))
+    versions = (starts.withColumn("version", F.count(F.when(F.col("starts"), 1)).over(in_order).cast("int"))
+                .groupBy("symbol", "price_date", "version")
+                .agg(F.min(F.struct("landed_at", "file_id", "bar")).alias("first"), F.count("*").alias("files")))
+    return versions.select(
+        "symbol", "price_date", "version", F.col("first.landed_at").alias("known_from"),
+        F.lead("first.landed_at").over(day.orderBy("version")).alias("known_to"), "first.file_id", "files", "first.bar.*")
+
+
 # -- market-cap documents -------------------------------------------------------
 
 def market_caps(caps: DataFrame) -> DataFrame:
