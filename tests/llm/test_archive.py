@@ -36,6 +36,11 @@ def test_round_trip(spark, pages, made):
     assert sorted(found) == sorted(want)
 
 
+def test_many_tasks_read_the_archives(spark, made):
+    blocks = spark.read.parquet(f"{made}/directory").count()
+    assert archive.read(spark, made).rdd.getNumPartitions() == blocks > 20
+
+
 def test_lookup_reads_records_by_address(spark, made):
     assert sorted(x["page_id"] for x in archive.lookup(spark, made, "https://a.example/same#part")) == [200, 200, 201]
     for k in (0, 57, 199):

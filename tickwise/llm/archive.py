@@ -12,11 +12,11 @@ from __future__ import annotations
 import bisect
 import gzip
 import hashlib
-import io
 import json
 import uuid
-import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tickwise.llm.text import slices
 
 #: Payloads below this size are stored again instead of pointing at an earlier record.
 REVISIT_BYTES = 100
+#: Tasks that read archives, at most; a block of the index is one task's least work.
+MOST_TASKS = 10_000
 #: The WARC 1.1 profile of a record whose payload equals an earlier one's.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURES = "page_id bigint, url string, url_key string, record_type string, file string, offset bigint, length bigint"
@@ -203,42 +205,34 @@ def lookup(spark: SparkSession, folder: str, url: str) -> list[dict]:
     return found
 
 
-def _members(file: io.RawIOBase, size: int = 1 << 20) -> Iterator[bytes]:
-    """The gzip members of a file in turn, without reading it whole."""
-    data = file.read(size)
-    while data:
-        member, parts = zlib.decompressobj(31), []
-        while not member.eof:
-            parts.append(member.decompress(data))
-            data = member.unused_data if member.eof else file.read(size)
-            if not member.eof and not data:
-                raise ValueError("an archive ends within a record")
-        data = data or file.read(size)
-        yield b"".join(parts)
-
-
 def _read(batches: Iterator[pa.RecordBatch], folder: str, payloads: bool) -> Iterator[pa.RecordBatch]:
     where, path = fs.FileSystem.from_uri(folder)
-    for batch in batches:
-        for name in batch.column("file").to_pylist():
-            rows, held = [], 0
-            with where.open_input_stream(f"{path}/{name}", compression=None) as file:
-                for data in _members(file):
+    for block in (b for batch in batches for b in batch.to_pylist()):
+        lines = _span(where, f"{path}/index/{block['file']}", block["offset"], block["length"]).decode().split("\n")[:-1]
+        captures = sorted((x["file"], x["offset"], x["length"]) for x in (json.loads(line.partition("\t")[2]) for line in lines))
+        rows, held = [], 0
+        for name, records in groupby(captures, key=itemgetter(0)):
+            with where.open_input_file(f"{path}/archives/{name}") as file:
+                for _, offset, length in records:
+                    data = gzip.decompress(file.read_at(length, offset))
                     row = parse(data)
                     rows.append(row if payloads else (*row[:-1], None))
                     held += len(data)
-                    if held > 8 << 20 or len(rows) >= 5000:
+                    if held > 8 << 20:
                         yield _batch(rows, _RECORDS)
                         rows, held = [], 0
-            yield _batch(rows, _RECORDS)
+        yield _batch(rows, _RECORDS)
 
 
 def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """Every record of the archives below ``folder``; each archive is streamed by one task.
+    """Every record of the archives below ``folder``, found through the index.
 
-    A revisit has no payload; its size and digest are those of the payload it refers to.
-    Without ``payloads`` that column is null, which spares sending them on.
+    Blocks of the index are dealt out to tasks, up to ``MOST_TASKS``; each reads the
+    records that its blocks list, by their ranges of bytes. A revisit has no payload; its
+    size and digest are those of the payload it refers to. Without ``payloads`` that
+    column is null, which spares sending them on.
     """
-    uri = f"{_uri(folder)}/archives"
-    files = spark.read.schema(CAPTURES).parquet(f"{folder}/captures").select("file").distinct()
-    return files.repartition("file").mapInArrow(lambda b: _read(b, uri, payloads), RECORDS)
+    uri = _uri(folder)
+    blocks = spark.read.parquet(f"{folder}/directory").select("file", "offset", "length")
+    tasks = min(MOST_TASKS, max(1, blocks.count()))
+    return blocks.repartition(tasks).mapInArrow(lambda b: _read(b, uri, payloads), RECORDS)
