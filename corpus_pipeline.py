@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.llm import near_duplicates, outliers, packing, weak_quality
 from tickwise.llm.storage import staged
@@ -22,7 +21,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def fitting_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the base rules or whose statistics are far from those of their language and source."""
-    return outliers.judged(docs, docs.columns).where("kept").select(docs.columns)
+    # Other columns may be named like the counts that the rules add.
+    others = {c: f"own_{k}" for k, c in enumerate(docs.columns) if c not in ("text", "lang", "source")}
+    own = docs.withColumnsRenamed(others)
+    kept = outliers.judged(own, own.columns).where("kept").select(own.columns)
+    return kept.withColumnsRenamed({name: c for c, name in others.items()})
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
