@@ -25,6 +25,15 @@ def test_odd_rows_pass_each_stage(spark, documents, no_documents):
             stage(spark, docs, "").collect()
 
 
+def test_columns_may_be_named_like_those_that_stages_add(spark, documents):
+    clashing = documents.selectExpr("*", "n_chars kept", "block distance", "key n_words", "block quality")
+    for (_, stage), least in zip(corpus_pipeline.STAGES[:3], (1, 1, 20), strict=True):
+        left = stage(spark, clashing, "")
+        assert left.schema == clashing.schema
+        found = left.collect()
+        assert len(found) >= least and all((r.kept, r.distance, r.n_words) == (r.n_chars, r.block, r.key) for r in found)
+
+
 def test_one_document_of_each_group_stays(documents):
     judged = near_duplicates.near_duplicates(documents).where("kept").select("doc_id").distinct()
     left = near_duplicates.deduplicated(documents)
