@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import schemas, session
-from tickwise.operators import documents, enrich, legs, load, quality, replay, reports, splits
+from tickwise.operators import documents, enrich, legs, load, peers, quality, replay, reports, splits
 from tickwise.operators.bars import counted_bars
 from tickwise.operators.indicators import with_signals
 from tickwise.plans import daily_load as daily_load_plan
@@ -566,3 +566,18 @@ def crossover_backtest(spark: SparkSession, root: str) -> DataFrame:
 def report_charts(spark: SparkSession, root: str) -> DataFrame:
     """Split-adjusted weekly candles per company with averages and crosses, to draw charts from."""
     return reports.report_charts(_adjusted_signals(spark, root), tables.firms(spark, root))
+
+
+def company_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The five companies whose split-adjusted daily returns move most like each company's own."""
+    return peers.company_peers(counted_bars(split_compound(spark, root)))
+
+
+def split_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Overnight price jumps that look like splits, and whether each is recorded."""
+    return splits.split_detection(counted_bars(tables.bar_history(spark, root)), tables.split_events(spark, root))
+
+
+def window_walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    """What tuning the average lengths on earlier years would have earned, against the default lengths."""
+    return reports.window_walk_forward(counted_bars(split_compound(spark, root)), fixed=(FAST, SLOW))

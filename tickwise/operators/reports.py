@@ -253,12 +253,11 @@ def compounded_trip_returns(trips: DataFrame) -> DataFrame:
 SWEEP_PAIRS = [(5, 20), (10, 50), (20, 100), (30, 60), (50, 200)]
 
 
-def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
-    """Golden-leg statistics for several window pairs in one pass over the bars.
+def with_pair_crosses(bars: DataFrame, pairs) -> DataFrame:
+    """Crosses of several window pairs: ``s{i}`` is the signal of pair i, ``n{i}`` the next death cross's date and price.
 
     All pairs share one exchange and one sort per direction: each pair adds only
-    window expressions over the same company partitions, then a single global
-    aggregate is unpivoted into one row per pair.
+    window expressions over the same company partitions.
     """
     out = bars.select("company_id", "price_date", "price_close")
     trend_cols = {}
@@ -268,11 +267,17 @@ def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
     out = out.withColumns(trend_cols)
     out = out.withColumns({f"s{i}": signal_from_trend(F.col(f"t{i}"), F.lag(f"t{i}").over(by_date()))
                            for i in range(len(pairs))})
-    nxt = {}
-    for i in range(len(pairs)):
-        nxt[f"n{i}"] = F.last(F.when(F.col(f"s{i}") == DEATH, F.struct(F.col("price_close").alias("price"))),
-                              ignorenulls=True).over(later())
-    out = out.withColumns(nxt)
+    bar = F.struct(F.col("price_date").alias("date"), F.col("price_close").alias("price"))
+    return out.withColumns({f"n{i}": F.last(F.when(F.col(f"s{i}") == DEATH, bar), ignorenulls=True).over(later())
+                            for i in range(len(pairs))})
+
+
+def window_sweep(bars: DataFrame, pairs=SWEEP_PAIRS) -> DataFrame:
+    """Golden-leg statistics for several window pairs in one pass over the bars.
+
+    A single global aggregate is unpivoted into one row per pair.
+    """
+    out = with_pair_crosses(bars, pairs)
     aggs = []
     for i in range(len(pairs)):
         s, n = F.col(f"s{i}"), F.col(f"n{i}")
@@ -398,3 +403,58 @@ def report_charts(signals: DataFrame, firms: DataFrame) -> DataFrame:
         F.count(F.when(F.col("crossover_signal") == GOLDEN, 1)).alias("golden"), F.count(F.when(F.col("crossover_signal") == DEATH, 1)).alias("death"))
     symbols = firms.select("company_id", clean_symbol(F.col("symbol")).alias("symbol"))
     return weeks.join(symbols, "company_id", "left").select("company_id", "week_start", "symbol", *weeks.columns[2:])
+
+
+# Window pairs that the walk-forward test chooses from: (fast, slow).
+TUNED_PAIRS = [(f, s) for f in (5, 10, 20, 30, 50) for s in (20, 50, 60, 100, 200) if f < s]
+
+
+def window_walk_forward(bars: DataFrame, pairs=TUNED_PAIRS, fixed=(30, 60)) -> DataFrame:
+    """Each year trades the pair whose golden legs closed before it did best, compared with a fixed pair.
+
+    One pass over the bars sums up the legs by pair and by the years of their two
+    crosses. Everything after that works on this small table. Mean returns are
+    compared as exact fractions; the smaller lengths win ties.
+    """
+    legs = []
+    for i, (fast, slow) in enumerate(pairs):
+        pct = percent_change(F.col("price_close"), F.col(f"n{i}.price"))
+        leg = F.struct(F.lit(slow).alias("slow"), F.lit(fast).alias("fast"), F.year(F.col(f"n{i}.date")).alias("closed"), pct.alias("pct"))
+        legs.append(F.when((F.col(f"s{i}") == GOLDEN) & pct.isNotNull(), leg))
+    # Bars that start no leg stay in, so that every year with a bar is known.
+    opened = with_pair_crosses(bars, pairs).select(
+        F.year("price_date").alias("opened"), F.explode_outer(F.filter(F.array(*legs), lambda x: x.isNotNull())).alias("leg"))
+    sums = opened.groupBy("opened", "leg.closed", "leg.slow", "leg.fast").agg(
+        F.count("leg.pct").alias("n"), F.coalesce(F.sum("leg.pct"), F.lit(0)).cast("decimal(28,2)").alias("total"))
+
+    none, nothing = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(28,2)")
+
+    def entry(year, slow, fast, closed, closed_total, n, total):
+        return F.struct(year.alias("year"), slow.alias("slow"), fast.alias("fast"), closed.alias("closed"),
+                        closed_total.alias("closed_total"), n.alias("n"), total.alias("total"))
+
+    slow, fast, n, total = (F.col(c) for c in ("slow", "fast", "n", "total"))
+    entries = [entry(F.col("opened"), slow, fast, none, nothing, n, total), entry(F.col("closed"), slow, fast, n, total, none, nothing)]
+    entries += [entry(F.col("opened"), F.lit(s), F.lit(f), none, nothing, none, nothing) for f, s in pairs]
+    by_year = sums.select(F.inline(F.array(*entries))).where("slow is not null").groupBy("year", "slow", "fast").agg(
+        *[F.sum(c).alias(c) for c in ("closed", "closed_total", "n", "total")])
+    before = Window.partitionBy("slow", "fast").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    past = by_year.select(
+        "year", "slow", "fast", F.sum("closed").over(before).alias("past"),
+        F.sum("closed_total").over(before).cast("decimal(28,2)").alias("past_total"), "n", "total")
+
+    choices = past.groupBy("year").agg(F.array_sort(F.collect_list(F.struct("slow", "fast", "past", "past_total", "n", "total"))).alias("all"))
+    choices = choices.withColumn("known", F.filter("all", lambda x: x["past"] > 0)).where(F.size("known") > 0)
+
+    def better(best, other):
+        count = lambda x: x["past"].cast("decimal(10,0)")
+        return F.when(other["past_total"] * count(best) > best["past_total"] * count(other), other).otherwise(best)
+
+    chosen = choices.select(
+        "year", F.reduce("known", F.col("known")[0], better).alias("own"),
+        F.filter("all", lambda x: (x["fast"] == fixed[0]) & (x["slow"] == fixed[1]))[0].alias("fixed"))
+    average = lambda total, n: F.when(F.col(n) > 0, F.col(total).cast("double") / F.col(n))
+    return chosen.select(
+        "year", "own.fast", "own.slow", F.col("own.past").alias("past_legs"), average("own.past_total", "own.past").alias("past_percent"),
+        F.col("own.n").alias("legs"), average("own.total", "own.n").alias("avg_percent"),
+        F.col("fixed.n").alias("fixed_legs"), average("fixed.total", "fixed.n").alias("fixed_percent"))

@@ -154,3 +154,35 @@ def split_event_checks(splits: DataFrame, firms: DataFrame, history: DataFrame)
     return (d.select("company_id", "split_date", "ratio", "copies",
                      F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
             .select("company_id", "split_date", "ratio", "rule", "copies"))
+
+
+def split_detection(bars: DataFrame, splits: DataFrame) -> DataFrame:
+    """Price jumps between a close and the next open that look like a split, and whether one is recorded.
+
+    A jump looks like a split when close / open is within 5 % of 1.5, of a whole number
+    from 2 up, or of the reciprocal of one of these. Only the whole numbers on both sides
+    of the jump can be nearest. Distances are compared in integer units of 1e-8,
+    so a jump at exactly 5 % counts; the smaller ratio wins ties.
+    """
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    priced = F.when(F.col("price_close") > 0, F.struct(F.col("price_date").alias("date"), F.col("price_close").alias("close")))
+    units = lambda price: (price * 100_000_000).cast("bigint")
+    jumps = (bars.select("company_id", "price_date", "price_open", F.last(priced, ignorenulls=True).over(before).alias("prev"))
+             .where((F.col("price_open") > 0) & F.col("prev").isNotNull())
+             .select("*", units(F.col("prev.close")).alias("c"), units(F.col("price_open")).alias("o"))
+             .withColumn("k", F.expr("greatest(c, o) div least(c, o)")))
+    # Distances never exceed a twentieth of the price they are measured by, so products fit into 64 bits.
+    whole = F.expr("""
+        CASE WHEN c >= o THEN CASE WHEN k < 2 OR (c - o * k) * (k + 1) > (o * (k + 1) - c) * k THEN k + 1 ELSE k END
+             ELSE CASE WHEN k < 2 OR c * (k + 1) - o <= o - c * k THEN k + 1 ELSE k END END""")
+    found = jumps.withColumn("w", whole).withColumn("ratio", F.expr("""
+        CASE WHEN c >= o AND abs(2 * c - 3 * o) <= 3 * o div 20 THEN 1.5D
+             WHEN c >= o AND abs(c - o * w) <= o * w div 20 THEN double(w)
+             WHEN c < o AND abs(3 * c - 2 * o) <= 2 * o div 20 THEN 1 / 1.5D
+             WHEN c < o AND abs(c * w - o) <= o div 20 THEN 1 / double(w) END""")).where("ratio is not null")
+    joined, recorded = _with_split_arrays(found, splits)
+    between = lambda s: (s["split_date"] > F.col("prev.date")) & (s["split_date"] <= F.col("price_date")) & (s["ratio"] != 1)
+    return joined.select(
+        "company_id", "price_date", F.col("prev.date").alias("prev_date"), F.col("prev.close").alias("prev_close"), "price_open",
+        (F.col("prev.close").cast("double") / F.col("price_open").cast("double")).alias("factor"), "ratio",
+        F.exists(recorded, between).alias("recorded"))
