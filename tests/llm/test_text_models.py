@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import numpy as np
@@ -114,11 +114,83 @@ def test_language_model(documents):
     assert all(r.score < 0 for r in found)
 
 
-def test_language_model_joins_counts_beyond_the_head(documents, monkeypatch):
-    whole = interpolated_lm.score(documents).collect()
-    monkeypatch.setattr(interpolated_lm, "HEAD", 5)
+def plain_model(rows):
+    """Scores by a plain n-gram model: counts in dictionaries, weights learned token by token."""
+    fold = lambda k: crc32(str(k).encode()) % 10 if k is not None else 0
+    padded = [(fold(r.doc_id), [None, None, *(r.text or "").encode().lower().split(), None]) for r in rows]
+
+    def counted(folds):
+        n = Counter()
+        for f, own in padded:
+            if f in folds:
+                for k in range(2, len(own)):
+                    n.update([(own[k],), tuple(own[k - 1 : k + 1]), tuple(own[k - 2 : k + 1])])
+        return n
+
+    every, some = counted(range(1, 10)), counted(range(1, 9))
+    different = sum(len(k) == 1 for k in every)
+
+    def parts(n, total, own, k):
+        a, b, c = own[k - 2 : k + 1]
+        before_two, before_one = n[a, b] if k > 2 else n[None,], n[b,]
+        bucket = ("two", int(math.log2(before_two))) if before_two else ("one", int(math.log2(before_one))) if before_one else None
+        return bucket, ((n[c,] + 0.1) / (total + 0.1 * (different + 1)), n[b, c] / max(before_one, 1), n[a, b, c] / max(before_two, 1))
+
+    total, total_some = (sum(v for k, v in n.items() if len(k) == 1) for n in (every, some))
+    seen = defaultdict(list)
+    for f, own in padded:
+        if f == 9:
+            for k in range(2, len(own)):
+                bucket, p = parts(some, total_some, own, k)
+                seen[bucket].append(p)
+    weights = {}
+    for bucket, p in seen.items():
+        p, w = np.array(p), np.full(3, 1 / 3)
+        for _ in range(50):
+            w = (p * w / (p * w).sum(axis=1, keepdims=True)).sum(axis=0) + [1e-3, 0, 0]
+            w /= w.sum()
+        weights[bucket] = w
+
+    def scored(own):
+        out = 0
+        for k in range(2, len(own)):
+            bucket, p = parts(every, total, own, k)
+            while bucket and bucket not in weights and bucket[1]:
+                bucket = (bucket[0], bucket[1] - 1)
+            if bucket not in weights:
+                return None  # no held-out text has such a context
+            out += math.log10(np.dot(weights[bucket], p))
+        return out
+
+    return [scored(own) for _, own in padded]
+
+
+def test_language_model_equals_a_plain_one(spark):
+    """Made-up sentences in which words depend on the two before them; some texts are empty."""
+    r, follow = random.Random(5), {}
+    rows = []
+    for doc in range(300):
+        own = ["a", "b"]
+        for _ in range(r.randint(10, 80)):
+            choices = follow.setdefault((own[-2], own[-1]), [f"w{int(r.paretovariate(0.7)) % 300}" for _ in range(4)])
+            own.append(r.choice(choices) if r.random() < 0.8 else f"w{r.randint(0, 400)}")
+        rows.append((doc, " ".join(own) if doc % 50 else None))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {x.doc_id: x for x in interpolated_lm.score(docs).collect()}
+    want = dict(zip(range(300), plain_model(docs.collect()), strict=True))
+    known = [k for k, x in want.items() if x is not None]
+    assert len(known) > 200
+    for k in known:
+        assert found[k].score == pytest.approx(want[k], rel=5e-3)
+    held = [x for x in found.values() if x.held_out]
+    assert sum(x.score for x in held) > sum(x.base_score for x in held)
+
+
+def test_language_model_does_not_depend_on_slices(documents, monkeypatch):
     order = lambda rows: sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 4)) for r in rows)
-    assert order(interpolated_lm.score(documents).collect()) == order(whole)
+    whole = order(interpolated_lm.score(documents).collect())
+    monkeypatch.setattr(interpolated_lm, "LEAST_SLICES", 3)
+    assert order(interpolated_lm.score(documents).collect()) == whole
 
 
 def test_language_model_beats_word_counts_on_held_out_text(spark, data_dir):
@@ -126,14 +198,6 @@ def test_language_model_beats_word_counts_on_held_out_text(spark, data_dir):
     assert found[0] > found[1]
 
 
-def test_class_probabilities_sum_to_one():
-    r = np.random.default_rng(0)
-    counts = np.zeros((interpolated_lm.CLASSES,) * 3)
-    counts[tuple(r.integers(0, 20, (3, 5000)))] = r.integers(1, 9, 5000)
-    after = interpolated_lm.mixture(counts, np.roll(counts, 1, axis=0))
-    assert np.allclose((10.0**after).sum(axis=2)[:30], 1, atol=1e-3)
-
-
 def test_language_model_of_nothing(no_documents):
     assert interpolated_lm.score(no_documents).count() == 0
 

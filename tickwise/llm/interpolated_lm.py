@@ -1,129 +1,173 @@
-"""Log probability of texts under an interpolated class n-gram model.
-
-Every word belongs to a class: each of the most frequent words has its own, others
-share one with words of like endings. The model predicts a word's class from the two
-before it, and the word from its class. Maximum-likelihood estimates for three, two
-and one classes are mixed with weights that depend on how often the context was seen.
-Expectation-maximisation learns them on counts held out from the estimates. The number
-of classes bounds the class model; word counts cover all training texts and grow with them.
+"""Log probability of texts under an interpolated word n-gram model.
+
+A word's probability after the two words before it mixes the maximum-likelihood estimates
+from runs of three and two words with its smoothed share of all words. The mixture weights
+depend on how often the context was seen. Expectation-maximisation learns them on texts
+held out from the estimates.
+
+Texts are dealt into slices of a few megabytes. A slice asks for the counts of its distinct
+n-grams, known by 64-bit hashes, and gets them back in the same order: n-grams are dealt
+into parts by hash, and a part adds up what all slices have counted. A frequent n-gram thus
+comes once from a slice, and a task holds one slice or one part, however large the corpus is.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from zlib import crc32
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import staged
-from tickwise.llm.text import lower_words, slices, texts
+from tickwise.llm.text import WordHashes, lower_words, texts, windows
 
-#: Stands for the end of a text; no word holds a space.
+#: Stands for the end of a text, and twice for what comes before it; no word holds a space.
 END = b" "
-#: Classes: the end, frequent words, and endings.
-OWN, ENDINGS = 63, 64
-CLASSES = 1 + OWN + ENDINGS
-#: Frequent words whose counts every task holds; the counts of others are joined.
-HEAD = 200_000
 #: Added to each word's count.
 ADDED = 0.1
-#: Documents that frequent words are picked from, about.
-SAMPLE = 2000
-
-
-class Classes(dict):
-    """Class numbers of words; bounded."""
-
-    def __init__(self, frequent: list[bytes]):
-        super().__init__()
-        self.own = {END: 0} | {w: k for k, w in enumerate(frequent, 1)}
-        self.update(self.own)
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-            self.update(self.own)
-        self[word] = k = self.own[word] if word in self.own else 1 + OWN + crc32(word[-2:]) % ENDINGS
-        return k
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
-
-
-def runs(classes: np.ndarray) -> np.ndarray:
-    """A number for each class with the two before it; a text starts after two ends."""
-    padded = np.concatenate([[0, 0], classes])
-    return (padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + classes
-
-
-def _count(batches: Iterator[pa.RecordBatch], frequent: list[bytes] | None, held: int) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0) and, given frequent words, of runs of classes: to estimate from (1) and held out (2)."""
-    classes = Classes(frequent or [])
-    for batch in slices(batches, "text", 24 << 20):
-        words: Counter = Counter()
-        found: dict[int, list[np.ndarray]] = {1: [], 2: []}
-        for text, fold in zip(texts(batch), batch.column("fold").to_pylist(), strict=True):
-            own = [*lower_words(text), END]
-            words.update(own)
-            if frequent is not None:
-                found[2 if fold == held else 1].append(runs(classes.of(own)))
-        keys, numbers, kinds = [*words], [*words.values()], [0] * len(words)
-        for kind, parts in found.items():
-            if parts:
-                values, n = np.unique(np.concatenate(parts), return_counts=True)
-                keys += [x.tobytes() for x in values.astype("<i4")]
-                numbers += n.tolist()
-                kinds += [kind] * len(n)
-        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(keys, pa.binary()), pa.array(numbers, pa.int64())], names=["kind", "word", "n"])
-
-
-def mixture(counts: np.ndarray, held_out: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Log10 probability of each class after each two, from counts in the shape (class, class, class)."""
-    uniform = np.full(CLASSES, 1 / CLASSES)
-    share = lambda x, lower: np.where((size := x.sum(axis=-1, keepdims=True)) > 0, x / np.maximum(size, 1), lower)  # unseen contexts fall back whole
-    seen = counts.sum(axis=2)
-    one = share(counts.sum(axis=(0, 1)), uniform)
-    two = share(counts.sum(axis=0), one)
-    three = share(counts, two[None])
-    bucket = np.minimum(np.log2(seen + 1).astype(int), 24)
-    weights = np.full((25, 4), 0.25)
-    at = np.nonzero(held_out)
-    n, own = held_out[at], bucket[at[0], at[1]]
-    parts = np.stack([three[at], two[at[1], at[2]], one[at[2]], np.full(len(n), 1 / CLASSES)], axis=1)
+#: Bytes of text in a slice, about, and the number of slices that even small inputs are dealt into.
+SLICE_BYTES, LEAST_SLICES = 8 << 20, 48
+#: Context buckets: 1 to 63 for runs of two words, from 64 for single words, the last for unseen ones.
+BUCKETS = 128
+#: Steps in which a doubling of probability is told apart when weights are learned.
+STEPS = 8
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte by byte, all lowest bytes first, so that the empty upper ones compress away."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").reshape(-1)
+
+
+class Tokens:
+    """The tokens of some texts, each with the hashes of the runs of one, two and three words that end in it."""
+
+    def __init__(self, batch: pa.Table):
+        hashes = WordHashes()
+        end = np.array([hashes[END]], dtype=np.uint64)
+        words = [hashes.of(lower_words(text)) for text in texts(batch)]
+        padded = np.concatenate([x for own in words for x in (end, end, own, end)])
+        self.sizes = np.array([len(own) + 1 for own in words])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        at = np.arange(self.sizes.sum()) + 2 * (np.repeat(np.arange(len(words)), self.sizes) + 1)
+        # Odd keys are single words.
+        one, two = np.uint64(1), ~np.uint64(1)
+        runs = np.concatenate([padded[at] | one, windows(padded, 2)[at - 1] & two, windows(padded, 3)[at - 2] & two])
+        self.keys, places = np.unique(runs, return_inverse=True)
+        self.places = places.reshape(3, -1)
+        self.end = np.searchsorted(self.keys, end[0] | one)
+
+    def counts(self, of_keys: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each token, counts of the runs of one, two and three words, and of the one and two words before it."""
+        one, two, three = of_keys[self.places].astype(float)
+        before = [np.concatenate([[0.0], x[:-1]]) for x in (one, two)]
+        for x in before:
+            x[self.starts] = of_keys[self.end]  # every text starts after the same two ends
+        return one, two, three, *before
+
+
+def _asked(parts: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The distinct n-grams of a slice by part, with their numbers in training texts."""
+    edges = np.array([(k << 64) // parts for k in range(parts)], dtype=np.uint64)
+
+    def asked(key: tuple, docs: pa.Table) -> pa.Table:
+        tokens = Tokens(docs)
+        training = np.repeat(docs.column("fold").to_numpy() != 0, tokens.sizes)
+        n = np.bincount(tokens.places.reshape(-1), np.tile(training, 3), len(tokens.keys))
+        cuts = [*np.searchsorted(tokens.keys, edges), len(tokens.keys)]
+        rows = [(k, packed(np.diff(tokens.keys[a:b], prepend=np.uint64(0))), packed(n[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        part, keys, numbers = zip(*rows, strict=True)
+        return pa.table({"slice": pa.array([key[0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()), "keys": pa.array(keys, pa.binary()), "n": pa.array(numbers, pa.binary())})
+
+    return asked
+
+
+def _answered(key: tuple, asked: pa.Table) -> pa.Table:
+    """For each slice, the counts of its n-grams in all training texts, and in those that are not held out."""
+    slices = asked.column("slice").to_pylist()
+    keys = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in asked.column("keys")]
+    n = np.concatenate([unpacked(x.as_py()) for x in asked.column("n")]).astype(float)
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    held = np.repeat([s < 0 for s in slices], [len(x) for x in keys])
+    total = np.bincount(places, n, len(distinct))
+    rest = total - np.bincount(places, n * held, len(distinct))
+    words = (distinct & np.uint64(1)) == 1
+    own = np.split(places, np.cumsum([len(x) for x in keys])[:-1])
+    once = lambda value: pa.array([int(value)] + [0] * (len(slices) - 1), pa.int64())
+    return pa.table({
+        "slice": pa.array(slices, pa.int64()),
+        "part": asked.column("part"),
+        "total": pa.array([packed(total[x]) for x in own], pa.binary()),
+        "rest": pa.array([packed(rest[x]) if s < 0 else None for s, x in zip(slices, own, strict=True)], pa.binary()),
+        "words": once((words & (total > 0)).sum()),
+        "tokens": once(total[words].sum()),
+        "rest_tokens": once(rest[words].sum()),
+    })
+
+
+def _estimates(docs: pa.Table, answers: pa.Table, column: str, size: float) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, their own counts, their context buckets, and their probabilities by one, two and three words."""
+    tokens = Tokens(docs)
+    answers = answers.sort_by("part")
+    one, two, three, before_one, before_two = tokens.counts(np.concatenate([unpacked(x.as_py()) for x in answers.column(column)]))
+    with np.errstate(divide="ignore"):
+        bucket = np.where(before_two > 0, 1 + np.log2(before_two), np.where(before_one > 0, 64 + np.log2(before_one), BUCKETS - 1)).astype(int)
+    shares = [(one + ADDED) / size, two / np.maximum(before_one, 1), three / np.maximum(before_two, 1)]
+    return tokens, one, bucket, np.stack(shares)
+
+
+def _held_out(size: float) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Held-out tokens by context bucket and by how much likelier two and three words make them than one."""
+
+    def held_out(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        _, _, bucket, (one, two, three) = _estimates(docs, answers, "rest", size)
+        with np.errstate(divide="ignore"):
+            gains = [np.where(x > 0, np.clip(np.rint(np.log2(x / one) * STEPS), -2000, 2000), -2001).astype(np.int64) + 2001 for x in (two, three)]
+        cells, n = np.unique((bucket * 4096 + gains[0]) * 4096 + gains[1], return_counts=True)
+        return pa.table({"cell": cells, "n": n.astype(np.int64)})
+
+    return held_out
+
+
+def mixture(cells: np.ndarray, n: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Weights of one, two and three words for each context bucket, by expectation-maximisation."""
+    bucket, gains = cells >> 24, np.stack([(cells >> 12) & 4095, cells & 4095])
+    parts = np.stack([np.ones(len(cells)), *np.where(gains > 0, 2.0 ** ((gains - 2001) / STEPS), 0)])
+    seen = np.ones((3, BUCKETS), dtype=bool)  # a context never seen has no estimate
+    seen[2, 64:] = seen[1, BUCKETS - 1] = seen[2, 0] = False
+    weights = seen / seen.sum(axis=0)
+    known = np.bincount(bucket, n, BUCKETS) > 0
     for _ in range(rounds):
-        mixed = parts * weights[own]
-        mixed *= (n / mixed.sum(axis=1))[:, None]
-        new = np.stack([np.bincount(own, mixed[:, k], 25) for k in range(4)], axis=1) + [0, 0, 0, 1e-3]
-        total = new.sum(axis=1, keepdims=True)
-        weights = np.where(total > 0.5, new / total, weights)
-    w = weights[bucket]
-    out = three * w[..., 0:1] + two[None] * w[..., 1:2] + one * w[..., 2:3] + w[..., 3:4] / CLASSES
-    return np.log10(out).astype(np.float32)
-
-
-def _score(batches: Iterator[pa.RecordBatch], frequent: list[bytes], head: dict[bytes, int], after: np.ndarray, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums over a text's tokens, and those words whose counts are yet to be joined."""
-    classes, row = Classes(frequent), TaskContext.get().partitionId() << 40
-    head_log = np.log10(np.array([*head.values(), 1], dtype=float) + ADDED)
-    place = {w: k for k, w in enumerate(head)}
-    after = after.reshape(-1)
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("fold", pa.int32()), ("n_tokens", pa.int64()), ("n_head", pa.int64()), ("head_log", pa.float64()), ("class_log", pa.float64()), ("rest", pa.list_(pa.binary())), ("times", pa.list_(pa.int32()))])
-    for batch in slices(batches, "text"):
-        rows = []
-        for doc_id, fold, text in zip(batch.column("doc_id").to_pylist(), batch.column("fold").to_pylist(), texts(batch), strict=True):
-            words = [*lower_words(text), END]
-            own = classes.of(words)
-            at = np.array([place.get(w, -1) for w in words])
-            rest = Counter(words[k] for k in np.flatnonzero(at < 0))
-            known = at[at >= 0]
-            rows.append((row, doc_id, fold, len(words), len(known), head_log[known].sum(), float(after[runs(own)].sum(dtype=float) - sizes[own].sum()), [*rest], [*rest.values()]))
-            row += 1
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], t) for k, t in enumerate(schema.types)], schema=schema)
+        mixed = parts * weights[:, bucket]
+        mixed *= n / mixed.sum(axis=0)
+        new = np.stack([np.bincount(bucket, x, BUCKETS) for x in mixed]).astype(float)
+        new[0] += 1e-3  # unseen words stay possible
+        weights = np.where(known, new / new.sum(axis=0), weights)
+    for k in range(1, BUCKETS - 1):  # more frequent contexts than any held-out one take the weights of the most frequent
+        if not known[k] and known[k - 1] and k != 64:
+            weights[:, k], known[k] = weights[:, k - 1], True
+    return weights
+
+
+def _scored(size: float, weights: np.ndarray) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    def scored(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, counts, bucket, shares = _estimates(docs, answers, "total", size)
+        by_text = lambda x: np.add.reduceat(x, tokens.starts)
+        return pa.table({
+            "doc_id": docs.column("doc_id"),
+            "held_out": pa.array(docs.column("fold").to_numpy() == 0),
+            "n_tokens": tokens.sizes.astype(np.int64),
+            "n_known": by_text((counts > 0).astype(np.int64)),
+            "base_score": by_text(np.log10(shares[0])),
+            "score": by_text(np.log10((shares * weights[:, bucket]).sum(axis=0))),
+        })
+
+    return scored
 
 
 def score(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -131,7 +175,8 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     Tokens are the words between ASCII white space with A-Z in lower case, then one end.
     Texts are dealt into ``folds`` by the CRC-32 of their ``doc_id``; fold 0 is held out, and
-    the model learns from the rest. ``base_score`` is the log10 probability by smoothed word counts alone,
+    the model learns from the rest. The last fold only teaches the mixture weights, then joins the counts.
+    ``base_score`` is the log10 probability by smoothed word counts alone,
     ``score`` that of the model. ``n_known`` counts the tokens seen in training.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null text is an
@@ -140,48 +185,24 @@ def score(docs: DataFrame, folds: int = 10) -> DataFrame:
     """
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("bigint").cast("string"), F.lit("")).cast("binary")), F.lit(folds)).cast("int")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text", fold.alias("fold"))
-    training = docs.where("fold <> 0").select("text", "fold")
-
-    counted = "kind int, word binary, n bigint"
-    share = min(1.0, SAMPLE / max(1, training.select("fold").count()))
-    some = training.where(F.rand(7) < share).mapInArrow(lambda b: _count(b, None, -1), counted)
-    top = some.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(OWN).collect()
-    frequent = [bytes(x["word"]) for x in top]
-
-    counts = staged(training.mapInArrow(lambda b: _count(b, frequent, folds - 1), counted).groupBy("kind", "word").agg(F.sum("n").alias("n")), "counts")
-    words = counts.where("kind = 0").select("word", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-
-    tables = {kind: np.zeros(CLASSES**3) for kind in (1, 2)}
-    for kind, table in tables.items():  # as many rows as there are runs of three classes, at most
-        found = counts.where(F.col("kind") == kind).select("word", "n").toArrow()
-        if len(found):
-            table[np.frombuffer(b"".join(found.column("word").to_pylist()), dtype="<i4")] = found.column("n").to_numpy()
-    after = mixture(*(x.reshape((CLASSES,) * 3) for x in tables.values()))
-    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS + 1 + OWN).cast("int")
-    own = F.when(F.col("word") == F.lit(END), 0)
-    for k, word in enumerate(frequent, 1):
-        own = own.when(F.col("word") == F.lit(word), k)
-    sizes = np.full(CLASSES, ADDED)
-    for k, n, different in words.groupBy(own.otherwise(ending)).agg(F.sum("n"), F.count("*")).collect():
-        sizes[k] += n + ADDED * different
-    head = {bytes(x["word"]): x["n"] for x in words.orderBy(F.desc("n"), "word").limit(HEAD).toLocalIterator()}
-
-    sent = docs.sparkSession.sparkContext.broadcast((frequent, head, after, np.log10(sizes)))
-    columns = "row bigint, doc_id bigint, fold int, n_tokens bigint, n_head bigint, head_log double, class_log double, rest array<binary>, times array<int>"
-    scored = staged(docs.mapInArrow(lambda b: _score(b, *sent.value), columns), "scored")
-    rest = scored.select("row", F.explode(F.arrays_zip("rest", "times")).alias("x")).select("row", F.col("x.rest").alias("word"), F.col("x.times").alias("times"))
-    rest = rest.join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))).alias("log"),
-    )
-    log = F.col("head_log") + F.coalesce("log", F.lit(0.0))
-    return scored.drop("rest", "times").join(rest, "row", "left").select(
-        "doc_id",
-        (F.col("fold") == 0).alias("held_out"),
-        "n_tokens",
-        (F.col("n_head") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (log - F.col("n_tokens") * F.log10(F.lit(float(total + ADDED * (distinct + 1))))).alias("base_score"),
-        (log + F.col("class_log")).alias("score"),
-    )
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    slices = LEAST_SLICES + size // SLICE_BYTES
+    # Slices of the last fold have negative numbers.
+    dealt = F.xxhash64("doc_id", "text")
+    number = F.when(F.col("fold") == folds - 1, -1 - F.pmod(dealt, F.lit(-(-slices // (folds - 1))))).otherwise(F.pmod(dealt, F.lit(slices)))
+    docs = docs.withColumn("slice", number.cast("bigint"))
+
+    asked = docs.groupBy("slice").applyInArrow(_asked(slices), "slice bigint, part bigint, keys binary, n binary")
+    answers = staged(asked.groupBy("part").applyInArrow(
+        _answered, "slice bigint, part bigint, total binary, rest binary, words bigint, tokens bigint, rest_tokens bigint"), "counts")
+    words, total, rest = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "tokens", "rest_tokens")]).first()
+
+    unseen = ADDED * (words + 1)
+    held_out = docs.where("slice < 0").groupBy("slice").cogroup(answers.where("slice < 0").select("slice", "part", "rest").groupBy("slice"))
+    # One row for each cell of a fixed grid, at most.
+    cells = held_out.applyInArrow(_held_out(rest + unseen), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    weights = mixture(cells.column("cell").to_numpy(), cells.column("n").to_numpy())
+
+    scored = docs.groupBy("slice").cogroup(answers.select("slice", "part", "total").groupBy("slice")).applyInArrow(
+        _scored(total + unseen, weights), "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
