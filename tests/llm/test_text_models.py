@@ -189,8 +189,8 @@ def test_language_model_equals_a_plain_one(spark):
 def test_language_model_does_not_depend_on_slices(documents, monkeypatch):
     order = lambda rows: sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 4)) for r in rows)
     whole = order(interpolated_lm.score(documents).collect())
-    monkeypatch.setattr(interpolated_lm, "LEAST_SLICES", 3)
-    assert order(interpolated_lm.score(documents).collect()) == whole
+    monkeypatch.setattr(interpolated_lm, "LEAST_PARTS", 3)
+    assert order(interpolated_lm.score(documents.coalesce(1)).collect()) == whole
 
 
 def test_language_model_beats_word_counts_on_held_out_text(spark, data_dir):
