@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwise.llm import packing, token_files
+from tickwise.llm import packing, token_files, token_ids
 
 
 def expected(documents, tokenizer, end):
@@ -17,6 +21,23 @@ def expected(documents, tokenizer, end):
     return sorted((-1 if r.doc_id is None else r.doc_id, [*library.encode(r.text or "", add_special_tokens=False).ids, end]) for r in documents.select("doc_id", "text").collect())
 
 
+@pytest.mark.parametrize("memo", [50, 400_000])
+def test_ids_equal_the_librarys_on_odd_texts(tokenizer, memo):
+    r = random.Random(3)
+    parts = ["a", "B", "the", "é", "ß", "字", "7", "٣", " ", " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u3000", "\u0301", "'", "'s", "'ll", ".", ",", "!", "-", "😀", "\0", "<|endoftext|>"]
+    texts = ["".join(r.choices(parts, k=r.randrange(14))) for _ in range(5000)] + [None, ""]
+    encoder, library = token_ids.TokenIds(tokenizer, memo), Tokenizer.from_file(tokenizer)
+    for start in range(0, len(texts), 1000):
+        some = texts[start : start + 1000]
+        assert [x.tolist() for x in encoder.encode(pa.array(some, pa.string()))] == [library.encode(x or "", add_special_tokens=False).ids for x in some]
+
+
+def test_many_empty_texts_pack_into_full_sequences(spark, tokenizer):
+    rows = packing.pack(spark.range(0, 300_000, 1, 2).select(F.col("id").alias("doc_id"), F.lit("").alias("text")), tokenizer)
+    found = rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).groupBy().agg(F.sum("n"), F.sum((F.col("n") < 2048).cast("int"))).first()
+    assert found[0] == 300_000 and found[1] <= 2
+
+
 def test_pack_covers_each_id_once_in_full_sequences(documents, tokenizer):
     rows = packing.pack(documents, tokenizer, size=256, shard=4).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)

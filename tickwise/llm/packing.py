@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import mapped, slices, texts
+from tickwise.llm.text import mapped, slices
 from tickwise.llm.token_ids import TEXT_BYTES, encoder
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -24,6 +24,8 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
 
 #: BM25's usual saturation and length weights.
 K1, B = 1.2, 0.75
+#: Documents that a shard holds for each of its windows, at most: a bound where nearly all are tiny.
+SHORT = 64
 
 
 class LexicalIndex:
@@ -33,13 +35,13 @@ class LexicalIndex:
         self.n, self.query_terms = len(rests), query_terms
         found = [np.unique(x, return_counts=True) for x in rests]
         sizes = np.array([len(x) for x, _ in found])
-        terms = np.concatenate([x for x, _ in found]).astype(np.int64)
+        terms = np.concatenate([x for x, _ in found]).astype(np.int32)
         counts = np.concatenate([x for _, x in found]).astype(np.float32)
-        docs = np.repeat(np.arange(self.n), sizes)
+        docs = np.repeat(np.arange(self.n, dtype=np.int32), sizes)
         lengths = np.array([len(x) for x in rests], dtype=np.float32)
         order = np.argsort(terms, kind="stable")
         frequency = np.bincount(terms)
-        idf = np.log1p((self.n - frequency + 0.5) / (frequency + 0.5))
+        idf = np.log1p((self.n - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
         weight = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[docs] / max(1.0, lengths.mean())))
         self.ends = np.cumsum(frequency)
         self.starts = self.ends - frequency
@@ -52,39 +54,36 @@ class LexicalIndex:
             own, value = own[shared], value[shared]
             self.queries.append(own[np.argsort(-value, kind="stable")[:query_terms]])
 
-    def scores(self, doc: int) -> np.ndarray:
+    def closest(self, doc: int, used: np.ndarray) -> Iterator[int]:
+        """Unused documents that share telling ids with ``doc``, the closest first and of equal ones the earlier."""
         spans = [slice(self.starts[t], self.ends[t]) for t in self.queries[doc]]
-        if not spans:
-            return np.zeros(self.n)
-        return np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.n)
+        if spans:
+            scores = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.weights[s] for s in spans]), self.n)
+            found = np.flatnonzero((scores > 0) & ~used)
+            yield from found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def fill_windows(rests: list[np.ndarray], size: int) -> Iterator[list[tuple[int, int, int]]]:
     """Windows as lists of (document, from, to); every window but the last is full."""
     index = LexicalIndex(rests)
-    used = np.zeros(len(rests))
+    used = np.full(len(rests), False)
+    unused = (k for k in range(len(rests)) if not used[k])
     window: list[tuple[int, int, int]] = []
-    room, scores, seed = size, None, 0
-    for _ in range(len(rests)):
-        if scores is None:
-            while used[seed]:
-                seed += 1
-            doc = seed
-        else:
-            doc = int(np.argmax(scores + used))
-        used[doc] = -np.inf
+    room, near = size, iter(())
+    while (doc := next(near, None)) is not None or (doc := next(unused, None)) is not None:
+        used[doc] = True
         length, start = len(rests[doc]), 0
-        if scores is None:
-            scores = index.scores(doc)
         while length - start >= room:
             window.append((doc, start, start + room))
             yield window
-            start, window, room, scores = start + room, [], size, None
+            start, window, room = start + room, [], size
         if start < length:
+            if not window:  # the first of a window is its seed
+                near = index.closest(doc, used)
             window.append((doc, start, length))
             room -= length - start
-            if scores is None:
-                scores = index.scores(doc)
+        elif not window:
+            near = iter(())
     if window:
         yield window
 
@@ -118,8 +117,8 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
         held, held_tokens = left, sum(len(x[3]) for x in left)
 
     for batch in slices(batches, "text", TEXT_BYTES):
-        for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokens.encode(texts(batch)), strict=True):
-            ids = np.append(np.frombuffer(found, dtype="<u4"), end)
+        for doc_id, found in zip(batch.column("doc_id").to_pylist(), tokens.encode(batch.column("text")), strict=True):
+            ids = np.append(found, end)
             whole = len(ids) // size * size
             for start in range(0, whole, size):
                 rows.append((doc_id, start, size, ids[start : start + size].tobytes(), len(ids), sequence, 0))
@@ -127,7 +126,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
             if whole < len(ids):
                 held.append((doc_id, whole, len(ids), ids[whole:].copy()))
                 held_tokens += len(ids) - whole
-            if held_tokens >= shard * size:
+            if held_tokens >= shard * size or len(held) >= shard * SHORT:
                 close(False)
             if len(rows) >= 2000:
                 yield flush()
@@ -140,7 +139,8 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int = 1, sha
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``tokenizer``
     is a file of the tokenizers library. Each document is its ids, then ``end_id``.
-    ``shard`` is the size of a shard in windows, which bounds a task's memory.
+    ``shard`` is the size of a shard in windows, which bounds a task's memory; of tiny
+    documents a shard takes ``SHORT`` for each window, so it has fewer windows.
 
     A row is one piece: ``length`` ids of a document from ``start``, at ``offset``
     of sequence ``sequence_id``. ``ids`` holds them as little-endian unsigned

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import mapped, slices, texts
+from tickwise.llm.text import mapped, slices
 from tickwise.llm.token_ids import TEXT_BYTES, encoder
 
 SCHEMA = "part int, doc_id bigint, part_start bigint, n_tokens bigint, ids array<int>"
@@ -32,12 +32,12 @@ LAYOUT = {
 
 
 def _encode(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokens, end, part, start = encoder(path), np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId(), 0
+    tokens, end, part, start = encoder(path), np.array([end_id], dtype="<u4"), TaskContext.get().partitionId(), 0
     for batch in slices(batches, "text", TEXT_BYTES):
-        found = [x + end for x in tokens.encode(texts(batch))]
-        sizes = np.array([len(x) // 4 for x in found], dtype=np.int64)
+        found = tokens.encode(batch.column("text"))
+        sizes = np.array([len(x) + 1 for x in found], dtype=np.int64)
         ends = np.cumsum(sizes)
-        values = pa.array(np.frombuffer(b"".join(found), dtype="<i4"))
+        values = pa.array(np.concatenate([part for x in found for part in (x, end)]).view("<i4"))
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(sizes), part, dtype=np.int32)), batch.column("doc_id"), pa.array(start + ends - sizes), pa.array(sizes), pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), values)],
             names=["part", "doc_id", "part_start", "n_tokens", "ids"],
