@@ -30,6 +30,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         starts = np.flatnonzero(np.diff(run, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(sizes)], strict=True):
             yield batch.slice(start, end - start)
+            # Workers live on between tasks, beside the JVM: what a run no longer needs goes back to the system.
+            pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
