@@ -43,5 +43,5 @@ def test_a_union_is_dealt_by_key_before_it_is_grouped(spark, folder):
 
 
 def test_stream_outputs(spark, folder):
-    rows = {"stream_ingest": 2 * COMPANIES, "stream_late_drop": COMPANIES, "stream_load_audit": 1, "stream_refresh": 72 * COMPANIES}
+    rows = {"stream_ingest": 2 * COMPANIES, "stream_late_drop": COMPANIES, "stream_load_audit": 1, "stream_refresh": 72 * COMPANIES, "stream_signal_alerts": 23}
     assert {name: getattr(jobs, name)(spark, folder).count() for name in rows} == rows
