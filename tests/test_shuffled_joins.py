@@ -45,3 +45,8 @@ def test_a_union_is_dealt_by_key_before_it_is_grouped(spark, folder):
 def test_stream_outputs(spark, folder):
     rows = {"stream_ingest": 2 * COMPANIES, "stream_late_drop": COMPANIES, "stream_load_audit": 1, "stream_refresh": 72 * COMPANIES, "stream_signal_alerts": 23, "stream_snapshot_upsert": COMPANIES}
     assert {name: getattr(jobs, name)(spark, folder).count() for name in rows} == rows
+
+
+def test_daily_run_outputs(spark, folder):
+    rows = {"daily_runs": 2 * COMPANIES}
+    assert {name: getattr(jobs, name)(spark, folder).count() for name in rows} == rows
