@@ -48,5 +48,5 @@ def test_stream_outputs(spark, folder):
 
 
 def test_daily_run_outputs(spark, folder):
-    rows = {"daily_runs": 2 * COMPANIES}
+    rows = {"daily_runs": 2 * COMPANIES, "refresh_changes": 2 * COMPANIES + 23}
     assert {name: getattr(jobs, name)(spark, folder).count() for name in rows} == rows
