@@ -71,6 +71,13 @@ def test_peers_do_not_depend_on_blocks(spark, monkeypatch):
         assert r["correlation"] == pytest.approx(plain.loc[r["company_id"], r["peer_id"]], abs=1e-6)
 
 
+def test_long_averages_cost_no_more_than_short_ones(spark, data_dir):
+    """No frame is summed up bar by bar."""
+    crosses = reports.with_pair_crosses(jobs.counted_bars(jobs.split_compound(spark, str(data_dir / "sf0.001"))), [(5, 20), (50, 200)])
+    plan = crosses._jdf.queryExecution().executedPlan().toString()
+    assert "unboundedpreceding" in plan and "RowFrame, -199, currentrow" not in plan
+
+
 def test_later_bars_do_not_change_the_tuned_pair(spark, data_dir):
     bars = jobs.counted_bars(jobs.split_compound(spark, str(data_dir / "sf0.01")))
     pair = lambda df: {r["year"]: (r["fast"], r["slow"], r["past_legs"], r["past_percent"]) for r in df.collect()}

@@ -15,7 +15,7 @@ from tickwise import schemas
 from tickwise.functions.decimals import mean_difference_sign
 from tickwise.functions.symbols import clean_symbol
 from tickwise.operators.bars import by_date
-from tickwise.operators.indicators import average_columns, signal_from_trend
+from tickwise.operators.indicators import signal_from_trend
 from tickwise.operators.legs import later, percent_change, price_change
 from tickwise.schemas import DEATH, GOLDEN
 
@@ -257,14 +257,21 @@ def with_pair_crosses(bars: DataFrame, pairs) -> DataFrame:
     """Crosses of several window pairs: ``s{i}`` is the signal of pair i, ``n{i}`` the next death cross's date and price.
 
     All pairs share one exchange and one sort per direction: each pair adds only
-    window expressions over the same company partitions.
+    window expressions over the same company partitions. The sum of a frame is the
+    difference of two running sums, exact in decimals, so a bar costs the same
+    however long the averages are.
     """
-    out = bars.select("company_id", "price_date", "price_close")
-    trend_cols = {}
-    for i, (fast, slow) in enumerate(pairs):
-        c = average_columns(fast, slow)
-        trend_cols[f"t{i}"] = mean_difference_sign(c["sum_fast"], c["n_fast"], c["sum_slow"], c["n_slow"])
-    out = out.withColumns(trend_cols)
+    so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bars.select("company_id", "price_date", "price_close",
+                      F.coalesce(F.sum("price_close").over(so_far), F.lit(0)).alias("total"), F.count("price_close").over(so_far).alias("closes"))
+    before = F.struct("total", "closes")
+    out = out.withColumns({f"b{length}": F.lag(before, length).over(by_date()) for length in sorted({x for pair in pairs for x in pair})})
+
+    def frame(length: int) -> tuple[Column, Column]:
+        return tuple(F.col(c) - F.coalesce(F.col(f"b{length}")[c], F.lit(0)) for c in ("total", "closes"))
+
+    out = out.select("company_id", "price_date", "price_close", *[
+        mean_difference_sign(*frame(fast), *frame(slow)).alias(f"t{i}") for i, (fast, slow) in enumerate(pairs)])
     out = out.withColumns({f"s{i}": signal_from_trend(F.col(f"t{i}"), F.lag(f"t{i}").over(by_date()))
                            for i in range(len(pairs))})
     bar = F.struct(F.col("price_date").alias("date"), F.col("price_close").alias("price"))
