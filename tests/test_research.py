@@ -64,6 +64,8 @@ def test_peers_do_not_depend_on_blocks(spark, monkeypatch):
     assert {r["rank"] for r in whole} == {1, 2, 3, 4, 5}
     monkeypatch.setattr(peers, "BLOCK", 3)
     assert rows(peers.company_peers(bars).collect()) == rows(whole)
+    monkeypatch.setattr(peers, "BLOCKS", 2)  # of several parts each
+    assert rows(peers.company_peers(bars).collect()) == rows(whole)
 
     returns = every.assign(price_close=every["price_close"].round(8)).pivot(index="day", columns="company_id", values="price_close").pct_change(fill_method=None)
     plain = returns.drop(columns=[11, 12]).corr()
@@ -71,6 +73,10 @@ def test_peers_do_not_depend_on_blocks(spark, monkeypatch):
         assert r["correlation"] == pytest.approx(plain.loc[r["company_id"], r["peer_id"]], abs=1e-6)
 
 
+def test_more_companies_are_not_sent_to_more_tasks():
+    assert peers.number_of_blocks(90_000) == peers.number_of_blocks(9_000) < 30
+
+
 def test_long_averages_cost_no_more_than_short_ones(spark, data_dir):
     """No frame is summed up bar by bar."""
     crosses = reports.with_pair_crosses(jobs.counted_bars(jobs.split_compound(spark, str(data_dir / "sf0.001"))), [(5, 20), (50, 200)])

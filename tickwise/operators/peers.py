@@ -2,8 +2,10 @@
 
 Every company is compared with every other, which is the point of the report, but no
 pair meets as rows. A company's returns are one row, bounded by the trading calendar.
-Companies are dealt into blocks of a few hundred, and each pair of blocks is one task
-that compares them by matrix products and keeps only the best peers of each company.
+Companies are dealt into blocks, and each pair of blocks is one task that compares them
+by matrix products, a few hundred companies at a time, and keeps only the best peers of
+each company. A company is sent to as many tasks as there are blocks, so their number
+stops growing at ``BLOCKS`` and the blocks grow instead, until one has ``LARGEST`` companies.
 """
 
 from __future__ import annotations
@@ -17,8 +19,14 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.bars import by_date
 
-#: Companies in a block, about.
+#: Companies compared at a time, and in a block at least, about.
 BLOCK = 256
+#: Blocks at most, as long as a block has no more than ``LARGEST`` companies.
+BLOCKS, LARGEST = 24, 4096
+
+
+def number_of_blocks(companies: int) -> int:
+    return max(1, min(-(-companies // BLOCK), BLOCKS), -(-companies // LARGEST))
 
 
 def _matrix(rows: pd.DataFrame, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,21 +61,37 @@ def correlations(left: pd.DataFrame, right: pd.DataFrame, least_days: int) -> tu
     return found, n
 
 
-def _best(peers: int, least_days: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+def _most_alike(pairs: pd.DataFrame, peers: int) -> pd.DataFrame:
+    return pairs.sort_values(["correlation", "peer_id"], ascending=[False, True]).groupby("company_id").head(peers)
+
+
+def _compared(left: pd.DataFrame, right: pd.DataFrame, least_days: int) -> pd.DataFrame:
+    """All pairs of a left and another, right company that have a correlation."""
+    found, days = correlations(left, right, least_days)
+    a, b = left["company_id"].to_numpy(), right["company_id"].to_numpy()
+    i, j = np.nonzero(~np.isnan(found) & (a[:, None] != b[None]))
+    r = np.clip(found[i, j], -1, 1)
+    r = np.copysign(np.floor(np.abs(r) * 1e6 + 0.5) / 1e6, r) + 0.0
+    return pd.DataFrame({"company_id": a[i], "peer_id": b[j], "correlation": r, "days": days[i, j].astype(np.int64)})
+
+
+def _best(peers: int, least_days: int, size: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def best(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         """The best peers that the companies of two blocks have in the other block."""
-        left, right = rows[rows["block"] == key[0]], rows[rows["block"] == key[1]]
-        if left.empty or right.empty:
-            return pd.DataFrame({"company_id": [], "peer_id": [], "correlation": [], "days": []})
-        found, days = correlations(left, right, least_days)
-        a, b = left["company_id"].to_numpy(), right["company_id"].to_numpy()
-        i, j = np.nonzero(~np.isnan(found) & (a[:, None] != b[None]))
-        r = np.clip(found[i, j], -1, 1)
-        r = np.copysign(np.floor(np.abs(r) * 1e6 + 0.5) / 1e6, r) + 0.0
-        pairs = pd.DataFrame({"company_id": a[i], "peer_id": b[j], "correlation": r, "days": days[i, j].astype(np.int64)})
-        if key[0] != key[1]:
-            pairs = pd.concat([pairs, pairs.rename(columns={"company_id": "peer_id", "peer_id": "company_id"})])
-        return pairs.sort_values(["correlation", "peer_id"], ascending=[False, True]).groupby("company_id").head(peers)
+        parts = [[block[k : k + size] for k in range(0, len(block), size)] for block in (rows[rows["block"] == x] for x in key)]
+        kept = pd.DataFrame({"company_id": [], "peer_id": [], "correlation": [], "days": []})
+        for m, left in enumerate(parts[0]):
+            found = []
+            for n, right in enumerate(parts[1]):
+                if key[0] == key[1] and n < m:
+                    continue  # seen from the other side
+                pairs = _compared(left, right, least_days)
+                found.append(_most_alike(pairs, peers))
+                if key[0] != key[1] or m != n:
+                    found.append(_most_alike(pairs.rename(columns={"company_id": "peer_id", "peer_id": "company_id"}), peers))
+            if found:
+                kept = _most_alike(pd.concat([*([kept] if len(kept) else []), *found]), peers)
+        return kept
 
     return best
 
@@ -82,11 +106,11 @@ def company_peers(bars: DataFrame, peers: int = 5, least_days: int = 250) -> Dat
     returns = bars.select("company_id", F.unix_date("price_date").alias("day"), (price / F.last(price, ignorenulls=True).over(before) - 1).alias("r"))
     series = returns.where("r is not null").groupBy("company_id").agg(F.array_sort(F.collect_list(F.struct("day", "r"))).alias("x"))
 
-    blocks = -(-bars.select("company_id").distinct().count() // BLOCK) or 1
+    blocks = number_of_blocks(bars.select("company_id").distinct().count())
     block = F.pmod(F.xxhash64("company_id"), F.lit(blocks)).cast("int")
     dealt = series.select("company_id", F.col("x.day").alias("days"), F.col("x.r").alias("returns"), block.alias("block"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     found = dealt.groupBy(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInPandas(
-        _best(peers, least_days), "company_id bigint, peer_id bigint, correlation double, days bigint")
+        _best(peers, least_days, BLOCK), "company_id bigint, peer_id bigint, correlation double, days bigint")
     rank = F.row_number().over(Window.partitionBy("company_id").orderBy(F.desc("correlation"), "peer_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= peers).select("company_id", "rank", "peer_id", "correlation", "days")
