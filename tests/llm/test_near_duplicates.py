@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickwise.llm import near_duplicates, vectors
@@ -97,3 +98,13 @@ def test_components_of_paths_and_stars(spark):
 def test_empty_tables(spark, no_documents):
     assert near_duplicates.near_duplicates(no_documents).count() == 0
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_blocks_of_vectors_are_compared_where_they_lie():
+    """Also in a slice of a batch."""
+    vector = lambda name, *x: {"digest": name, "unit": np.array(x, dtype=float).tobytes(), "copies": 2}
+    kind = pa.list_(pa.struct([("digest", pa.binary()), ("unit", pa.binary()), ("copies", pa.int64())]))
+    first, second = [vector(b"x", 1, 0, 0)], [vector(b"a", 1, 0), vector(b"b", 0, 1)]
+    batch = pa.record_batch([pa.array([first, second], kind), pa.array([first, second[1:]], kind)], names=["visitors", "residents"])
+    found = [tuple(r.values()) for part in vectors._compare(iter([batch.slice(1)]), 0.9) for r in part.to_pylist()]
+    assert found == [(b"b", None, 2), (b"b", b"b", 0)]

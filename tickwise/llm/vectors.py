@@ -84,15 +84,26 @@ def _place(batches: Iterator[pa.RecordBatch], centres: dict[int, np.ndarray], le
         yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in rows], t) for k, t in enumerate(types)], names=["digest", "unit", "copies", "size", "cell", "visits"])
 
 
+def _sides(blocks: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Digests, unit vectors as a matrix, and numbers of copies of each block, read where Arrow has them."""
+    digests, units, copies = (blocks.values.field(k) for k in range(3))
+    copies, units = copies.to_numpy(), units.cast(pa.large_binary())
+    ends = np.frombuffer(units.buffers()[1], dtype=np.int64)[units.offset :]
+    for start, end in zip(blocks.offsets.to_pylist()[:-1], blocks.offsets.to_pylist()[1:], strict=True):
+        x = np.frombuffer(units.buffers()[2], offset=ends[start], count=(ends[end] - ends[start]) // 8)
+        yield digests[start:end], x.reshape(end - start, -1), copies[start:end]
+
+
 def _compare(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.to_pylist():
-            ours, theirs = row["visitors"], row["residents"]
-            a, b = (np.array([np.frombuffer(x["unit"]) for x in side]) for side in (ours, theirs))
+        for (ours, a, _), (theirs, b, copies) in zip(_sides(batch.column("visitors")), _sides(batch.column("residents")), strict=True):
             linked = a @ b.T >= least
-            numbers = linked @ np.array([x["copies"] for x in theirs], dtype=np.int64)
-            found = [(ours[i]["digest"], None, int(numbers[i])) for i in np.flatnonzero(numbers)]
-            found += [(ours[i]["digest"], theirs[j]["digest"], 0) for i, j in spanning(linked)]
+            i, j = np.nonzero(linked)
+            if not len(i):
+                continue
+            numbers = np.bincount(i, weights=copies[j]).astype(np.int64)
+            found = [(ours[int(k)].as_py(), None, int(numbers[k])) for k in np.flatnonzero(numbers)]
+            found += [(ours[int(k)].as_py(), theirs[int(m)].as_py(), 0) for k, m in spanning(linked)]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))], names=["a", "b", "n"])
 
 
