@@ -32,6 +32,16 @@ def test_ids_equal_the_librarys_on_odd_texts(tokenizer, memo):
         assert [x.tolist() for x in encoder.encode(pa.array(some, pa.string()))] == [library.encode(x or "", add_special_tokens=False).ids for x in some]
 
 
+def test_unseen_words_go_through_the_library_together(tokenizer):
+    """Words in the middle of a line begin with a space; each call of the library costs more than a word."""
+    encoder, calls = token_ids.TokenIds(tokenizer), []
+    library = encoder._library
+    encoder._library = lambda text: calls.append(text) or library(text)
+    text = " ".join(f"word{k}" for k in range(3000))
+    assert encoder.encode(pa.array([text]))[0].tolist() == library(text).tolist()
+    assert len(calls) < 10
+
+
 def test_many_empty_texts_pack_into_full_sequences(spark, tokenizer):
     rows = packing.pack(spark.range(0, 300_000, 1, 2).select(F.col("id").alias("doc_id"), F.lit("").alias("text")), tokenizer)
     found = rows.groupBy("sequence_id").agg(F.sum("length").alias("n")).groupBy().agg(F.sum("n"), F.sum((F.col("n") < 2048).cast("int"))).first()

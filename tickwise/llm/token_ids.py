@@ -60,7 +60,9 @@ class TokenIds:
 
     def _learned(self, words: pa.Array) -> pa.Array:
         """Most words go through the library as lines of one text: a line break is a token of its own as well."""
-        alone = np.asarray(pc.match_substring_regex(words, rf"^ ?$|^ ?{_WHITE}|{_WHITE}$|\n"))
+        # The space that most words begin with stays with its word after a line break; other white space may not.
+        alone = np.asarray(pc.match_substring_regex(words, rf"^$|^ {_WHITE}|{_WHITE}$|\n"))
+        alone = alone | np.asarray(pc.match_substring_regex(words, f"^{_WHITE}")) & ~np.asarray(pc.starts_with(words, " "))
         if self.line_break is None:
             alone = np.full(len(words), True)
         found, order = [], []
