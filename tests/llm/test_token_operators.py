@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,14 @@ def test_many_empty_texts_pack_into_full_sequences(spark, tokenizer):
     assert found[0] == 300_000 and found[1] <= 2
 
 
+def test_pieces_of_a_long_document_are_handed_on_in_runs(monkeypatch, tokenizer):
+    """A task holds a bounded number of pieces, however long a text is."""
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = pa.RecordBatch.from_pydict({"doc_id": pa.array([1]), "text": ["a " * 10_000]})
+    sizes = [x.num_rows for x in packing._pack(iter([text]), tokenizer, 4, 1, 16)]
+    assert max(sizes) == packing.ROWS and sum(sizes) > 2000
+
+
 def test_pack_covers_each_id_once_in_full_sequences(documents, tokenizer):
     rows = packing.pack(documents, tokenizer, size=256, shard=4).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)

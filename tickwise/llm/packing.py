@@ -26,6 +26,8 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
 K1, B = 1.2, 0.75
 #: Documents that a shard holds for each of its windows, at most: a bound where nearly all are tiny.
 SHORT = 64
+#: Pieces handed on at a time, about; a shard's are handed on together.
+ROWS = 500
 
 
 class LexicalIndex:
@@ -123,12 +125,14 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, size: int, end_id: int,
             for start in range(0, whole, size):
                 rows.append((doc_id, start, size, ids[start : start + size].tobytes(), len(ids), sequence, 0))
                 sequence += 1
+                if len(rows) >= ROWS:
+                    yield flush()
             if whole < len(ids):
                 held.append((doc_id, whole, len(ids), ids[whole:].copy()))
                 held_tokens += len(ids) - whole
             if held_tokens >= shard * size or len(held) >= shard * SHORT:
                 close(False)
-            if len(rows) >= 2000:
+            if len(rows) >= ROWS:
                 yield flush()
     close(True)
     yield flush()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import json
 import os
 import re
 
@@ -12,9 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text to encode at once, about; its columns of words and ids take some ten times as much.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 #: Words that go through the library at once; it keeps about a hundred bytes for each token of a text.
-LINES = 32_768
+LINES = 4_096
 #: A space or line break alone between other characters: a token boundary comes before it, and one after a line break.
 _SPACE, _LINE_BREAK = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"(?<=\S)\n(?=\S)")
 _WHITE = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
@@ -34,21 +33,20 @@ class TokenIds:
 
     def __init__(self, path: str, memo: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        with open(path, encoding="utf-8") as file:
-            made = json.load(file)
-        before = made.get("pre_tokenizer") or {}
+        # Asked of the tokenizer: parsing its file here would leave some 30 MB with the process.
+        self.tokenizer = made = Tokenizer.from_file(path)
+        before = made.pre_tokenizer
         self.by_word = (
-            before.get("type") == "ByteLevel"
-            and before.get("use_regex", True)
-            and not before.get("add_prefix_space", True)
-            and not made.get("normalizer")
-            and not made.get("truncation")
-            and not made.get("padding")
+            isinstance(before, pre_tokenizers.ByteLevel)
+            and before.use_regex
+            and not before.add_prefix_space
+            and made.normalizer is None
+            and made.truncation is None
+            and made.padding is None
         )
-        self.unsplit = ["\0", *(x["content"] for x in made.get("added_tokens", []))]
-        self.tokenizer = Tokenizer.from_file(path)
+        self.unsplit = ["\0", *(x.content for x in made.get_added_tokens_decoder().values())]
         line_break = self._library("\n")
         self.line_break = line_break[0] if len(line_break) == 1 else None
         self.limit = memo
